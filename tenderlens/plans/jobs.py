@@ -6,7 +6,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderlens.operators import market, profile, rankings
+from tenderlens.operators import market, merge, profile, rankings
+from tenderlens.plans import ingest
 from tenderlens.plans.params import AS_OF, SEARCH_TERM, report_subjects
 from tenderlens.sources.tables import Store
 
@@ -219,3 +220,69 @@ def common_customers(spark: SparkSession, folder: str) -> DataFrame:
 def compare_monthly(spark: SparkSession, folder: str) -> DataFrame:
     s = Store(spark, folder)
     return profile.compare_monthly(s.tender_results, s.companies, report_subjects(s.companies), AS_OF)
+
+
+# Feed loads ----------------------------------------------------------------
+
+def _deal_load(spark: SparkSession, folder: str):
+    s = Store(spark, folder)
+    return ingest.deal_load(s.deal_pages, s.tender_results, s.companies)
+
+
+def ingest_deal_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return _deal_load(spark, folder).deals.select(*ingest.DEAL_OUTPUT)
+
+
+def deal_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.deal_rejects(_deal_load(spark, folder))
+
+
+def deal_feed_companies(spark: SparkSession, folder: str) -> DataFrame:
+    return _deal_load(spark, folder).companies.select(
+        "stir", "canonical_name", "raw_names", "region", "source")
+
+
+def ingest_run_stats(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    load = ingest.deal_load(s.deal_pages, s.tender_results, s.companies)
+    return ingest.deal_run_stats(s.deal_pages, load, s.tender_results)
+
+
+def discover_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.discover_feeds(Store(spark, folder).deal_pages)
+
+
+def deal_redelivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.deal_redelivery_audit(Store(spark, folder).deal_pages)
+
+
+def ingest_listing_feed(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return ingest.listing_load(s.listing_pages, s.companies).companies.select(
+        "stir", "canonical_name", "raw_names", "region", "rating_letter", "rating_score", "source")
+
+
+def _detail_load(spark: SparkSession, folder: str):
+    s = Store(spark, folder)
+    return ingest.detail_load(s.detail_docs, s.company_ratings, s.rating_criteria, s.companies)
+
+
+def ingest_detail_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return _detail_load(spark, folder).ratings.select(
+        "company_stir", "criterion_code", "rating_date", "raw_value", "earned_points", "max_points")
+
+
+def build_rating_criteria(spark: SparkSession, folder: str) -> DataFrame:
+    return _detail_load(spark, folder).criteria
+
+
+def rating_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return _detail_load(spark, folder).snapshots
+
+
+def update_headcount(spark: SparkSession, folder: str) -> DataFrame:
+    return _detail_load(spark, folder).companies.select("stir", "employee_count", "specialist_count")
+
+
+def seed_rating_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return merge.seed_rating_categories(Store(spark, folder).rating_categories)
