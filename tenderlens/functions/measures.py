@@ -100,16 +100,27 @@ def is_non_contractor(type_col: str = "company_type",
 def in_capital(region_col: str = "region",
                patterns: Iterable[str] = vocab.CAPITAL_PATTERNS) -> Column:
     """Region contains one of the capital spellings, ignoring case."""
-    low = F.lower(F.col(region_col))
-    cond = F.lit(False)
-    for p in patterns:
-        cond = cond | (F.instr(low, p.lower()) > 0)
-    return F.coalesce(cond, F.lit(False))
+    return F.coalesce(contains_any(F.lower(F.col(region_col)), patterns), F.lit(False))
 
 
 def contains_any(text: Column, stems: Iterable[str]) -> Column:
     """True when the (already lower-cased) text contains any stem."""
-    cond = F.lit(False)
-    for s in stems:
-        cond = cond | (F.instr(text, s.lower()) > 0)
+    arr = F.array(*[F.lit(s.lower()) for s in stems])
+    return F.exists(arr, lambda s: F.instr(text, s) > 0)
+
+
+def first_match(texts: list[Column], patterns: Iterable[tuple[str, str]]) -> Column:
+    """Value of the first (pattern, value) pair, in list order, whose
+    lower-cased pattern occurs in any of the (already lower-cased) texts;
+    NULL when none does. Pattern order outranks text order."""
+    arr = F.array(*[F.struct(F.lit(p.lower()).alias("p"), F.lit(v).alias("v")) for p, v in patterns])
+    hits = F.filter(arr, lambda x: _any_contains(texts, x["p"]))
+    return F.try_element_at(hits, F.lit(1))["v"]
+
+
+def _any_contains(texts: list[Column], pattern: Column) -> Column:
+    cond = None
+    for t in texts:
+        c = F.instr(t, pattern) > 0
+        cond = c if cond is None else (cond | c)
     return cond

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderlens.operators import market, merge, profile, rankings
+from tenderlens.operators import approx, enrich, entities, graph, market, merge, profile, quality, rankings
 from tenderlens.plans import ingest
 from tenderlens.plans.params import AS_OF, SEARCH_TERM, report_subjects
 from tenderlens.sources.tables import Store
@@ -286,3 +286,49 @@ def update_headcount(spark: SparkSession, folder: str) -> DataFrame:
 
 def seed_rating_categories(spark: SparkSession, folder: str) -> DataFrame:
     return merge.seed_rating_categories(Store(spark, folder).rating_categories)
+
+
+# Enrichment, quality and entities ------------------------------------------
+
+def enrich_companies(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    e = enrich.enrich(s.companies, s.tender_results, AS_OF)
+    return e.companies.select("stir", "company_type", "region", "total_wins", "total_contract_value",
+                              "avg_discount_pct", "first_tender_date", "last_tender_date",
+                              "active_regions", "source")
+
+
+def enrich_tender_regions(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return enrich.enrich_tender_regions(s.tender_results, s.companies).select("deal_id", "region")
+
+
+def conform_tables(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    names = ("tender_results", "companies", "company_ratings", "rating_criteria", "rating_categories")
+    return quality.conform_tables({n: s.table(n) for n in names})
+
+
+def resolve_missing_providers(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return entities.resolve_missing_providers(s.tender_results, s.companies)
+
+
+def alias_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.alias_clusters(Store(spark, folder).companies)
+
+
+def market_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.market_segments(Store(spark, folder).tender_results)
+
+
+def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_customers(Store(spark, folder).tender_results)
+
+
+def approx_cost_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_cost_quantiles(Store(spark, folder).tender_results)
+
+
+def approx_top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_customers(Store(spark, folder).tender_results)
