@@ -5,9 +5,11 @@ default parameters. Every job has the signature ``job(spark, folder)``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenderlens.operators import approx, enrich, entities, graph, market, merge, profile, quality, rankings
-from tenderlens.plans import ingest
+from tenderlens.plans import ingest, pipeline, report
+from tenderlens.streaming import deal_stream
 from tenderlens.plans.params import AS_OF, SEARCH_TERM, report_subjects
 from tenderlens.sources.tables import Store
 
@@ -332,3 +334,62 @@ def approx_cost_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_customers(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_top_customers(Store(spark, folder).tender_results)
+
+
+# Streaming -----------------------------------------------------------------
+
+def _run_deal_stream(spark: SparkSession, folder: str) -> str:
+    """Stream the store's landed deal pages through the incremental load and
+    return the state folder."""
+    s = Store(spark, folder)
+    state = deal_stream.stream_state_folder(spark, "deal-stream")
+    q = deal_stream.start_deal_stream(spark, folder, f"{state}/state", f"{state}/checkpoint",
+                                      s.tender_results, s.companies, glob="deal_pages.parquet")
+    q.awaitTermination()
+    return f"{state}/state"
+
+
+def incremental_deal_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    state = _run_deal_stream(spark, folder)
+    return deal_stream.latest(spark, state, deal_stream.DEALS).select(*ingest.DEAL_OUTPUT)
+
+
+def streaming_provider_wins(spark: SparkSession, folder: str) -> DataFrame:
+    return deal_stream.latest(spark, _run_deal_stream(spark, folder), deal_stream.PROVIDERS)
+
+
+def streaming_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return deal_stream.latest(spark, _run_deal_stream(spark, folder), deal_stream.MONTHS).orderBy("month")
+
+
+# Report --------------------------------------------------------------------
+
+def _report_tables(spark: SparkSession, folder: str):
+    s = Store(spark, folder)
+    companies = s.companies
+    focal, *peers = report_subjects(companies)
+    return report.build_report(s.tender_results, companies, s.company_ratings, s.rating_criteria,
+                               s.rating_categories, focal, peers, AS_OF)
+
+
+def build_market_report(spark: SparkSession, folder: str) -> DataFrame:
+    return report.manifest(_report_tables(spark, folder))
+
+
+def write_report(spark: SparkSession, folder: str) -> DataFrame:
+    out = deal_stream.stream_state_folder(spark, "report")
+    return report.write_report(_report_tables(spark, folder), out, "parquet")
+
+
+def run_all(spark: SparkSession, folder: str) -> DataFrame:
+    target = deal_stream.stream_state_folder(spark, "run")
+    return pipeline.run_all(spark, folder, target, AS_OF)
+
+
+def flag_report_rows(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    companies = s.companies
+    focal = report_subjects(companies, 1)[0]
+    gaps = profile.benchmark_gap(s.company_ratings, s.rating_criteria, s.rating_categories, companies)
+    info = companies.select(F.col("stir").alias("company_stir"), "rating_letter", "region")
+    return report.flag_report_rows(gaps.join(info, "company_stir", "left"), focal)
