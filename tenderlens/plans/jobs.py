@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlens.operators import approx, enrich, entities, graph, market, merge, profile, quality, rankings
+from tenderlens.operators import (approx, enrich, entities, graph, market, merge, models, profile, quality,
+                                  rankings, trends)
 from tenderlens.plans import ingest, pipeline, report
 from tenderlens.streaming import deal_stream
 from tenderlens.plans.params import AS_OF, SEARCH_TERM, report_subjects
@@ -393,3 +394,24 @@ def flag_report_rows(spark: SparkSession, folder: str) -> DataFrame:
     gaps = profile.benchmark_gap(s.company_ratings, s.rating_criteria, s.rating_categories, companies)
     info = companies.select(F.col("stir").alias("company_stir"), "rating_letter", "region")
     return report.flag_report_rows(gaps.join(info, "company_stir", "left"), focal)
+
+
+# Models and trends ---------------------------------------------------------
+
+def predict_deal_region(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return models.predict_deal_region(s.tender_results, s.companies)
+
+
+def predict_company_type(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    e = enrich.enrich(s.companies, s.tender_results, AS_OF)
+    return models.predict_company_type(e.companies, e.deals)
+
+
+def forecast_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.forecast_monthly_volume(Store(spark, folder).tender_results)
+
+
+def deal_cost_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.deal_cost_anomalies(Store(spark, folder).tender_results)
