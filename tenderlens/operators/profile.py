@@ -261,3 +261,19 @@ def compare_monthly(deals: DataFrame, companies: DataFrame, stirs: Sequence[str]
             .join(c, "provider_stir", "inner")
             .select("provider_stir", "canonical_name", "month", "tenders", "volume")
             .orderBy("month", "provider_stir"))
+
+
+def rating_changes(ratings: DataFrame) -> DataFrame:
+    """Change in earned points of each company and indicator between
+    consecutive rating dates (companies rated once give no rows)."""
+    key = ["company_stir", "criterion_code", "rating_date"]
+    r = ratings.dropDuplicates(key).select(*key, "earned_points")
+    w = Window.partitionBy("company_stir", "criterion_code").orderBy("rating_date")
+    return (r.select(*key,
+                     F.lag("rating_date").over(w).alias("prev_rating_date"),
+                     F.lag("earned_points").over(w).alias("prev_earned"),
+                     F.col("earned_points").alias("earned"))
+            .where(F.col("prev_rating_date").isNotNull())
+            .select(*key, "prev_rating_date", "prev_earned", "earned",
+                    (F.col("earned") - F.col("prev_earned")).cast("decimal(7,2)").alias("change"))
+            .orderBy(*key))

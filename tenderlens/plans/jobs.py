@@ -415,3 +415,7 @@ def forecast_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def deal_cost_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return trends.deal_cost_anomalies(Store(spark, folder).tender_results)
+
+
+def rating_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.rating_changes(Store(spark, folder).company_ratings)
