@@ -280,3 +280,181 @@ def market_kpis(deals: DataFrame, companies: DataFrame, as_of: dt.date, months:
         amount_label("total_volume_recent").alias("total_volume_recent_label"),
         amount_label("avg_deal_size_recent").alias("avg_deal_size_recent_label"),
     )
+
+
+# Reference SQL (DuckDB dialect) of what the queries above return, over the
+# stored tables registered as views by name. ``{as_of}`` is an ISO date.
+
+RECENT_SQL = "deal_date >= CAST(DATE '{as_of}' - INTERVAL 12 MONTH AS DATE)"
+RECENT6_SQL = "deal_date >= CAST(DATE '{as_of}' - INTERVAL 6 MONTH AS DATE)"
+DISC_SQL = "CASE WHEN start_cost > 0 THEN (start_cost - deal_cost) / start_cost * 100 END"
+AVG_DISC_SQL = f"CAST(round(avg({DISC_SQL}), 2) AS DECIMAL(7,2))"
+AVG_PARTICIPANTS_SQL = ("CASE WHEN count(participants_count) > 0 THEN CAST(((20 * sum(participants_count) "
+                        "+ count(participants_count)) // (2 * count(participants_count))) AS DECIMAL(38,0)) "
+                        "/ 10 END::DECIMAL(6,1)")
+CAPITAL_SQL = ("(lower(region) LIKE '%toshkent%' OR lower(region) LIKE '%тошкент%' "
+               "OR lower(region) LIKE '%ташкент%')")
+
+MARKET_SUMMARY_SQL = f"""
+SELECT count(*) AS total_tenders,
+       count(DISTINCT provider_stir) AS unique_winners,
+       CAST(round(coalesce(sum(deal_cost), 0), 0) AS BIGINT) AS total_volume,
+       CAST(round(avg(deal_cost), 0) AS BIGINT) AS avg_deal_size,
+       {AVG_DISC_SQL} AS avg_discount,
+       {AVG_PARTICIPANTS_SQL} AS avg_participants,
+       min(deal_date) AS earliest_date, max(deal_date) AS latest_date
+FROM tender_results
+"""
+
+MARKET_SUMMARY_RECENT_SQL = f"""
+SELECT count(*) AS total_tenders,
+       count(DISTINCT provider_stir) AS unique_winners,
+       CAST(round(coalesce(sum(deal_cost), 0), 0) AS BIGINT) AS total_volume,
+       CAST(round(avg(deal_cost), 0) AS BIGINT) AS avg_deal_size,
+       {AVG_DISC_SQL} AS avg_discount,
+       {AVG_PARTICIPANTS_SQL} AS avg_participants
+FROM tender_results WHERE {RECENT_SQL}
+"""
+
+MARKET_OVERVIEW_SQL = f"""
+SELECT count(*) AS total_tenders,
+       count(DISTINCT provider_stir) AS unique_winners,
+       CAST(coalesce(sum(deal_cost), 0) AS DECIMAL(28,2)) AS total_volume,
+       coalesce(avg(CAST(deal_cost AS DOUBLE)), 0.0) AS avg_contract,
+       {AVG_DISC_SQL} AS avg_discount,
+       {AVG_PARTICIPANTS_SQL} AS avg_participants
+FROM tender_results WHERE {RECENT_SQL}
+"""
+
+MONTHLY_TREND_SQL = f"""
+SELECT strftime(deal_date, '%Y-%m') AS month, count(*) AS tenders,
+       CAST(sum(deal_cost) AS DECIMAL(28,2)) AS volume
+FROM tender_results WHERE {RECENT_SQL}
+GROUP BY 1 ORDER BY 1
+"""
+
+REGIONAL_DISTRIBUTION_SQL = f"""
+SELECT coalesce(region, 'Не определён') AS region, count(*) AS tenders,
+       CAST(sum(deal_cost) AS DECIMAL(28,2)) AS volume, {AVG_DISC_SQL} AS avg_discount
+FROM tender_results WHERE {RECENT_SQL}
+GROUP BY tender_results.region
+ORDER BY volume DESC NULLS LAST, tender_results.region ASC NULLS FIRST
+"""
+
+REGION_MONTHLY_TREND_SQL = f"""
+SELECT coalesce(region, 'Не определён') AS region, strftime(deal_date, '%Y-%m') AS month,
+       count(*) AS tenders, CAST(sum(deal_cost) AS DECIMAL(28,2)) AS volume
+FROM tender_results WHERE {RECENT_SQL}
+GROUP BY tender_results.region, 2
+"""
+
+TOP_CUSTOMERS_SQL = f"""
+SELECT customer_name, count(*) AS tenders, CAST(sum(deal_cost) AS DECIMAL(28,2)) AS volume,
+       {AVG_DISC_SQL} AS avg_discount
+FROM tender_results WHERE {RECENT_SQL}
+GROUP BY customer_name ORDER BY volume DESC NULLS LAST, customer_name ASC LIMIT 10
+"""
+
+REGION_TOP_CUSTOMERS_SQL = f"""
+SELECT customer_name, count(*) AS tenders, CAST(sum(deal_cost) AS DECIMAL(28,2)) AS volume,
+       {AVG_DISC_SQL} AS avg_discount
+FROM tender_results WHERE {RECENT_SQL} AND {CAPITAL_SQL}
+GROUP BY customer_name ORDER BY volume DESC NULLS LAST, customer_name ASC LIMIT 10
+"""
+
+RECENT_TENDERS_SQL = f"""
+SELECT t.deal_id, t.deal_date, t.provider_stir, t.provider_name, c.canonical_name, c.rating_letter,
+       t.customer_name, t.start_cost, t.deal_cost,
+       CAST(CASE WHEN t.start_cost > 0
+                 THEN round((t.start_cost - t.deal_cost) / t.start_cost * 100, 2) ELSE 0 END
+            AS DECIMAL(5,2)) AS discount_pct,
+       t.participants_count, t.deal_description, t.region
+FROM tender_results t LEFT JOIN companies c ON t.provider_stir = c.stir
+WHERE {RECENT_SQL}
+"""
+
+BIG_REGION_TENDERS_SQL = f"""
+SELECT t.deal_id, t.deal_date, t.customer_name, substr(t.deal_description, 1, 120) AS description,
+       CAST(round(t.start_cost, 0) AS BIGINT) AS start_cost, CAST(round(t.deal_cost, 0) AS BIGINT) AS deal_cost,
+       t.provider_name, c.rating_letter AS winner_rating_letter, t.participants_count
+FROM tender_results t LEFT JOIN companies c ON t.provider_stir = c.stir
+WHERE {RECENT6_SQL} AND {CAPITAL_SQL.replace('(region)', '(t.region)')} AND t.deal_cost > 500000000
+ORDER BY t.deal_cost DESC, t.deal_id ASC LIMIT 15
+"""
+
+RATING_DISTRIBUTION_SQL = """
+SELECT rating_letter, count(*) AS companies,
+       CAST(round(avg(rating_score), 2) AS DECIMAL(8,2)) AS avg_score,
+       min(rating_score) AS min_score, max(rating_score) AS max_score
+FROM companies WHERE rating_letter IS NOT NULL
+GROUP BY rating_letter ORDER BY avg(rating_score) DESC NULLS LAST, rating_letter
+"""
+
+RATING_PARTICIPATION_SQL = """
+SELECT rating_letter, count(*) AS companies, count(*) FILTER (WHERE total_wins > 0) AS with_wins
+FROM companies WHERE rating_letter IN ('A', 'BBB', 'BB', 'B', 'CCC', 'CC')
+GROUP BY rating_letter ORDER BY min(rating_score) DESC NULLS LAST, rating_letter
+"""
+
+MONTHLY_TREND_YOY_SQL = """
+WITH m AS (
+  SELECT date_trunc('month', deal_date) AS m, count(*) AS tenders,
+         CAST(sum(deal_cost) AS DECIMAL(28,2)) AS volume
+  FROM tender_results WHERE deal_date IS NOT NULL GROUP BY 1)
+SELECT strftime(a.m, '%Y-%m') AS month, a.tenders, a.volume, b.volume AS prev_year_volume,
+       CASE WHEN b.volume <> 0 THEN (CAST(a.volume AS DOUBLE) - CAST(b.volume AS DOUBLE))
+                                    / CAST(b.volume AS DOUBLE) * 100 END AS growth_pct
+FROM m a LEFT JOIN m b ON b.m = a.m - INTERVAL 12 MONTH
+ORDER BY 1
+"""
+
+DISCOUNT_BY_COMPETITION_SQL = f"""
+SELECT participants_count, count(*) AS tenders, {AVG_DISC_SQL} AS avg_discount,
+       CAST(sum(deal_cost) AS DECIMAL(28,2)) AS volume
+FROM tender_results GROUP BY participants_count ORDER BY participants_count NULLS FIRST
+"""
+
+CUSTOMER_CONCENTRATION_SQL = """
+WITH p AS (
+  SELECT customer_name, provider_stir, count(*) AS n FROM tender_results
+  WHERE provider_stir IS NOT NULL GROUP BY 1, 2),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_name ORDER BY n DESC, provider_stir) AS rn,
+         sum(n) OVER (PARTITION BY customer_name) AS tenders,
+         count(*) OVER (PARTITION BY customer_name) AS providers
+  FROM p)
+SELECT customer_name, tenders, providers, provider_stir AS top_provider_stir,
+       CAST(n AS DOUBLE) / tenders AS top_share
+FROM r WHERE rn = 1
+"""
+
+PROVIDER_MARKET_SHARE_SQL = f"""
+WITH d AS (SELECT * FROM tender_results WHERE {RECENT_SQL}),
+tot AS (SELECT sum(deal_cost) AS total FROM d),
+p AS (SELECT provider_stir, CAST(sum(deal_cost) AS DECIMAL(28,2)) AS volume FROM d
+      WHERE provider_stir IS NOT NULL GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY volume DESC, provider_stir) AS position,
+             sum(volume) OVER (ORDER BY volume DESC, provider_stir
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running FROM p)
+SELECT provider_stir, CAST(position AS INTEGER) AS position, volume,
+       CASE WHEN total <> 0 THEN CAST(volume AS DOUBLE) / CAST(total AS DOUBLE) * 100 END AS share_pct,
+       CASE WHEN total <> 0 THEN CAST(running AS DOUBLE) / CAST(total AS DOUBLE) * 100 END AS cumulative_pct
+FROM r, tot ORDER BY position
+"""
+
+TOP_COMPANIES_BY_REGION_SQL = f"""
+WITH g AS (
+  SELECT region, provider_stir, count(*) AS wins, CAST(sum(deal_cost) AS DECIMAL(28,2)) AS volume
+  FROM tender_results
+  WHERE {RECENT_SQL} AND region IS NOT NULL AND provider_stir IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY region ORDER BY wins DESC, volume DESC, provider_stir)
+              AS position FROM g)
+SELECT region, CAST(position AS INTEGER) AS position, provider_stir, wins, volume
+FROM r WHERE position <= 10 ORDER BY region, position
+"""
+
+REGION_COVERAGE_SQL = """
+SELECT count(*) AS total_deals, count(region) AS with_region, count(*) - count(region) AS without_region,
+       CASE WHEN count(*) > 0 THEN count(region) * 100.0 / count(*) ELSE 0.0 END AS filled_pct
+FROM tender_results
+"""

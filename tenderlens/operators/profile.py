@@ -277,3 +277,170 @@ def rating_changes(ratings: DataFrame) -> DataFrame:
             .select(*key, "prev_rating_date", "prev_earned", "earned",
                     (F.col("earned") - F.col("prev_earned")).cast("decimal(7,2)").alias("change"))
             .orderBy(*key))
+
+
+# Reference SQL (DuckDB dialect) of what the queries above return, over the
+# stored tables registered as views by name; ``{as_of}`` is an ISO date and
+# ``{subjects}`` a query giving the chosen STIRs.
+
+JOINED_RATINGS_SQL = """
+SELECT r.*, cr.category_code, cr.name_uz AS indicator_name, cat.name_ru AS category_name, cat.display_order
+FROM company_ratings r
+JOIN rating_criteria cr ON r.criterion_code = cr.criterion_code
+JOIN rating_categories cat ON cr.category_code = cat.category_code
+"""
+
+COMPANY_CARD_SQL = """
+SELECT canonical_name, stir, region, rating_letter, rating_score, total_wins, total_contract_value,
+       avg_discount_pct, employee_count, specialist_count, first_tender_date, last_tender_date,
+       active_regions, source
+FROM companies
+"""
+
+COMPANY_TOP_CONTRACTS_SQL = """
+SELECT * FROM (
+  SELECT provider_stir,
+         CAST(row_number() OVER (PARTITION BY provider_stir ORDER BY deal_cost DESC, deal_id) AS INTEGER)
+           AS position,
+         deal_id, deal_date, customer_name, deal_description, start_cost, deal_cost,
+         CAST(CASE WHEN start_cost > 0 THEN round((start_cost - deal_cost) / start_cost * 100, 2) ELSE 0 END
+              AS DECIMAL(5,2)) AS discount_pct,
+         participants_count
+  FROM tender_results WHERE provider_stir IS NOT NULL)
+WHERE position <= 10
+"""
+
+COMPANY_MONTHLY_ACTIVITY_SQL = """
+SELECT provider_stir, strftime(deal_date, '%Y-%m') AS month, count(*) AS tenders,
+       CAST(sum(deal_cost) AS DECIMAL(28,2)) AS volume
+FROM tender_results
+WHERE deal_date >= CAST(DATE '{as_of}' - INTERVAL 12 MONTH AS DATE) AND provider_stir IS NOT NULL
+GROUP BY 1, 2
+"""
+
+COMPANY_TOP_CUSTOMERS_SQL = """
+SELECT provider_stir, customer_name, tenders, volume FROM (
+  SELECT provider_stir, customer_name, count(*) AS tenders, CAST(sum(deal_cost) AS DECIMAL(28,2)) AS volume,
+         row_number() OVER (PARTITION BY provider_stir ORDER BY count(*) DESC, customer_name) AS rn
+  FROM tender_results WHERE provider_stir IS NOT NULL GROUP BY 1, 2)
+WHERE rn <= 10
+"""
+
+RATING_BREAKDOWN_SQL = f"""
+WITH j AS ({JOINED_RATINGS_SQL}),
+g AS (
+  SELECT company_stir, category_code, category_name, display_order,
+         CAST(round(sum(earned_points), 2) AS DECIMAL(10,2)) AS earned_points,
+         CAST(round(sum(max_points), 2) AS DECIMAL(10,2)) AS max_points
+  FROM j GROUP BY 1, 2, 3, 4)
+SELECT *, CAST(CASE WHEN max_points > 0 THEN round(earned_points / max_points * 100, 1) ELSE 0 END
+               AS DECIMAL(6,1)) AS pct
+FROM g
+"""
+
+RATING_INDICATORS_SQL = f"""
+SELECT company_stir, criterion_code, rating_date, category_name, indicator_name, raw_value,
+       earned_points, max_points
+FROM ({JOINED_RATINGS_SQL})
+"""
+
+TOP_RATED_BENCHMARK_SQL = f"""
+WITH m AS (SELECT stir FROM companies ORDER BY rating_score DESC NULLS LAST, stir LIMIT 50),
+j AS ({JOINED_RATINGS_SQL}),
+per AS (
+  SELECT company_stir, category_code, category_name, display_order,
+         sum(earned_points) AS e, sum(max_points) AS mx
+  FROM j WHERE company_stir IN (SELECT stir FROM m) GROUP BY 1, 2, 3, 4)
+SELECT category_code, category_name, display_order,
+       CAST(round(avg(e), 2) AS DECIMAL(10,2)) AS avg_earned,
+       CAST(round(avg(mx), 2) AS DECIMAL(10,2)) AS avg_max,
+       CAST(round(avg(CASE WHEN mx > 0 THEN e / mx * 100 END), 1) AS DECIMAL(6,1)) AS avg_pct
+FROM per GROUP BY 1, 2, 3
+"""
+
+BENCHMARK_GAP_SQL = f"""
+WITH j AS ({JOINED_RATINGS_SQL}),
+mine AS (
+  SELECT company_stir, category_code,
+         CAST(CASE WHEN sum(max_points) > 0
+                   THEN round(round(sum(earned_points), 2) / round(sum(max_points), 2) * 100, 1) END
+              AS DECIMAL(6,1)) AS company_pct
+  FROM j GROUP BY 1, 2),
+bench AS ({TOP_RATED_BENCHMARK_SQL})
+SELECT mine.company_stir, mine.category_code, mine.company_pct, bench.avg_pct AS benchmark_pct,
+       CAST(mine.company_pct - bench.avg_pct AS DECIMAL(7,1)) AS diff
+FROM mine LEFT JOIN bench ON mine.category_code = bench.category_code
+WHERE (SELECT count(*) FROM bench) > 0
+"""
+
+INDICATOR_GAPS_SQL = f"""
+SELECT company_stir, criterion_code, rating_date, substr(indicator_name, 1, 80) AS indicator_name,
+       raw_value, earned_points, max_points,
+       CAST(max_points - coalesce(earned_points, 0) AS DECIMAL(7,2)) AS potential
+FROM ({JOINED_RATINGS_SQL})
+WHERE category_code = 'competitiveness' AND max_points > 0
+"""
+
+COMPARE_SUMMARY_SQL = """
+SELECT canonical_name, stir, rating_letter, rating_score, total_wins, total_contract_value,
+       avg_discount_pct, employee_count, specialist_count, region
+FROM companies WHERE stir IN ({subjects})
+ORDER BY total_wins DESC NULLS LAST, stir
+"""
+
+PEER_COMPARISON_SQL = """
+WITH s AS (SELECT stir, row_number() OVER (ORDER BY total_wins DESC, stir) AS position
+           FROM companies WHERE stir IN ({subjects}))
+SELECT c.canonical_name, c.stir, c.rating_letter, c.rating_score, c.total_wins,
+       CAST(round(c.total_contract_value, 0) AS BIGINT) AS total_contract_value, c.avg_discount_pct,
+       c.employee_count, c.specialist_count, c.region, CAST(s.position AS INTEGER) AS position
+FROM companies c JOIN s ON c.stir = s.stir ORDER BY position
+"""
+
+COMPARE_RATINGS_PIVOT_SQL = f"""
+WITH j AS ({JOINED_RATINGS_SQL}),
+per AS (
+  SELECT j.company_stir, c.canonical_name AS company_name, j.category_name,
+         round(sum(j.earned_points), 2) AS earned
+  FROM j JOIN companies c ON j.company_stir = c.stir
+  WHERE j.company_stir IN ({{subjects}}) GROUP BY 1, 2, 3)
+SELECT category_name, company_name, CAST(arg_min(earned, company_stir) AS DECIMAL(10,2)) AS earned_points
+FROM per WHERE earned IS NOT NULL GROUP BY 1, 2
+"""
+
+PEER_RATINGS_PIVOT_SQL = f"""
+WITH j AS ({JOINED_RATINGS_SQL}),
+per AS (
+  SELECT j.company_stir, c.canonical_name AS company_name, j.category_name,
+         round(sum(j.earned_points), 2) AS earned
+  FROM j JOIN companies c ON j.company_stir = c.stir
+  WHERE j.company_stir IN ({{subjects}}) GROUP BY 1, 2, 3)
+SELECT category_name, company_name, CAST(sum(earned) AS DECIMAL(12,2)) AS earned_points
+FROM per GROUP BY 1, 2 HAVING sum(earned) IS NOT NULL
+"""
+
+COMMON_CUSTOMERS_SQL = """
+SELECT customer_name, count(DISTINCT provider_stir) AS providers, count(*) AS tenders,
+       CAST(sum(deal_cost) AS DECIMAL(28,2)) AS volume
+FROM tender_results WHERE provider_stir IN ({subjects})
+GROUP BY 1 HAVING count(DISTINCT provider_stir) > 1
+ORDER BY tenders DESC, customer_name LIMIT 20
+"""
+
+COMPARE_MONTHLY_SQL = """
+SELECT t.provider_stir, c.canonical_name, strftime(t.deal_date, '%Y-%m') AS month, count(*) AS tenders,
+       CAST(sum(t.deal_cost) AS DECIMAL(28,2)) AS volume
+FROM tender_results t JOIN companies c ON t.provider_stir = c.stir
+WHERE t.deal_date >= CAST(DATE '{as_of}' - INTERVAL 12 MONTH AS DATE) AND t.provider_stir IN ({subjects})
+GROUP BY 1, 2, 3 ORDER BY 3, 1
+"""
+
+RATING_CHANGES_SQL = """
+WITH r AS (SELECT DISTINCT ON (company_stir, criterion_code, rating_date)
+                  company_stir, criterion_code, rating_date, earned_points FROM company_ratings),
+l AS (SELECT *, lag(rating_date) OVER w AS prev_rating_date, lag(earned_points) OVER w AS prev_earned
+      FROM r WINDOW w AS (PARTITION BY company_stir, criterion_code ORDER BY rating_date))
+SELECT company_stir, criterion_code, rating_date, prev_rating_date, prev_earned,
+       earned_points AS earned, CAST(earned_points - prev_earned AS DECIMAL(7,2)) AS change
+FROM l WHERE prev_rating_date IS NOT NULL
+"""

@@ -171,3 +171,122 @@ def next_grade_gap(companies: DataFrame, stirs: Iterable[str], target: float = 4
         (F.lit(target).cast("decimal(8,2)") - score).cast("decimal(8,2)"))
     return (companies.where(F.col("stir").isin(keys))
             .select("stir", "rating_score", gap.alias("gap")))
+
+
+# Reference SQL (DuckDB dialect) of what the queries above return, over the
+# stored tables registered as views by name.
+
+CONTRACTOR_SQL = "coalesce(company_type NOT IN ('consultant', 'laboratory', 'assessor', 'other'), false)"
+NON_CONTRACTOR_SQL = "coalesce(company_type IN ('consultant', 'laboratory', 'assessor', 'other'), false)"
+# The packaged jobs' report subjects: the contractors with the most wins.
+SUBJECTS_SQL = (f"SELECT stir FROM companies WHERE total_wins > 0 AND {CONTRACTOR_SQL} "
+                "ORDER BY total_wins DESC, stir LIMIT {n}")
+FOCAL_SQL = SUBJECTS_SQL.replace("{n}", "1")
+
+TOP_COMPANIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_wins DESC, stir) AS INTEGER) AS position,
+       canonical_name, stir, region, rating_letter, rating_score, total_wins, total_contract_value,
+       avg_discount_pct, employee_count
+FROM companies WHERE total_wins > 0 AND {CONTRACTOR_SQL}
+ORDER BY total_wins DESC, stir LIMIT 15
+"""
+
+COMPANY_LEADERBOARD_SQL = """
+SELECT stir, canonical_name, region, rating_letter, rating_score, total_wins, total_contract_value,
+       avg_discount_pct, employee_count, specialist_count,
+       CAST(rank() OVER (ORDER BY total_wins DESC) AS INTEGER) AS rank_by_wins,
+       CAST(rank() OVER (ORDER BY total_contract_value DESC) AS INTEGER) AS rank_by_volume,
+       CAST(rank() OVER (ORDER BY rating_score DESC NULLS LAST) AS INTEGER) AS rank_by_rating
+FROM companies WHERE total_wins > 0
+"""
+
+COMPANY_POSITION_SQL = f"""
+WITH pool AS (
+  SELECT * FROM companies WHERE (total_wins > 0 OR rating_score IS NOT NULL) AND {CONTRACTOR_SQL}),
+r AS (
+  SELECT stir, canonical_name, region, rating_letter, rating_score,
+         CAST(rank() OVER (ORDER BY rating_score DESC NULLS LAST) AS INTEGER) AS rank_rating,
+         total_wins, CAST(rank() OVER (ORDER BY total_wins DESC NULLS LAST) AS INTEGER) AS rank_wins,
+         total_contract_value,
+         CAST(rank() OVER (ORDER BY total_contract_value DESC NULLS LAST) AS INTEGER) AS rank_volume,
+         count(*) OVER () AS total_companies
+  FROM pool)
+SELECT * FROM r WHERE rank_wins <= 10 OR stir = ({FOCAL_SQL})
+ORDER BY rank_wins, stir
+"""
+
+RATING_PERCENTILE_SQL = f"""
+WITH f AS (SELECT coalesce((SELECT max(rating_score) FROM companies WHERE stir = ({FOCAL_SQL})),
+                           CAST(0 AS DECIMAL(6,2))) AS focal_score),
+c AS (SELECT count(*) AS total_rated,
+             count(*) FILTER (WHERE rating_score >= f.focal_score) AS at_or_above,
+             count(*) FILTER (WHERE rating_score > f.focal_score) AS strictly_above
+      FROM companies, f WHERE rating_score IS NOT NULL)
+SELECT CAST(f.focal_score AS DECIMAL(6,2)) AS focal_score, total_rated, at_or_above, strictly_above,
+       CASE WHEN total_rated > 0 THEN at_or_above * 100.0 / total_rated END AS top_share,
+       CASE WHEN total_rated > 0 THEN 100.0 - at_or_above * 100.0 / total_rated END AS percentile
+FROM f, c
+"""
+
+REGION_COMPETITORS_SQL = f"""
+WITH d AS (
+  SELECT provider_stir, count(*) AS wins, CAST(round(sum(deal_cost), 0) AS BIGINT) AS volume,
+         CAST(round(avg(CASE WHEN start_cost > 0 THEN (start_cost - deal_cost) / start_cost * 100
+                             ELSE 0 END), 2) AS DECIMAL(7,2)) AS avg_discount
+  FROM tender_results
+  WHERE provider_stir IS NOT NULL AND (lower(region) LIKE '%toshkent%' OR lower(region) LIKE '%тошкент%'
+        OR lower(region) LIKE '%ташкент%')
+  GROUP BY 1)
+SELECT c.canonical_name, c.stir, c.rating_letter, c.rating_score, d.wins, d.volume, c.employee_count,
+       d.avg_discount
+FROM d JOIN companies c ON d.provider_stir = c.stir
+WHERE {CONTRACTOR_SQL.replace('company_type', 'c.company_type')}
+ORDER BY d.wins DESC, c.stir LIMIT 15
+"""
+
+SEARCH_COMPANIES_SQL = """
+SELECT stir, canonical_name, company_type, total_wins, total_contract_value, rating_letter
+FROM companies
+WHERE contains(lower(coalesce(canonical_name, '')), 'qurilish')
+   OR len(list_filter(coalesce(raw_names, []), lambda a: contains(lower(a), 'qurilish'))) > 0
+ORDER BY total_wins DESC NULLS LAST, stir LIMIT 10
+"""
+
+COMPANY_TYPE_DISTRIBUTION_SQL = """
+SELECT company_type, count(*) AS companies FROM companies GROUP BY 1 ORDER BY 2 DESC, 1
+"""
+
+UNCLASSIFIED_WINNERS_SQL = """
+SELECT count(*) FILTER (WHERE company_type = 'unknown' AND total_wins > 0) AS unclassified_winners
+FROM companies
+"""
+
+TOP_NON_CONTRACTORS_SQL = f"""
+SELECT canonical_name, stir, company_type, total_wins, total_contract_value FROM companies
+WHERE {NON_CONTRACTOR_SQL} AND total_wins > 0 ORDER BY total_wins DESC, stir LIMIT 10
+"""
+
+HIGH_IMPACT_NON_CONTRACTORS_SQL = f"""
+SELECT canonical_name, stir, company_type, total_wins FROM companies
+WHERE {NON_CONTRACTOR_SQL} AND total_wins > 50 ORDER BY total_wins DESC, stir
+"""
+
+SELECT_DETAIL_BACKLOG_SQL = """
+WITH c AS (
+  SELECT stir, total_wins, rating_score FROM companies
+  WHERE rating_score IS NOT NULL AND total_wins IS NOT NULL
+    AND stir NOT IN (SELECT company_stir FROM company_ratings))
+SELECT CAST(row_number() OVER (ORDER BY CASE WHEN total_wins > 0 THEN 0 ELSE 1 END,
+                               CASE WHEN total_wins > 0 THEN total_wins END DESC NULLS LAST,
+                               CASE WHEN total_wins > 0 THEN NULL ELSE rating_score END DESC NULLS LAST,
+                               stir) AS INTEGER) AS position,
+       stir, total_wins, rating_score
+FROM c ORDER BY position LIMIT 200
+"""
+
+NEXT_GRADE_GAP_SQL = f"""
+SELECT stir, rating_score,
+       CAST(CASE WHEN rating_score IS NULL OR rating_score = 0 THEN 5 ELSE 40 - rating_score END
+            AS DECIMAL(8,2)) AS gap
+FROM companies WHERE stir IN ({SUBJECTS_SQL.replace('{n}', '3')})
+"""

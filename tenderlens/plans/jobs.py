@@ -419,3 +419,80 @@ def deal_cost_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_changes(spark: SparkSession, folder: str) -> DataFrame:
     return profile.rating_changes(Store(spark, folder).company_ratings)
+
+
+# Reference SQL ---------------------------------------------------------------
+
+def reference_sql() -> dict[str, str]:
+    """DuckDB SQL of what the packaged jobs return, with their default
+    parameters, over the stored tables registered as views by name."""
+    from tenderlens.operators.market import (
+        BIG_REGION_TENDERS_SQL, CUSTOMER_CONCENTRATION_SQL, DISCOUNT_BY_COMPETITION_SQL,
+        MARKET_OVERVIEW_SQL, MARKET_SUMMARY_RECENT_SQL, MARKET_SUMMARY_SQL, MONTHLY_TREND_SQL,
+        MONTHLY_TREND_YOY_SQL, PROVIDER_MARKET_SHARE_SQL, RATING_DISTRIBUTION_SQL,
+        RATING_PARTICIPATION_SQL, RECENT_TENDERS_SQL, REGION_COVERAGE_SQL, REGION_MONTHLY_TREND_SQL,
+        REGION_TOP_CUSTOMERS_SQL, REGIONAL_DISTRIBUTION_SQL, TOP_COMPANIES_BY_REGION_SQL,
+        TOP_CUSTOMERS_SQL)
+    from tenderlens.operators.profile import (
+        BENCHMARK_GAP_SQL, COMMON_CUSTOMERS_SQL, COMPANY_CARD_SQL, COMPANY_MONTHLY_ACTIVITY_SQL,
+        COMPANY_TOP_CONTRACTS_SQL, COMPANY_TOP_CUSTOMERS_SQL, COMPARE_MONTHLY_SQL,
+        COMPARE_RATINGS_PIVOT_SQL, COMPARE_SUMMARY_SQL, INDICATOR_GAPS_SQL, PEER_COMPARISON_SQL,
+        PEER_RATINGS_PIVOT_SQL, RATING_BREAKDOWN_SQL, RATING_CHANGES_SQL, RATING_INDICATORS_SQL,
+        TOP_RATED_BENCHMARK_SQL)
+    from tenderlens.operators.rankings import (
+        COMPANY_LEADERBOARD_SQL, COMPANY_POSITION_SQL, COMPANY_TYPE_DISTRIBUTION_SQL,
+        HIGH_IMPACT_NON_CONTRACTORS_SQL, NEXT_GRADE_GAP_SQL, RATING_PERCENTILE_SQL,
+        REGION_COMPETITORS_SQL, SEARCH_COMPANIES_SQL, SELECT_DETAIL_BACKLOG_SQL, SUBJECTS_SQL,
+        TOP_COMPANIES_SQL, TOP_NON_CONTRACTORS_SQL, UNCLASSIFIED_WINNERS_SQL)
+
+    subjects = SUBJECTS_SQL.replace("{n}", "3")
+    as_of = AS_OF.isoformat()
+    sqls = {
+        "market_summary": MARKET_SUMMARY_SQL,
+        "market_summary_recent": MARKET_SUMMARY_RECENT_SQL,
+        "market_overview": MARKET_OVERVIEW_SQL,
+        "monthly_trend": MONTHLY_TREND_SQL,
+        "regional_distribution": REGIONAL_DISTRIBUTION_SQL,
+        "region_monthly_trend": REGION_MONTHLY_TREND_SQL,
+        "top_customers": TOP_CUSTOMERS_SQL,
+        "region_top_customers": REGION_TOP_CUSTOMERS_SQL,
+        "recent_tenders": RECENT_TENDERS_SQL,
+        "big_region_tenders": BIG_REGION_TENDERS_SQL,
+        "rating_distribution": RATING_DISTRIBUTION_SQL,
+        "rating_participation": RATING_PARTICIPATION_SQL,
+        "monthly_trend_yoy": MONTHLY_TREND_YOY_SQL,
+        "discount_by_competition": DISCOUNT_BY_COMPETITION_SQL,
+        "customer_concentration": CUSTOMER_CONCENTRATION_SQL,
+        "provider_market_share": PROVIDER_MARKET_SHARE_SQL,
+        "top_companies_by_region": TOP_COMPANIES_BY_REGION_SQL,
+        "region_coverage": REGION_COVERAGE_SQL,
+        "top_companies": TOP_COMPANIES_SQL,
+        "company_leaderboard": COMPANY_LEADERBOARD_SQL,
+        "company_position": COMPANY_POSITION_SQL,
+        "rating_percentile": RATING_PERCENTILE_SQL,
+        "region_competitors": REGION_COMPETITORS_SQL,
+        "search_companies": SEARCH_COMPANIES_SQL,
+        "company_type_distribution": COMPANY_TYPE_DISTRIBUTION_SQL,
+        "unclassified_winners": UNCLASSIFIED_WINNERS_SQL,
+        "top_non_contractors": TOP_NON_CONTRACTORS_SQL,
+        "high_impact_non_contractors": HIGH_IMPACT_NON_CONTRACTORS_SQL,
+        "select_detail_backlog": SELECT_DETAIL_BACKLOG_SQL,
+        "next_grade_gap": NEXT_GRADE_GAP_SQL,
+        "company_card": COMPANY_CARD_SQL,
+        "company_top_contracts": COMPANY_TOP_CONTRACTS_SQL,
+        "company_monthly_activity": COMPANY_MONTHLY_ACTIVITY_SQL,
+        "company_top_customers": COMPANY_TOP_CUSTOMERS_SQL,
+        "rating_breakdown": RATING_BREAKDOWN_SQL,
+        "rating_indicators": RATING_INDICATORS_SQL,
+        "top_rated_benchmark": TOP_RATED_BENCHMARK_SQL,
+        "benchmark_gap": BENCHMARK_GAP_SQL,
+        "indicator_gaps": INDICATOR_GAPS_SQL,
+        "compare_summary": COMPARE_SUMMARY_SQL,
+        "peer_comparison": PEER_COMPARISON_SQL,
+        "compare_ratings_pivot": COMPARE_RATINGS_PIVOT_SQL,
+        "peer_ratings_pivot": PEER_RATINGS_PIVOT_SQL,
+        "common_customers": COMMON_CUSTOMERS_SQL,
+        "compare_monthly": COMPARE_MONTHLY_SQL,
+        "rating_changes": RATING_CHANGES_SQL,
+    }
+    return {k: v.replace("{as_of}", as_of).replace("{subjects}", subjects) for k, v in sqls.items()}
