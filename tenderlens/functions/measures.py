@@ -7,6 +7,7 @@ once, half away from zero, at the end.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -103,24 +104,38 @@ def in_capital(region_col: str = "region",
     return F.coalesce(contains_any(F.lower(F.col(region_col)), patterns), F.lit(False))
 
 
+def stem_pattern(stems: Iterable[str]) -> str:
+    """A regular expression matching any of the (lower-cased) stems literally."""
+    return "|".join(re.escape(x.lower()) for x in stems)
+
+
 def contains_any(text: Column, stems: Iterable[str]) -> Column:
-    """True when the (already lower-cased) text contains any stem."""
-    arr = F.array(*[F.lit(s.lower()) for s in stems])
-    return F.exists(arr, lambda s: F.instr(text, s) > 0)
+    """True when the (already lower-cased) text contains any stem.
+
+    One alternation of the escaped stems runs as a single compiled regular
+    expression inside generated code.
+    """
+    return text.rlike(stem_pattern(stems))
 
 
 def first_match(texts: list[Column], patterns: Iterable[tuple[str, str]]) -> Column:
     """Value of the first (pattern, value) pair, in list order, whose
     lower-cased pattern occurs in any of the (already lower-cased) texts;
-    NULL when none does. Pattern order outranks text order."""
-    arr = F.array(*[F.struct(F.lit(p.lower()).alias("p"), F.lit(v).alias("v")) for p, v in patterns])
-    hits = F.filter(arr, lambda x: _any_contains(texts, x["p"]))
-    return F.try_element_at(hits, F.lit(1))["v"]
-
+    NULL when none does. Pattern order outranks text order.
 
-def _any_contains(texts: list[Column], pattern: Column) -> Column:
-    cond = None
+    A single regular expression first tells whether any pattern occurs; only
+    then is the ordered chain of substring tests evaluated.
+    """
+    patterns = list(patterns)
+    guard = None
     for t in texts:
-        c = F.instr(t, pattern) > 0
-        cond = c if cond is None else (cond | c)
-    return cond
+        g = t.rlike(stem_pattern(p for p, _ in patterns))
+        guard = g if guard is None else (guard | g)
+    chain = None
+    for p, v in patterns:
+        cond = None
+        for t in texts:
+            c = F.instr(t, F.lit(p.lower())) > 0
+            cond = c if cond is None else (cond | c)
+        chain = F.when(cond, F.lit(v)) if chain is None else chain.when(cond, F.lit(v))
+    return F.when(guard, chain)

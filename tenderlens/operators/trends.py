@@ -85,7 +85,7 @@ def bidder_band(col: str = "participants_count") -> F.Column:
 
 
 def deal_cost_anomalies(deals: DataFrame, threshold: float = 3.5, min_group: int = 20,
-                        accuracy: int = 10_000) -> DataFrame:
+                        accuracy: int = 1_000) -> DataFrame:
     """Contracts whose cost (on a log scale) or discount is far from the usual
     for their kind of work, region and number of bidders.
 

@@ -30,11 +30,26 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread landed responses over the cluster before parsing them.
+
+    JSON parsing is the costly step of a load. When the landing yields fewer
+    partitions than the cluster has task slots (a few large files), the rows
+    are redistributed round-robin; a landing that already has enough
+    partitions is left as it is, so a large one pays no extra shuffle.
+    """
+    slots = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < slots:
+        return pages.repartition(2 * slots)
+    return pages
+
+
 def body_records(pages: DataFrame) -> DataFrame:
     """Split JSON-array bodies into elements: adds ``position`` (0-based),
     ``record`` (element text) and ``fields`` (the element as a string map,
     NULL when the element is not an object). Other bodies give no rows."""
-    return (pages.select("*", F.posexplode(F.from_json("body", "array<string>")).alias("position", "record"))
+    return (spread(pages)
+            .select("*", F.posexplode(F.from_json("body", "array<string>")).alias("position", "record"))
             .withColumn("position", F.col("position").cast("int"))
             .withColumn("fields", F.from_json("record", "map<string,string>")))
 
@@ -74,7 +89,8 @@ def scan_listing_feed(pages: DataFrame) -> DataFrame:
     seq, inn, name, name_present, rating, sumbal, region.
     """
     inner = F.get_json_object("body", "$.data.data")
-    recs = (pages.select("*", F.posexplode(F.from_json(inner, "array<string>")).alias("position", "record"))
+    recs = (spread(pages)
+            .select("*", F.posexplode(F.from_json(inner, "array<string>")).alias("position", "record"))
             .withColumn("position", F.col("position").cast("int"))
             .withColumn("fields", F.from_json("record", "map<string,string>"))
             .where(F.col("fields").isNotNull()))
@@ -101,7 +117,7 @@ def successful_details(docs: DataFrame) -> DataFrame:
     data_map = F.from_json(data, "map<string,string>")
     ok = ((F.get_json_object("body", "$.success") == F.lit("true"))
           & data_map.isNotNull() & (F.size(data_map) > 0))
-    return (docs.where(F.coalesce(ok, F.lit(False)))
+    return (spread(docs).where(F.coalesce(ok, F.lit(False)))
             .withColumn("data_json", data)
             .withColumn("ballar_json", F.get_json_object("body", "$.data.ballar")))
 
