@@ -445,6 +445,8 @@ def reference_sql() -> dict[str, str]:
         REGION_COMPETITORS_SQL, SEARCH_COMPANIES_SQL, SELECT_DETAIL_BACKLOG_SQL, SUBJECTS_SQL,
         TOP_COMPANIES_SQL, TOP_NON_CONTRACTORS_SQL, UNCLASSIFIED_WINNERS_SQL)
 
+    from tenderlens.operators.enrich import ENRICH_COMPANIES_SQL, ENRICH_TENDER_REGIONS_SQL
+
     subjects = SUBJECTS_SQL.replace("{n}", "3")
     as_of = AS_OF.isoformat()
     sqls = {
@@ -494,5 +496,7 @@ def reference_sql() -> dict[str, str]:
         "common_customers": COMMON_CUSTOMERS_SQL,
         "compare_monthly": COMPARE_MONTHLY_SQL,
         "rating_changes": RATING_CHANGES_SQL,
+        "enrich_tender_regions": ENRICH_TENDER_REGIONS_SQL,
+        "enrich_companies": ENRICH_COMPANIES_SQL,
     }
     return {k: v.replace("{as_of}", as_of).replace("{subjects}", subjects) for k, v in sqls.items()}
