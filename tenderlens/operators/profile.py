@@ -3,8 +3,7 @@
 Functions take an optional list of STIRs; ``None`` profiles every company in
 one job, so per-company limits become windows partitioned by company (which
 Spark limits per partition before the shuffle) rather than one query per
-company. The two rating dimensions (criteria, categories) are small fixed
-vocabularies and are broadcast.
+company. The six rating categories are a fixed dimension and are broadcast.
 """
 
 from __future__ import annotations
@@ -78,7 +77,10 @@ def joined_ratings(ratings: DataFrame, criteria: DataFrame, categories: DataFram
                            F.col("display_order").alias("criterion_order"))
     cat = categories.select("category_code", F.col("name_ru").alias("category_name"),
                             F.col("name_uz").alias("category_name_uz"), "display_order")
-    return (ratings.join(F.broadcast(crit), "criterion_code", "inner")
+    # The six categories are a fixed dimension and always broadcast; the
+    # criteria dictionary grows with codes first seen in documents, so its
+    # join strategy is left to adaptive execution's runtime size check.
+    return (ratings.join(crit, "criterion_code", "inner")
             .join(F.broadcast(cat), "category_code", "inner"))
 
 
