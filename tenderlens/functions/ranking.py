@@ -28,21 +28,31 @@ def _bucket_of(value: Column, bounds: Sequence[float]) -> Column:
 
 def value_bounds(df: DataFrame, value_col: str, buckets: int = DEFAULT_BUCKETS) -> list[float]:
     """Approximate quantile boundaries of a numeric column (``buckets - 1`` values)."""
+    return many_value_bounds(df, [value_col], buckets)[value_col]
+
+
+def many_value_bounds(df: DataFrame, value_cols: Sequence[str],
+                      buckets: int = DEFAULT_BUCKETS) -> dict[str, list[float]]:
+    """Quantile boundaries of several numeric columns in one pass over ``df``."""
     if buckets <= 1:
-        return []
+        return {c: [] for c in value_cols}
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.select(F.col(value_col).cast("double").alias("_v")).approxQuantile("_v", probs, 0.001)
-    return sorted(set(bounds))
+    cols = [f"_v{i}" for i in range(len(value_cols))]
+    casted = df.select(*[F.col(c).cast("double").alias(a) for c, a in zip(value_cols, cols)])
+    found = casted.approxQuantile(cols, probs, 0.001)
+    return {c: sorted(set(b)) for c, b in zip(value_cols, found)}
 
 
 def totals_ahead(distinct_values: DataFrame, value_col: str, weights: Sequence[str],
-                 descending: bool = True, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                 descending: bool = True, buckets: int = DEFAULT_BUCKETS,
+                 bounds: Sequence[float] | None = None) -> DataFrame:
     """For a table with one row per distinct, non-NULL ``value_col``, add
     ``<w>_ahead`` = sum of ``w`` over all rows strictly ahead in the order.
 
     Ahead means larger when ``descending``, else smaller.
     """
-    bounds = value_bounds(distinct_values, value_col, buckets)
+    if bounds is None:
+        bounds = value_bounds(distinct_values, value_col, buckets)
     b = _bucket_of(F.col(value_col), bounds)
     keyed = distinct_values.withColumn("_bucket", -b if descending else b)
     order = F.col(value_col).desc() if descending else F.col(value_col).asc()
@@ -61,21 +71,44 @@ def totals_ahead(distinct_values: DataFrame, value_col: str, weights: Sequence[s
     return out.drop("_bucket", *[f"_{w}_in" for w in weights], *[f"_{w}_off" for w in weights])
 
 
+def rank_lookup(df: DataFrame, value_col: str, out_col: str, descending: bool = True,
+                buckets: int = DEFAULT_BUCKETS,
+                bounds: Sequence[float] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Lookup tables for a gapped rank of ``value_col``: one row per distinct
+    non-NULL value with its rank, and a one-row table with the rank of NULLs
+    (after every non-NULL value)."""
+    counts = (df.select(value_col).where(F.col(value_col).isNotNull())
+              .groupBy(value_col).agg(F.count(F.lit(1)).alias("_n")))
+    ranked = totals_ahead(counts, value_col, ["_n"], descending, buckets, bounds)
+    ranks = ranked.select(F.col(value_col).alias(f"_{out_col}_v"), (F.col("_n_ahead") + 1).alias(f"_{out_col}_r"))
+    null_rank = counts.agg((F.coalesce(F.sum("_n"), F.lit(0)) + 1).alias(f"_{out_col}_nr"))
+    return ranks, null_rank
+
+
+def gapped_ranks(df: DataFrame, specs: Sequence[tuple[str, str, bool]],
+                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add one gapped rank column per ``(value_col, out_col, descending)``.
+
+    A rank is 1 + the number of rows with a strictly better value; NULL values
+    rank after every non-NULL value, tied among themselves (5, 5, 3 rank
+    1, 1, 3). Every lookup is built from ``df`` itself, so adding a rank does
+    not recompute the earlier ones.
+    """
+    out = df
+    all_bounds = many_value_bounds(df, [v for v, _, _ in specs], buckets)
+    for value_col, out_col, descending in specs:
+        ranks, null_rank = rank_lookup(df, value_col, out_col, descending, buckets, all_bounds[value_col])
+        out = (out.join(ranks, out[value_col] == ranks[f"_{out_col}_v"], "left")
+               .crossJoin(F.broadcast(null_rank))
+               .withColumn(out_col, F.coalesce(F.col(f"_{out_col}_r"), F.col(f"_{out_col}_nr")).cast("int"))
+               .drop(f"_{out_col}_v", f"_{out_col}_r", f"_{out_col}_nr"))
+    return out
+
+
 def gapped_rank(df: DataFrame, value_col: str, out_col: str, descending: bool = True,
                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add ``out_col`` = 1 + number of rows with a strictly better value.
-
-    NULL values rank after every non-NULL value, tied among themselves. Equal
-    values share a rank and the next rank skips (5, 5, 3 rank 1, 1, 3).
-    """
-    counts = df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = totals_ahead(counts, value_col, ["_n"], descending, buckets)
-    ranks = ranked.select(F.col(value_col).alias("_rv"), (F.col("_n_ahead") + 1).alias("_r"))
-    non_null = counts.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_nn"))
-    joined = (df.join(ranks, df[value_col] == ranks["_rv"], "left")
-                .crossJoin(F.broadcast(non_null)))
-    return (joined.withColumn(out_col, F.coalesce(F.col("_r"), F.col("_nn") + 1).cast("int"))
-                  .drop("_rv", "_r", "_nn"))
+    """Add one gapped rank column (see :func:`gapped_ranks`)."""
+    return gapped_ranks(df, [(value_col, out_col, descending)], buckets)
 
 
 def ordered_positions(df: DataFrame, value_col: str, tie_col: str, out_col: str = "position",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tenderlens import vocab
 from tenderlens.functions import measures as M
-from tenderlens.functions.ranking import gapped_rank
+from tenderlens.functions.ranking import gapped_ranks
 
 
 def _number(df: DataFrame, order: list, col: str = "position") -> DataFrame:
@@ -40,9 +40,9 @@ def company_leaderboard(companies: DataFrame) -> DataFrame:
     base = companies.where(F.col("total_wins") > 0).select(
         "stir", "canonical_name", "region", "rating_letter", "rating_score", "total_wins",
         "total_contract_value", "avg_discount_pct", "employee_count", "specialist_count")
-    ranked = gapped_rank(base, "total_wins", "rank_by_wins")
-    ranked = gapped_rank(ranked, "total_contract_value", "rank_by_volume")
-    ranked = gapped_rank(ranked, "rating_score", "rank_by_rating")
+    ranked = gapped_ranks(base, [("total_wins", "rank_by_wins", True),
+                                 ("total_contract_value", "rank_by_volume", True),
+                                 ("rating_score", "rank_by_rating", True)])
     return ranked.orderBy("rank_by_wins", "stir")
 
 
@@ -53,9 +53,9 @@ def company_position(companies: DataFrame, stir: str, top: int = 10,
                            & M.is_contractor("company_type", excluded)).select(
         "stir", "canonical_name", "region", "rating_letter", "rating_score", "total_wins",
         "total_contract_value")
-    ranked = gapped_rank(pool, "total_wins", "rank_wins")
-    ranked = gapped_rank(ranked, "total_contract_value", "rank_volume")
-    ranked = gapped_rank(ranked, "rating_score", "rank_rating")
+    ranked = gapped_ranks(pool, [("total_wins", "rank_wins", True),
+                                 ("total_contract_value", "rank_volume", True),
+                                 ("rating_score", "rank_rating", True)])
     size = pool.agg(F.count(F.lit(1)).alias("total_companies"))
     return (ranked.where((F.col("rank_wins") <= top) | (F.col("stir") == F.lit(stir)))
             .crossJoin(F.broadcast(size))
