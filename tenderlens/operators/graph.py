@@ -5,7 +5,8 @@ Components are found with the alternating large-star / small-star scheme
 each round is two aggregations and two joins over the edge list, the number
 of rounds grows with the logarithm of the graph size, and every node's label
 converges to the smallest node id of its component. Lineage is cut with
-reliable checkpoints in the session's checkpoint folder every few rounds.
+reliable checkpoints in the session's checkpoint folder after each round, so a
+round's edges are computed once and survive the loss of an executor.
 No component or neighbourhood is ever gathered into one task or the driver.
 """
 
@@ -35,7 +36,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(own).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64, checkpoint_every: int = 2) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 64, checkpoint_every: int = 1) -> DataFrame:
     """Label every node of an undirected graph with the smallest node id of
     its component. ``edges`` has string columns ``src`` and ``dst``; the
     result has ``node`` and ``component`` (isolated nodes need a self edge).

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tenderlens import vocab
 from tenderlens.functions import measures as M
+from tenderlens.functions.partitioning import spread
 from tenderlens.operators.enrich import loose_region
 
 
@@ -93,7 +94,7 @@ def deal_cost_anomalies(deals: DataFrame, threshold: float = 3.5, min_group: int
     the robust z-score is 0.6745 * (x - median) / MAD. A deal is flagged when
     |z| exceeds ``threshold`` in a group of at least ``min_group`` deals.
     """
-    base = deals.select(
+    base = spread(deals).select(
         "deal_id", "deal_cost", "start_cost", "participants_count",
         work_kind().alias("work_kind"), _region_label().alias("region"), bidder_band().alias("bidders"),
         F.when(F.col("deal_cost") > 0, F.log10(F.col("deal_cost").cast("double"))).alias("x_cost"),

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens import vocab
+from tenderlens.functions.partitioning import spread
 
 
 def _field(m: Column, key: str) -> Column:
@@ -30,20 +31,6 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Spread landed responses over the cluster before parsing them.
-
-    JSON parsing is the costly step of a load. When the landing yields fewer
-    partitions than the cluster has task slots (a few large files), the rows
-    are redistributed round-robin; a landing that already has enough
-    partitions is left as it is, so a large one pays no extra shuffle.
-    """
-    slots = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < slots:
-        return pages.repartition(2 * slots)
-    return pages
-
-
 def body_records(pages: DataFrame) -> DataFrame:
     """Split JSON-array bodies into elements: adds ``position`` (0-based),
     ``record`` (element text) and ``fields`` (the element as a string map,
