@@ -84,8 +84,16 @@ def norm(v):
     return v
 
 
+def _sort_text(x) -> str:
+    if isinstance(x, float):
+        if x.is_integer() and abs(x) < 1e18:
+            return f"{int(x):+020d}"
+        return f"{x:+.9e}"
+    return repr(x)
+
+
 def _key(row):
-    return tuple((x is None, repr(x) if not isinstance(x, float) else f"{x:.6e}") for x in row)
+    return tuple((x is None, _sort_text(x)) for x in row)
 
 
 def same_value(a, b, tol: float) -> bool:
