@@ -345,7 +345,7 @@ def _run_deal_stream(spark: SparkSession, folder: str) -> str:
     s = Store(spark, folder)
     state = deal_stream.stream_state_folder(spark, "deal-stream")
     q = deal_stream.start_deal_stream(spark, folder, f"{state}/state", f"{state}/checkpoint",
-                                      s.tender_results, s.companies, glob="deal_pages.parquet")
+                                      s.tender_results, glob="deal_pages.parquet")
     q.awaitTermination()
     return f"{state}/state"
 

@@ -1,13 +1,21 @@
 """Incremental deal loading with Structured Streaming.
 
 Landed deal pages are read as a file stream; each micro-batch is applied in
-``foreachBatch`` with exactly the rules of the batch deal load. The deal table
-and two aggregates (wins and volume per provider, tenders and volume per
-month) are kept as versions ``v<batch id>`` under a state folder:
-
-* a batch builds version ``k`` from the newest version older than ``k``, so a
-  batch replayed after a crash rewrites the same version from the same input
-  and changes nothing;
+``foreachBatch`` with exactly the rules of the batch deal load. State lives
+under a state folder:
+
+* the deal table is merge-on-read: a batch writes only the new rows of the
+  deals it touched (``deals/delta/v<batch id>``); readers reduce the newest
+  base with the later deltas using the same first/last-delivery rules, and
+  every few batches a compaction writes a new base
+  (``deals/base/v<batch id>``) partitioned by a hash bucket of ``deal_id``,
+  so a batch reads only the buckets its deals fall in and never rewrites
+  the whole table;
+* the two aggregates (wins and volume per provider, tenders and volume per
+  month) are small and are written whole as versions ``v<batch id>``;
+* batch ``k`` builds its outputs from state older than ``k`` only, so a batch
+  replayed after a crash rewrites the same files from the same input and
+  changes nothing;
 * the stream's checkpoint records which files were consumed, so a restart
   resumes without skipping or repeating a landed row;
 * every deal row keeps the arrival order of its first and last delivery, so
@@ -30,7 +38,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tenderlens.functions import measures as M
 from tenderlens.operators.merge import DEAL_COLUMNS, LAST_WINS, _stored_deals
+from tenderlens.operators.normalize import parse_deals
 from tenderlens.plans import ingest
+from tenderlens.sources import feeds
 from tenderlens.session import checkpoint_dir
 from tenderlens.sources.tables import DEAL_PAGES
 
@@ -67,7 +77,10 @@ def _state_before(spark: SparkSession, folder: str, batch_id: int) -> str | None
 
 
 def latest(spark: SparkSession, state: str, table: str) -> DataFrame:
-    """The newest committed version of a state table."""
+    """The newest committed version of a state table (the deal table is
+    reduced from its base and deltas)."""
+    if table == DEALS:
+        return deal_state(spark, state)
     folder = f"{state}/{table}"
     vs = _versions(spark, folder)
     if not vs:
@@ -75,25 +88,33 @@ def latest(spark: SparkSession, state: str, table: str) -> DataFrame:
     return spark.read.parquet(_version_path(folder, vs[-1]))
 
 
+ARRIVAL_TYPE = "struct<fetched_at:timestamp,run_id:string,page:int,position:int>"
+STATE_BUCKETS = 64
+COMPACT_EVERY = 8
+
+
 def initial_state(stored_deals: DataFrame) -> DataFrame:
     """Stored deals as stream state: stored rows come before any delivery."""
-    seq_type = "struct<fetched_at:timestamp,run_id:string,page:int,position:int>"
+    first = F.struct(F.lit(0).alias("o"), F.lit(None).cast(ARRIVAL_TYPE).alias("s"))
     return (_stored_deals(stored_deals)
-            .withColumn("first_seq", F.struct(F.lit(0).alias("o"), F.lit(None).cast(seq_type).alias("s")))
+            .withColumn("first_seq", first)
             .withColumn("last_seq", F.col("first_seq")))
 
 
-def merge_state(state: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Merge accepted deliveries into the state by deal_id, order-independent:
-    the earliest delivery (stored rows first) keeps provider_stir and
-    scraped_at, the latest sets every other column."""
+def fed_rows(accepted: DataFrame) -> DataFrame:
+    """Accepted deliveries as state rows (each its own first and last delivery)."""
     fed = accepted.select(
         "deal_id", "provider_stir", F.col("fetched_at").alias("scraped_at"),
         *[F.col(c) if c != "raw_data" else F.col("raw").alias("raw_data") for c in LAST_WINS],
         F.struct(F.lit(1).alias("o"), F.col("seq").alias("s")).alias("first_seq"))
-    fed = fed.withColumn("last_seq", F.col("first_seq"))
-    both = state.select(*fed.columns).unionByName(fed)
-    agg = both.groupBy("deal_id").agg(
+    return fed.withColumn("last_seq", F.col("first_seq"))
+
+
+def reduce_state(rows: DataFrame) -> DataFrame:
+    """One row per deal from any number of state rows, order-independent: the
+    earliest delivery (stored rows first) keeps provider_stir and scraped_at,
+    the latest sets every other column."""
+    agg = rows.groupBy("deal_id").agg(
         F.min_by(F.struct("provider_stir", "scraped_at"), "first_seq").alias("_f"),
         F.max_by(F.struct(*LAST_WINS), "last_seq").alias("_l"),
         F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq"))
@@ -108,6 +129,53 @@ def merge_state(state: DataFrame, accepted: DataFrame) -> DataFrame:
     return agg.select(*cols, "first_seq", "last_seq")
 
 
+def merge_state(state: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Merge accepted deliveries into state rows by deal_id."""
+    fed = fed_rows(accepted)
+    return reduce_state(state.select(*fed.columns).unionByName(fed))
+
+
+def _bucket(col: str = "deal_id") -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(STATE_BUCKETS)).cast("int")
+
+
+def _deal_layout(spark: SparkSession, state: str, before: int | None) -> tuple[str | None, list[str]]:
+    """Newest base older than ``before`` and the deltas after it."""
+    limit = (lambda v: v < before) if before is not None else (lambda v: True)
+    bases = [v for v in _versions(spark, f"{state}/{DEALS}/base") if limit(v)]
+    base = bases[-1] if bases else None
+    deltas = [v for v in _versions(spark, f"{state}/{DEALS}/delta")
+              if limit(v) and (base is None or v > base)]
+    return ((_version_path(f"{state}/{DEALS}/base", base) if base is not None else None),
+            [_version_path(f"{state}/{DEALS}/delta", v) for v in deltas])
+
+
+def _state_rows(spark: SparkSession, state: str, stored_deals: DataFrame, before: int | None,
+                buckets: list[int] | None = None) -> DataFrame:
+    """Unreduced state rows (base plus deltas), optionally only some buckets."""
+    base_path, deltas = _deal_layout(spark, state, before)
+    if base_path is None:
+        rows = initial_state(stored_deals)
+        if buckets is not None:
+            rows = rows.where(_bucket().isin(buckets))
+    else:
+        base = spark.read.parquet(base_path)
+        if buckets is not None:
+            base = base.where(F.col("_bucket").isin(buckets))
+        rows = base.drop("_bucket")
+    for d in deltas:
+        rows = rows.unionByName(spark.read.parquet(d))
+    return rows
+
+
+def deal_state(spark: SparkSession, state: str, stored_deals: DataFrame | None = None) -> DataFrame:
+    """The current deal table of a stream's state (base reduced with deltas)."""
+    base_path, _ = _deal_layout(spark, state, None)
+    if base_path is None and stored_deals is None:
+        raise FileNotFoundError(f"no committed deal state under {state}")
+    return reduce_state(_state_rows(spark, state, stored_deals, None)).drop("first_seq", "last_seq")
+
+
 def provider_wins(deals: DataFrame) -> DataFrame:
     """Wins and exact volume per non-NULL provider."""
     return (deals.where(F.col("provider_stir").isNotNull())
@@ -144,43 +212,56 @@ def _write_version(df: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def apply_batch(spark: SparkSession, pages: DataFrame, batch_id: int, state: str,
-                stored_deals: DataFrame, companies: DataFrame) -> None:
-    """Apply one batch of landed pages and commit version ``batch_id``."""
-    deals_dir, prov_dir, month_dir = (f"{state}/{t}" for t in (DEALS, PROVIDERS, MONTHS))
-    base_path = _state_before(spark, deals_dir, batch_id)
-    if base_path is None:
-        base = initial_state(stored_deals)
+                stored_deals: DataFrame, compact_every: int = COMPACT_EVERY) -> None:
+    """Apply one batch of landed pages: write the touched deals as delta
+    ``batch_id``, the updated aggregates, rejects and a run log row, and
+    compact the deal state when due."""
+    prov_dir, month_dir = f"{state}/{PROVIDERS}", f"{state}/{MONTHS}"
+    prov_path = _state_before(spark, prov_dir, batch_id)
+    if prov_path is None:
         base_prov, base_month = provider_wins(stored_deals), monthly_volume(stored_deals)
     else:
-        base = spark.read.parquet(base_path)
-        base_prov = spark.read.parquet(_state_before(spark, prov_dir, batch_id))
+        base_prov = spark.read.parquet(prov_path)
         base_month = spark.read.parquet(_state_before(spark, month_dir, batch_id))
     pages = pages.persist()
-    load = ingest.deal_load(pages, base.drop("first_seq", "last_seq"), companies)
-    accepted = load.accepted.persist()
-    new_state = merge_state(base, accepted)
-    _write_version(new_state, deals_dir, batch_id)
-    new_state = spark.read.parquet(_version_path(deals_dir, batch_id))
-    touched = accepted.select("deal_id").distinct()
-    old = base.join(touched, "deal_id", "left_semi")
-    new = new_state.join(touched, "deal_id", "left_semi")
-    prov = _apply_delta(base_prov, old, new, "provider_stir", "wins", F.col("provider_stir"),
+    scanned = feeds.scan_deal_feed(pages).persist()
+    parsed = parse_deals(scanned)
+    construction = parsed.where(F.col("tier").isNotNull())
+    accepted = construction.where(F.col("reason").isNull()).persist()
+    load = ingest.DealLoad(records=scanned, parsed=parsed, rejects=construction.where(F.col("reason").isNotNull()),
+                           accepted=accepted, deals=None, companies=None)
+    touched = accepted.select("deal_id").distinct().withColumn("_bucket", _bucket()).persist()
+    # Only the hash buckets of touched deals are read (at most STATE_BUCKETS ids).
+    buckets = sorted(r[0] for r in touched.select("_bucket").distinct().collect())
+    current = reduce_state(_state_rows(spark, state, stored_deals, batch_id, buckets)
+                           .join(touched.select("deal_id"), "deal_id", "left_semi"))
+    current = current.persist()
+    new = merge_state(current, accepted)
+    _write_version(new, f"{state}/{DEALS}/delta", batch_id)
+    new = spark.read.parquet(_version_path(f"{state}/{DEALS}/delta", batch_id))
+    prov = _apply_delta(base_prov, current, new, "provider_stir", "wins", F.col("provider_stir"),
                         F.col("provider_stir").isNotNull())
-    months = _apply_delta(base_month, old, new, "month", "tenders", M.month(),
+    months = _apply_delta(base_month, current, new, "month", "tenders", M.month(),
                           F.col("deal_date").isNotNull())
     _write_version(prov, prov_dir, batch_id)
     _write_version(months, month_dir, batch_id)
     (ingest.deal_rejects(load).withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").parquet(f"{state}/{REJECTS}/batch={batch_id}"))
-    stats = ingest.deal_run_stats(pages, load, base.drop("first_seq", "last_seq"))
+    stats = ingest.deal_run_stats(pages, load, current.drop("first_seq", "last_seq"))
     (ingest.run_log_rows(stats, pages, "etender").withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").parquet(f"{state}/{RUNS}/batch={batch_id}"))
-    accepted.unpersist()
-    pages.unpersist()
+    base_path, deltas = _deal_layout(spark, state, batch_id + 1)
+    if base_path is None or len(deltas) >= compact_every:
+        compacted = reduce_state(_state_rows(spark, state, stored_deals, batch_id + 1))
+        (compacted.withColumn("_bucket", _bucket()).repartition("_bucket")
+         .write.mode("overwrite").partitionBy("_bucket")
+         .parquet(_version_path(f"{state}/{DEALS}/base", batch_id)))
+    for df in (current, touched, accepted, scanned, pages):
+        df.unpersist()
 
 
 def start_deal_stream(spark: SparkSession, landing: str, state: str, checkpoint: str,
-                      stored_deals: DataFrame, companies: DataFrame, glob: str = "*.parquet",
+                      stored_deals: DataFrame, glob: str = "*.parquet",
                       max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
     """Start the incremental deal load over a landing folder of page files."""
@@ -190,7 +271,7 @@ def start_deal_stream(spark: SparkSession, landing: str, state: str, checkpoint:
     pages = reader.parquet(landing)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch.sparkSession, batch, batch_id, state, stored_deals, companies)
+        apply_batch(batch.sparkSession, batch, batch_id, state, stored_deals)
 
     writer = pages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

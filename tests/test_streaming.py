@@ -30,7 +30,7 @@ def _land(pages, folder, name, cond):
 
 def _run(spark, landing, state, checkpoint, store):
     q = deal_stream.start_deal_stream(spark, landing, state, checkpoint, store.tender_results,
-                                      store.companies, glob="*.parquet")
+                                      glob="*.parquet")
     q.awaitTermination()
 
 
@@ -58,9 +58,24 @@ def test_replayed_batch_changes_nothing(spark):
     root = tempfile.mkdtemp(prefix="replay-")
     pages = store.deal_pages
     first, second = pages.where(F.col("page") <= 3), pages.where(F.col("page") > 3)
-    deal_stream.apply_batch(spark, first, 0, root, store.tender_results, store.companies)
-    deal_stream.apply_batch(spark, second, 1, root, store.tender_results, store.companies)
+    deal_stream.apply_batch(spark, first, 0, root, store.tender_results)
+    deal_stream.apply_batch(spark, second, 1, root, store.tender_results)
     once = deal_stream.latest(spark, root, deal_stream.DEALS).collect()
-    deal_stream.apply_batch(spark, second, 1, root, store.tender_results, store.companies)
+    deal_stream.apply_batch(spark, second, 1, root, store.tender_results)
     twice = deal_stream.latest(spark, root, deal_stream.DEALS).collect()
     assert_same_rows(once, twice)
+
+
+def test_compacted_state_equals_batch(spark):
+    store = Store(spark, data_dir("sf0.001"))
+    pages = store.deal_pages
+    batch = ingest.deal_load(pages, store.tender_results, store.companies).deals.select(*COLS)
+    root = tempfile.mkdtemp(prefix="compact-")
+    # Four batches, newest pages first, compacting after every second delta.
+    for k, (lo, hi) in enumerate([(8, 99), (5, 7), (3, 4), (0, 2)]):
+        part = pages.where(F.col("page").between(lo, hi))
+        deal_stream.apply_batch(spark, part, k, root, store.tender_results, compact_every=2)
+    assert_same_rows(deal_stream.latest(spark, root, deal_stream.DEALS).select(*COLS).collect(),
+                     batch.collect())
+    assert_same_rows(deal_stream.latest(spark, root, deal_stream.PROVIDERS).collect(),
+                     deal_stream.provider_wins(batch).collect())
