@@ -233,6 +233,27 @@ def top_companies_by_region(deals: DataFrame, as_of: dt.date, months: int = 12,
             .orderBy("region", "position"))
 
 
+def single_bidder_share(deals: DataFrame, as_of: dt.date, months: int = 12) -> DataFrame:
+    """Competition per region over the recent window: tenders, tenders won by
+    the only bidder, their share in percent, and the mean discount of
+    single-bidder and of contested tenders (two or more bidders). Deals with
+    unknown bidder counts count in ``tenders`` only."""
+    single = F.col("participants_count") == 1
+    contested = F.col("participants_count") >= 2
+    g = (deals.where(M.recent(as_of, months))
+         .groupBy("region")
+         .agg(F.count(F.lit(1)).alias("tenders"),
+              F.count_if(single).alias("single_bidder"),
+              F.round(F.avg(F.when(single, M.discount())), 2).try_cast("decimal(7,2)")
+              .alias("avg_discount_single"),
+              F.round(F.avg(F.when(contested, M.discount())), 2).try_cast("decimal(7,2)")
+              .alias("avg_discount_contested")))
+    return (g.select(_label_region().alias("region"), "tenders", "single_bidder",
+                     (F.col("single_bidder") * 100.0 / F.col("tenders")).alias("single_bidder_pct"),
+                     "avg_discount_single", "avg_discount_contested")
+            .orderBy(F.col("single_bidder_pct").desc(), F.col("region").asc()))
+
+
 def region_coverage(deals: DataFrame) -> DataFrame:
     """How many deals have a region and how many lack one."""
     return (deals.agg(F.count(F.lit(1)).alias("total_deals"),
@@ -453,6 +474,18 @@ SELECT region, CAST(position AS INTEGER) AS position, provider_stir, wins, volum
 FROM r WHERE position <= 10 ORDER BY region, position
 """
 
+SINGLE_BIDDER_SHARE_SQL = f"""
+SELECT coalesce(region, 'Не определён') AS region, count(*) AS tenders,
+       count(*) FILTER (WHERE participants_count = 1) AS single_bidder,
+       count(*) FILTER (WHERE participants_count = 1) * 100.0 / count(*) AS single_bidder_pct,
+       CAST(round(avg(CASE WHEN participants_count = 1 THEN {DISC_SQL} END), 2) AS DECIMAL(7,2))
+         AS avg_discount_single,
+       CAST(round(avg(CASE WHEN participants_count >= 2 THEN {DISC_SQL} END), 2) AS DECIMAL(7,2))
+         AS avg_discount_contested
+FROM tender_results WHERE {RECENT_SQL}
+GROUP BY tender_results.region
+"""
+
 REGION_COVERAGE_SQL = """
 SELECT count(*) AS total_deals, count(region) AS with_region, count(*) - count(region) AS without_region,
        CASE WHEN count(*) > 0 THEN count(region) * 100.0 / count(*) ELSE 0.0 END AS filled_pct

@@ -87,6 +87,10 @@ def top_companies_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return market.top_companies_by_region(Store(spark, folder).tender_results, AS_OF)
 
 
+def single_bidder_share(spark: SparkSession, folder: str) -> DataFrame:
+    return market.single_bidder_share(Store(spark, folder).tender_results, AS_OF)
+
+
 def region_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return market.region_coverage(Store(spark, folder).tender_results)
 
@@ -431,6 +435,7 @@ def reference_sql() -> dict[str, str]:
         MARKET_OVERVIEW_SQL, MARKET_SUMMARY_RECENT_SQL, MARKET_SUMMARY_SQL, MONTHLY_TREND_SQL,
         MONTHLY_TREND_YOY_SQL, PROVIDER_MARKET_SHARE_SQL, RATING_DISTRIBUTION_SQL,
         RATING_PARTICIPATION_SQL, RECENT_TENDERS_SQL, REGION_COVERAGE_SQL, REGION_MONTHLY_TREND_SQL,
+        SINGLE_BIDDER_SHARE_SQL,
         REGION_TOP_CUSTOMERS_SQL, REGIONAL_DISTRIBUTION_SQL, TOP_COMPANIES_BY_REGION_SQL,
         TOP_CUSTOMERS_SQL)
     from tenderlens.operators.profile import (
@@ -468,6 +473,7 @@ def reference_sql() -> dict[str, str]:
         "provider_market_share": PROVIDER_MARKET_SHARE_SQL,
         "top_companies_by_region": TOP_COMPANIES_BY_REGION_SQL,
         "region_coverage": REGION_COVERAGE_SQL,
+        "single_bidder_share": SINGLE_BIDDER_SHARE_SQL,
         "top_companies": TOP_COMPANIES_SQL,
         "company_leaderboard": COMPANY_LEADERBOARD_SQL,
         "company_position": COMPANY_POSITION_SQL,
