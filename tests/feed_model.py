@@ -159,3 +159,164 @@ def load(pages: list[dict], stored: dict[int, dict]):
             s["inserted"] += 1
             deals[did] = {**row, "deal_id": did, "scraped_at": p["fetched_at"]}
     return deals, rejects, stats
+
+
+_QUOTES = re.compile(r"[«»\"']")
+_FORMS = re.compile(r"\b(?:" + "|".join(vocab.LEGAL_FORMS) + r")\b", re.IGNORECASE)
+_SPACES = re.compile(r"\s+")
+
+
+def canonical(name: str) -> str:
+    s = _FORMS.sub("", _QUOTES.sub("", name))
+    return _SPACES.sub(" ", s).strip().upper()
+
+
+def _json(body):
+    try:
+        return json.loads(body) if body else None
+    except ValueError:
+        return None
+
+
+def _dec62(v):
+    if v is None:
+        return None
+    d = _num(v)
+    if d == "bad":
+        return None
+    d = d.quantize(Decimal("0.01"), ROUND_HALF_UP)
+    return d if abs(d) < 10000 else None
+
+
+def listing_load(pages: list[dict], companies: dict[str, dict]) -> dict[str, dict]:
+    """Apply listing records one at a time to a dict of companies by STIR."""
+    comps = {k: dict(v, raw_names=list(v["raw_names"] or [])) for k, v in companies.items()}
+    for p in sorted(pages, key=lambda r: (r["fetched_at"], r["run_id"], r["type_id"], r["page"])):
+        body = _json(p["body"])
+        inner = body.get("data") if isinstance(body, dict) else None
+        recs = inner.get("data") if isinstance(inner, dict) else None
+        if not isinstance(recs, list):
+            continue
+        for rec in recs:
+            if not isinstance(rec, dict) or rec.get("inn") is None:
+                continue
+            inn = _text(rec["inn"]).strip()
+            if not inn or len(inn) > 9:
+                continue
+            if "name" in rec and rec["name"] is None:
+                continue
+            name = _text(rec["name"]) if "name" in rec else ""
+            score = None
+            if rec.get("sumbal") is not None:
+                score = _num(rec["sumbal"])
+                if score == "bad":
+                    continue
+                score = score.quantize(Decimal("0.01"), ROUND_HALF_UP)
+                if abs(score) >= 10000:
+                    continue
+            letter = _text(rec["rating"]) if "rating" in rec else ""
+            region = _text(rec["viloyat_name"]) if "viloyat_name" in rec else ""
+            canon = canonical(name)
+            c = comps.get(inn)
+            if c is None:
+                comps[inn] = dict(canonical_name=canon, raw_names=[name], region=region,
+                                  rating_letter=letter, rating_score=score, source="reyting")
+                continue
+            if c["canonical_name"] is None or len(canon) > len(c["canonical_name"]):
+                c["canonical_name"] = canon
+            if name not in c["raw_names"]:
+                c["raw_names"].append(name)
+            c["region"] = region if region is not None else c["region"]
+            c["rating_letter"] = letter if letter is not None else c["rating_letter"]
+            c["rating_score"] = score if score is not None else c["rating_score"]
+            c["source"] = "both" if c["source"] == "etender" else (c["source"] or "reyting")
+    return comps
+
+
+def detail_indicators(docs: list[dict]):
+    """(doc, indicator) pairs of successful documents, in arrival order."""
+    agencies = dict(vocab.AGENCY_CATEGORIES)
+    out = []
+    for d in sorted(docs, key=lambda r: (r["fetched_at"], r["run_id"])):
+        body = _json(d["body"])
+        if not isinstance(body, dict) or body.get("success") is not True:
+            continue
+        data = body.get("data")
+        if not isinstance(data, dict) or not data:
+            continue
+        ballar = data.get("ballar")
+        if not isinstance(ballar, dict):
+            continue
+        for agency, node in ballar.items():
+            items = node.get("data") if isinstance(node, dict) else None
+            if not isinstance(items, list):
+                continue
+            for item in items:
+                if not isinstance(item, dict):
+                    continue
+                name = next((_text(item[k]) for k in ("nomi_ru", "nomi_uz", "nomi")
+                             if item.get(k) is not None and _text(item[k]) != ""), None)
+                if name is None:
+                    continue
+                key = item.get("key")
+                code = _text(key) if key is not None and _text(key) != "" else \
+                    name.lower().strip().replace(" ", "_")[:100]
+                out.append((d, dict(
+                    company_stir=d["stir"], criterion_code=code, rating_date=d["fetched_at"].date(),
+                    raw_value=(_text(item["qiymat"]) if "qiymat" in item else ""),
+                    earned_points=_dec62(item.get("ball")), max_points=_dec62(item.get("max_ball")),
+                    category_code=agencies.get(agency, vocab.DEFAULT_CATEGORY), name=name,
+                    source_agency=_text(item.get("masul_ru")))))
+    return out
+
+
+def detail_load(docs, ratings: dict, criteria: dict, companies: dict):
+    """Ratings, criteria and headcounts after applying documents in order."""
+    ratings, criteria = dict(ratings), dict(criteria)
+    heads = {k: dict(v) for k, v in companies.items()}
+    per_doc: dict[tuple, dict] = {}
+    for d, ind in detail_indicators(docs):
+        key = (ind["company_stir"], ind["criterion_code"], ind["rating_date"])
+        ratings[key] = (ind["raw_value"], ind["earned_points"], ind["max_points"])
+        if ind["criterion_code"] not in criteria:
+            criteria[ind["criterion_code"]] = (ind["category_code"], ind["name"], ind["name"],
+                                              ind["source_agency"], ind["max_points"], None)
+        if ind["criterion_code"] in (vocab.WORKERS_KEY, vocab.ENGINEERS_KEY) and ind["raw_value"] is not None:
+            try:
+                v = int(float(ind["raw_value"]))
+            except (ValueError, OverflowError):
+                continue
+            doc = per_doc.setdefault((d["fetched_at"], d["run_id"], d["stir"]), {})
+            doc[ind["criterion_code"]] = v
+    for (_, _, stir), vals in sorted(per_doc.items()):
+        if stir not in heads:
+            continue
+        if vals.get(vocab.WORKERS_KEY, 0) > 0:
+            heads[stir]["employee_count"] = vals[vocab.WORKERS_KEY]
+        if vals.get(vocab.ENGINEERS_KEY, 0) > 0:
+            heads[stir]["specialist_count"] = vals[vocab.ENGINEERS_KEY]
+    return ratings, criteria, heads
+
+
+def companies_from_deals(pages: list[dict], companies: dict[str, dict]) -> dict[str, dict]:
+    """Provider upserts of construction deals with a usable STIR, rejected or
+    not, applied one at a time."""
+    comps = {k: dict(v, raw_names=list(v["raw_names"] or []), _fed=False) for k, v in companies.items()}
+    for _, _, rec in records(pages):
+        if deal_id_of(rec) is None or tier(rec) is None:
+            continue
+        row = parse(rec)
+        stir = row["provider_stir"]
+        if stir is None:
+            continue
+        c = comps.get(stir)
+        if c is None:
+            comps[stir] = dict(canonical_name=canonical(row["provider_name"]), raw_names=[row["provider_name"]],
+                               region=row["region"], source="etender", _fed=True)
+            continue
+        if row["provider_name"] not in c["raw_names"]:
+            c["raw_names"].append(row["provider_name"])
+        if not c["_fed"] and c["region"] is None:
+            c["region"] = row["region"]
+        c["_fed"] = True
+    return comps

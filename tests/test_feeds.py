@@ -102,3 +102,109 @@ def test_reject_reasons_on_made_up_records(spark):
     stats = ingest.deal_run_stats(pages, load, empty).collect()[0]
     assert (stats["pages"], stats["error_pages"], stats["found"], stats["no_id"], stats["skipped"],
             stats["failed"], stats["inserted"]) == (2, 1, 8, 1, 1, 4, 2)
+
+
+LOAD_FOLDERS = ["sf0.001", "sf0.01", "odd"]
+
+
+def _plain(v):
+    """JSON value with every number as a float, to compare parsed documents."""
+    if isinstance(v, dict):
+        return {k: _plain(x) for k, x in v.items()}
+    if isinstance(v, list):
+        return [_plain(x) for x in v]
+    if isinstance(v, (int, float)) and not isinstance(v, bool):
+        return float(v)
+    return v
+
+
+@pytest.mark.parametrize("name", LOAD_FOLDERS)
+def test_listing_load_matches_model(spark, name):
+    folder = _folder(name)
+    comps = {r["stir"]: r for r in _rows(folder, "companies")}
+    want = feed_model.listing_load(_rows(folder, "listing_pages"), comps)
+    got = jobs.ingest_listing_feed(spark, folder).collect()
+    cols = ["canonical_name", "raw_names", "region", "rating_letter", "rating_score", "source"]
+    assert_same_rows(got, [(k, *[v[c] for c in cols]) for k, v in want.items()])
+
+
+@pytest.mark.parametrize("name", LOAD_FOLDERS)
+def test_detail_load_matches_model(spark, name):
+    folder = _folder(name)
+    stored = {(r["company_stir"], r["criterion_code"], r["rating_date"]):
+              (r["raw_value"], r["earned_points"], r["max_points"]) for r in _rows(folder, "company_ratings")}
+    crit = {r["criterion_code"]: (r["category_code"], r["name_uz"], r["name_ru"], r["source_agency"],
+                                  r["max_points"], r["display_order"]) for r in _rows(folder, "rating_criteria")}
+    comps = {r["stir"]: {"employee_count": r["employee_count"], "specialist_count": r["specialist_count"]}
+             for r in _rows(folder, "companies")}
+    ratings, criteria, heads = feed_model.detail_load(_rows(folder, "detail_docs"), stored, crit, comps)
+    assert_same_rows(jobs.ingest_detail_feed(spark, folder).collect(),
+                     [(*k, *v) for k, v in ratings.items()])
+    assert_same_rows(jobs.build_rating_criteria(spark, folder).collect(),
+                     [(k, *v) for k, v in criteria.items()])
+    assert_same_rows(jobs.update_headcount(spark, folder).collect(),
+                     [(k, v["employee_count"], v["specialist_count"]) for k, v in heads.items()])
+
+
+@pytest.mark.parametrize("name", LOAD_FOLDERS)
+def test_snapshots_feed_profile_and_redeliveries_match_model(spark, name):
+    folder = _folder(name)
+    docs = _rows(folder, "detail_docs")
+    snaps = {}
+    for d in sorted(docs, key=lambda r: (r["fetched_at"], r["run_id"])):
+        body = feed_model._json(d["body"])
+        if isinstance(body, dict) and body.get("success") is True and isinstance(body.get("data"), dict) \
+                and body["data"]:
+            snaps[(d["stir"], d["fetched_at"].date())] = (body["data"].get("ballar"), body["data"], d["fetched_at"])
+    got = {(r["company_stir"], r["rating_date"]): r for r in jobs.rating_snapshots(spark, folder).collect()}
+    assert set(got) == set(snaps)
+    for k, (ballar, data, at) in snaps.items():
+        if ballar is None:
+            assert got[k]["categories_json"] is None
+        else:
+            assert _plain(json.loads(got[k]["categories_json"])) == _plain(ballar)
+        assert _plain(json.loads(got[k]["indicators_json"])) == _plain(data)
+        assert got[k]["scraped_at"] == at
+    pages = _rows(folder, "deal_pages")
+    recs = list(feed_model.records(pages))
+    runs = {}
+    for p in pages:
+        r = runs.setdefault(p["run_id"], dict(pages=set(), records=0, fields=set(), first=None))
+        r["pages"].add(p["page"])
+    for p, pos, rec in recs:
+        r = runs[p["run_id"]]
+        r["records"] += 1
+        r["fields"].update(rec)
+        if r["first"] is None and feed_model._num(rec.get("total_count")) not in (None, "bad") \
+                and rec.get("total_count") is not None:
+            r["first"] = int(feed_model._num(rec["total_count"]))
+    want = [(run, r["first"] or 0, -(-(r["first"] or 0) // 20), len(r["pages"]), r["records"],
+             tuple(sorted(r["fields"]))) for run, r in runs.items()]
+    assert_same_rows(jobs.discover_feeds(spark, folder).collect(), want)
+    by_deal = {}
+    for p, pos, rec in recs:
+        did = feed_model.deal_id_of(rec)
+        if did is not None:
+            by_deal.setdefault(did, []).append((p, rec))
+    want = []
+    for did, items in by_deal.items():
+        if len(items) < 2:
+            continue
+        costs = {feed_model._num(rec["deal_cost"]) for _, rec in items if rec.get("deal_cost") is not None}
+        costs.discard("bad")
+        inns = {feed_model._text(rec["provider_inn"]).strip() for _, rec in items
+                if rec.get("provider_inn") is not None} - {""}
+        times = [p["fetched_at"] for p, _ in items]
+        want.append((did, len(items), len({p["run_id"] for p, _ in items}), min(times), max(times),
+                     len(costs) > 1, len(inns) > 1))
+    assert_same_rows(jobs.deal_redelivery_audit(spark, folder).collect(), want)
+
+
+@pytest.mark.parametrize("name", LOAD_FOLDERS)
+def test_companies_after_deal_load_match_model(spark, name):
+    folder = _folder(name)
+    comps = {r["stir"]: r for r in _rows(folder, "companies")}
+    want = feed_model.companies_from_deals(_rows(folder, "deal_pages"), comps)
+    got = jobs.deal_feed_companies(spark, folder).collect()
+    assert_same_rows(got, [(k, v["canonical_name"], v["raw_names"], v["region"], v["source"])
+                           for k, v in want.items()])
