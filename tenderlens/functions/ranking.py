@@ -113,21 +113,34 @@ def gapped_rank(df: DataFrame, value_col: str, out_col: str, descending: bool =
 
 def ordered_positions(df: DataFrame, value_col: str, tie_col: str, out_col: str = "position",
                       running: Sequence[str] = (), descending: bool = True,
-                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      partitions: int | None = None) -> DataFrame:
     """Number rows 1..n by ``value_col`` (then ``tie_col`` ascending) and add
     running sums ``<c>_running`` of each column in ``running``, up to and
     including the row. ``value_col`` must be non-NULL.
+
+    Rows are range-partitioned on the whole order (value and tie-break), so
+    even a value shared by a large share of rows is split over tasks. Each
+    partition numbers its rows; the counts and sums of earlier partitions
+    (one row per partition) are added from a broadcast offsets table. Both
+    branches read the one range shuffle (Spark reuses the exchange), and range
+    assignment depends only on the key, so recomputed partitions after an
+    executor loss hold the same rows.
     """
-    per_value = df.groupBy(value_col).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_{c}_s") for c in running])
-    ahead = totals_ahead(per_value, value_col, ["_n", *[f"_{c}_s" for c in running]],
-                         descending, buckets)
-    ahead = ahead.select(F.col(value_col).alias("_pv"), "_n_ahead",
-                         *[f"_{c}_s_ahead" for c in running])
-    w = Window.partitionBy(value_col).orderBy(F.col(tie_col).asc())
+    n = partitions or 2 * df.sparkSession.sparkContext.defaultParallelism
+    order = [F.col(value_col).desc() if descending else F.col(value_col).asc(), F.col(tie_col).asc()]
+    parts = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    w = Window.partitionBy("_part").orderBy(*order)
     w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = df.join(ahead, df[value_col] == ahead["_pv"], "inner")
-    out = out.withColumn(out_col, (F.col("_n_ahead") + F.row_number().over(w)).cast("int"))
+    local = parts.withColumn("_rn", F.row_number().over(w))
+    for c in running:
+        local = local.withColumn(f"_{c}_in", F.sum(c).over(w_run))
+    totals = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_{c}_t") for c in running])
+    w_off = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_part", F.coalesce(F.sum("_n").over(w_off), F.lit(0)).alias("_n_off"),
+        *[F.coalesce(F.sum(f"_{c}_t").over(w_off), F.lit(0)).alias(f"_{c}_off") for c in running])
+    out = local.join(F.broadcast(offsets), "_part")
+    out = out.withColumn(out_col, (F.col("_n_off") + F.col("_rn")).cast("int"))
     for c in running:
-        out = out.withColumn(f"{c}_running", F.col(f"_{c}_s_ahead") + F.sum(c).over(w_run))
-    return out.drop("_pv", "_n_ahead", *[f"_{c}_s_ahead" for c in running])
+        out = out.withColumn(f"{c}_running", F.col(f"_{c}_off") + F.col(f"_{c}_in"))
+    return out.drop("_part", "_rn", "_n_off", *[f"_{c}_in" for c in running], *[f"_{c}_off" for c in running])

@@ -69,9 +69,10 @@ def test_gapped_rank_matches_pandas(spark):
 
 def test_ordered_positions_match_sort(spark):
     rng = random.Random(5)
-    rows = [(f"k{i:04d}", rng.choice([1, 2, 3, 10, 10, 20])) for i in range(400)]
+    # A third of the rows share one value, which must still be split.
+    rows = [(f"k{i:04d}", rng.choice([1, 2, 3, 10, 10, 20]) if i % 3 else 7) for i in range(400)]
     df = spark.createDataFrame(rows, "k string, v int")
-    out = ordered_positions(df, "v", "k", "pos", running=["v"], buckets=6).collect()
+    out = ordered_positions(df, "v", "k", "pos", running=["v"], partitions=6).collect()
     order = sorted(rows, key=lambda r: (-r[1], r[0]))
     running, want = 0, {}
     for i, (k, v) in enumerate(order, 1):

@@ -1,6 +1,7 @@
 """Plan checks over every packaged job: no Python UDF in any plan, and no
 window over all rows in one partition unless its input is bounded (a top-k
-result or the one-row-per-bucket offsets of the global ranks)."""
+result, or the one-row-per-bucket or per-partition offsets of global ranks
+and numbering)."""
 
 from __future__ import annotations
 
@@ -36,8 +37,8 @@ def unbounded_windows(plan: str) -> list[str]:
         first = m.group(1)
         if " ASC " not in f"{first} " and " DESC " not in f"{first} ":
             continue  # partitioned window
-        if first.startswith("_bucket"):
-            continue  # bucket offsets: one row per bucket
+        if first.startswith(("_bucket", "_part")):
+            continue  # offsets tables: one row per bucket or range partition
         depth = _depth(line)
         subtree = []
         for nxt in lines[i + 1:]:
