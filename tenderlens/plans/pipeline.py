@@ -22,7 +22,21 @@ from tenderlens.plans.params import report_subjects
 from tenderlens.sources.tables import Store, table_path
 
 
+# Sort keys of stored tables. Deals are clustered by date so that Parquet
+# min/max statistics let the pushed-down recent-window filter skip whole files
+# and row groups; the other tables by their keys.
+CLUSTER_BY = {
+    "tender_results": ("deal_date", "deal_id"),
+    "companies": ("stir",),
+    "company_ratings": ("company_stir", "criterion_code", "rating_date"),
+}
+
+
 def _save(df: DataFrame, folder: str, name: str) -> DataFrame:
+    keys = CLUSTER_BY.get(name)
+    if keys:
+        n = 2 * df.sparkSession.sparkContext.defaultParallelism
+        df = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     df.write.mode("errorifexists").parquet(table_path(folder, name))
     return df.sparkSession.read.parquet(table_path(folder, name))
 

@@ -112,3 +112,20 @@ def test_anomalies_match_numpy_median_and_mad(spark):
         assert deal_id in got
         assert kinds <= set(got[deal_id].split("+"))
     assert len(got) <= 1.5 * max(len(want), 1) + 20
+
+
+def test_run_all_writes_a_store_every_job_can_read(spark):
+    from tenderlens.plans import pipeline
+    from tenderlens.plans import ingest
+    src = data_dir("sf0.001")
+    target = os.path.join(tempfile.mkdtemp(prefix="run-"), "t")
+    out = {(r["stage"], r["table_name"]): r["row_count"]
+           for r in pipeline.run_all(spark, src, target, AS_OF).collect()}
+    s = Store(spark, src)
+    merged = ingest.deal_load(s.deal_pages, s.tender_results, s.companies).deals.count()
+    assert out[("store", "tender_results")] == merged
+    store = os.path.join(target, "store")
+    for name in ("market_summary", "top_companies", "company_leaderboard", "rating_breakdown",
+                 "benchmark_gap", "region_competitors"):
+        assert getattr(jobs, name)(spark, store).count() >= 0
+    assert jobs.top_companies(spark, store).count() > 0
