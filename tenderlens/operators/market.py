@@ -52,11 +52,17 @@ def market_overview(deals: DataFrame, as_of: dt.date, months: int = 12) -> DataF
     )
 
 
-def monthly_trend(deals: DataFrame, as_of: dt.date, months: int = 12) -> DataFrame:
-    """Tenders and exact volume per calendar month of the recent window."""
+def _volume(whole: bool) -> F.Column:
+    """Exact decimal volume, or rounded to whole units as reports show it."""
+    return M.whole(F.sum("deal_cost")).alias("volume") if whole else M.exact_volume().alias("volume")
+
+
+def monthly_trend(deals: DataFrame, as_of: dt.date, months: int = 12, whole: bool = False) -> DataFrame:
+    """Tenders and volume per calendar month of the recent window (exact, or
+    whole units with ``whole``)."""
     return (deals.where(M.recent(as_of, months))
             .groupBy(M.month().alias("month"))
-            .agg(F.count(F.lit(1)).alias("tenders"), M.exact_volume().alias("volume"))
+            .agg(F.count(F.lit(1)).alias("tenders"), _volume(whole))
             .orderBy("month"))
 
 
@@ -64,17 +70,19 @@ def _label_region(col: str = "region") -> F.Column:
     return F.coalesce(F.col(col), F.lit(vocab.UNDEFINED_REGION))
 
 
-def regional_distribution(deals: DataFrame, as_of: dt.date, months: int = 12) -> DataFrame:
+def regional_distribution(deals: DataFrame, as_of: dt.date, months: int = 12,
+                          whole: bool = False) -> DataFrame:
     """Per stored region (NULL labelled after grouping): tenders, volume, mean
-    discount, largest volume first."""
+    discount, largest (unrounded) volume first."""
     g = (deals.where(M.recent(as_of, months))
          .groupBy("region")
-         .agg(F.count(F.lit(1)).alias("tenders"), M.exact_volume().alias("volume"),
+         .agg(F.count(F.lit(1)).alias("tenders"), M.exact_volume().alias("_exact"),
               M.avg_discount().alias("avg_discount")))
-    return (g.select(_label_region().alias("region"), "tenders", "volume", "avg_discount",
-                     F.col("region").isNull().alias("_null"))
-            .orderBy(F.col("volume").desc_nulls_last(), F.col("region").asc(), "_null")
-            .drop("_null"))
+    volume = M.whole(F.col("_exact")) if whole else F.col("_exact")
+    return (g.select(_label_region().alias("region"), "tenders", volume.alias("volume"), "avg_discount",
+                     F.col("region").isNull().alias("_null"), "_exact")
+            .orderBy(F.col("_exact").desc_nulls_last(), F.col("region").asc(), "_null")
+            .drop("_null", "_exact"))
 
 
 def region_monthly_trend(deals: DataFrame, as_of: dt.date, months: int = 12) -> DataFrame:
@@ -86,20 +94,28 @@ def region_monthly_trend(deals: DataFrame, as_of: dt.date, months: int = 12) ->
             .orderBy("region", "month"))
 
 
-def top_customers(deals: DataFrame, as_of: dt.date, months: int = 12, limit: int = 10) -> DataFrame:
-    """The buyers with the largest recent volume (exact names)."""
-    return (deals.where(M.recent(as_of, months))
-            .groupBy("customer_name")
-            .agg(F.count(F.lit(1)).alias("tenders"), M.exact_volume().alias("volume"),
-                 M.avg_discount().alias("avg_discount"))
-            .orderBy(F.col("volume").desc_nulls_last(), F.col("customer_name").asc())
-            .limit(limit))
+def top_customers(deals: DataFrame, as_of: dt.date, months: int = 12, limit: int = 10,
+                  whole: bool = False) -> DataFrame:
+    """The buyers with the largest recent volume (exact names); ranked by the
+    unrounded volume also when ``whole`` rounds it for display."""
+    top = (deals.where(M.recent(as_of, months))
+           .groupBy("customer_name")
+           .agg(F.count(F.lit(1)).alias("tenders"), M.exact_volume().alias("volume"),
+                M.avg_discount().alias("avg_discount"))
+           .orderBy(F.col("volume").desc_nulls_last(), F.col("customer_name").asc())
+           .limit(limit))
+    if whole:
+        top = (top.select("customer_name", "tenders", M.whole(F.col("volume")).alias("_w"), "avg_discount",
+                          F.col("volume").alias("_exact"))
+               .orderBy(F.col("_exact").desc_nulls_last(), F.col("customer_name").asc())
+               .drop("_exact").withColumnRenamed("_w", "volume"))
+    return top
 
 
 def region_top_customers(deals: DataFrame, as_of: dt.date, months: int = 12, limit: int = 10,
-                         patterns: Iterable[str] = vocab.CAPITAL_PATTERNS) -> DataFrame:
+                         patterns: Iterable[str] = vocab.CAPITAL_PATTERNS, whole: bool = False) -> DataFrame:
     """``top_customers`` restricted to capital-region deals."""
-    return top_customers(deals.where(M.in_capital("region", patterns)), as_of, months, limit)
+    return top_customers(deals.where(M.in_capital("region", patterns)), as_of, months, limit, whole)
 
 
 def recent_tenders(deals: DataFrame, companies: DataFrame, as_of: dt.date,
