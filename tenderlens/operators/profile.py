@@ -29,12 +29,15 @@ def _need_two(stirs: Sequence[str] | None) -> list[str]:
     return keys
 
 
-def company_card(companies: DataFrame, stirs: Iterable[str] | None = None) -> DataFrame:
-    """Identity, rating, stored tender statistics and headcounts per company."""
-    return _keep(companies, "stir", stirs).select(
-        "canonical_name", "stir", "region", "rating_letter", "rating_score", "total_wins",
-        "total_contract_value", "avg_discount_pct", "employee_count", "specialist_count",
-        "first_tender_date", "last_tender_date", "active_regions", "source")
+def company_card(companies: DataFrame, stirs: Iterable[str] | None = None,
+                 report_form: bool = False) -> DataFrame:
+    """Identity, rating, stored tender statistics and headcounts per company;
+    the report's form leaves out the date range and active regions."""
+    cols = ["canonical_name", "stir", "region", "rating_letter", "rating_score", "total_wins",
+            "total_contract_value", "avg_discount_pct", "employee_count", "specialist_count"]
+    if not report_form:
+        cols += ["first_tender_date", "last_tender_date", "active_regions", "source"]
+    return _keep(companies, "stir", stirs).select(*cols)
 
 
 def company_top_contracts(deals: DataFrame, stirs: Iterable[str] | None = None,
@@ -109,16 +112,21 @@ def rating_breakdown(ratings: DataFrame, criteria: DataFrame, categories: DataFr
 
 
 def rating_indicators(ratings: DataFrame, criteria: DataFrame, categories: DataFrame,
-                      stirs: Iterable[str] | None = None) -> DataFrame:
-    """Each company's indicators with category, name, raw value and points, in
-    report order (category order, then maximum points descending)."""
+                      stirs: Iterable[str] | None = None, order: str = "report") -> DataFrame:
+    """Each company's indicators with category, name, raw value and points.
+
+    ``order="report"``: category order, then maximum points descending (NULLs
+    last); ``order="profile"``: category order, then the criterion's own
+    display order (NULLs last).
+    """
     j = joined_ratings(_keep(ratings, "company_stir", stirs), criteria, categories)
+    second = (F.col("max_points").desc_nulls_last() if order == "report"
+              else F.col("criterion_order").asc_nulls_last())
     return (j.select("company_stir", "criterion_code", "rating_date", "category_name",
                      "indicator_name", "raw_value", "earned_points", "max_points",
-                     F.col("display_order").alias("_o"))
-            .orderBy("company_stir", "_o", F.col("max_points").desc_nulls_last(), "criterion_code",
-                     "rating_date")
-            .drop("_o"))
+                     F.col("display_order").alias("_o"), "criterion_order")
+            .orderBy("company_stir", "_o", second, "criterion_code", "rating_date")
+            .drop("_o", "criterion_order"))
 
 
 def top_rated_benchmark(ratings: DataFrame, criteria: DataFrame, categories: DataFrame,
