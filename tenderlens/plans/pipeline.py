@@ -32,8 +32,10 @@ CLUSTER_BY = {
 }
 
 
-def _save(df: DataFrame, folder: str, name: str) -> DataFrame:
-    keys = CLUSTER_BY.get(name)
+def _save(df: DataFrame, folder: str, name: str, cluster: bool = False) -> DataFrame:
+    """Write a table to a new path and read it back (cutting the lineage);
+    the final store's tables are clustered by their sort keys."""
+    keys = CLUSTER_BY.get(name) if cluster else None
     if keys:
         n = 2 * df.sparkSession.sparkContext.defaultParallelism
         df = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
@@ -65,13 +67,13 @@ def run_all(spark: SparkSession, source: str, target: str, as_of: dt.date,
     categories = _save(seed_rating_categories(s.rating_categories), final, "rating_categories")
     details = ingest.detail_load(s.detail_docs, s.company_ratings, s.rating_criteria, c2)
     criteria = _save(details.criteria, final, "rating_criteria")
-    ratings = _save(details.ratings, final, "company_ratings")
+    ratings = _save(details.ratings, final, "company_ratings", cluster=True)
     _save(details.snapshots, final, "company_rating_snapshots")
     c3 = _save(details.companies, stage2, "companies_headcount")
 
     enriched = E.enrich(c3, t1, as_of)
-    companies = _save(enriched.companies, final, "companies")
-    deals_final = _save(enriched.deals, final, "tender_results")
+    companies = _save(enriched.companies, final, "companies", cluster=True)
+    deals_final = _save(enriched.deals, final, "tender_results", cluster=True)
     _save(enriched.counts, final, "enrichment_counts")
     log = ingest.run_log_rows(deal_stats, s.deal_pages, "etender")
     _save(s.scrape_logs.unionByName(log), final, "scrape_logs")
