@@ -75,8 +75,15 @@ def run_all(spark: SparkSession, source: str, target: str, as_of: dt.date,
     companies = _save(enriched.companies, final, "companies", cluster=True)
     deals_final = _save(enriched.deals, final, "tender_results", cluster=True)
     _save(enriched.counts, final, "enrichment_counts")
-    log = ingest.run_log_rows(deal_stats, s.deal_pages, "etender")
-    _save(s.scrape_logs.unionByName(log), final, "scrape_logs")
+    # The loads are runs of their own: one log row per landed run loaded, keyed
+    # "<landed run>:load", with the true outcome counts.
+    loads = (ingest.run_log_rows(deal_stats, s.deal_pages, "etender")
+             .unionByName(ingest.registry_log_rows(
+                 ingest.listing_run_stats(s.listing_pages, listings, c1), s.listing_pages, "reyting_listing"))
+             .unionByName(ingest.registry_log_rows(
+                 ingest.detail_run_stats(s.detail_docs, details), s.detail_docs, "reyting_detail"))
+             .withColumn("run_id", F.concat("run_id", F.lit(":load"))))
+    _save(s.scrape_logs.unionByName(loads), final, "scrape_logs")
 
     subjects = report_subjects(companies)
     if focal is None:
