@@ -208,3 +208,15 @@ def test_companies_after_deal_load_match_model(spark, name):
     got = jobs.deal_feed_companies(spark, folder).collect()
     assert_same_rows(got, [(k, v["canonical_name"], v["raw_names"], v["region"], v["source"])
                            for k, v in want.items()])
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_listing_and_detail_run_stats_add_up(spark, name):
+    s = Store(spark, _folder(name))
+    listing = ingest.listing_load(s.listing_pages, s.companies)
+    for r in ingest.listing_run_stats(s.listing_pages, listing, s.companies).collect():
+        assert r["found"] == r["skipped"] + r["failed"] + r["inserted"] + r["updated"], r
+    details = ingest.detail_load(s.detail_docs, s.company_ratings, s.rating_criteria, s.companies)
+    stats = ingest.detail_run_stats(s.detail_docs, details).collect()
+    assert sum(r["found"] for r in stats) == s.detail_docs.count()
+    assert sum(r["indicators"] for r in stats) == details.indicators.count()
