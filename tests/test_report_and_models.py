@@ -129,3 +129,16 @@ def test_run_all_writes_a_store_every_job_can_read(spark):
                  "benchmark_gap", "region_competitors"):
         assert getattr(jobs, name)(spark, store).count() >= 0
     assert jobs.top_companies(spark, store).count() > 0
+
+
+def test_write_report_as_json(spark):
+    s = Store(spark, data_dir("sf0.001"))
+    focal, *_ = report_subjects(s.companies)
+    built = report.build_report(s.tender_results, s.companies, s.company_ratings, s.rating_criteria,
+                                s.rating_categories, focal, [], AS_OF)
+    out = os.path.join(tempfile.mkdtemp(prefix="report-json-"), "r")
+    man = report.write_report(built, out, "json").collect()
+    assert {r["section"] for r in man} == {"market", "leaders", "profile", "competitors", "recommendations"}
+    assert not any(r["table_name"] in ("peer_comparison", "peer_ratings_pivot") for r in man)
+    card = spark.read.json(os.path.join(out, "profile", "company_card")).collect()
+    assert [r["stir"] for r in card] == [focal]
