@@ -79,3 +79,19 @@ def test_compacted_state_equals_batch(spark):
                      batch.collect())
     assert_same_rows(deal_stream.latest(spark, root, deal_stream.PROVIDERS).collect(),
                      deal_stream.provider_wins(batch).collect())
+
+
+def test_batch_without_usable_deals_changes_nothing(spark):
+    import datetime as dt
+    from tenderlens.sources.tables import DEAL_PAGES
+    store = Store(spark, data_dir("sf0.001"))
+    root = tempfile.mkdtemp(prefix="empty-")
+    # Made-up landed pages holding only an error object and an empty body.
+    bad = spark.createDataFrame([("r9", 1, '{"error": 1}', dt.datetime(2026, 1, 1)),
+                                 ("r9", 2, "", dt.datetime(2026, 1, 1))], DEAL_PAGES)
+    deal_stream.apply_batch(spark, bad, 0, root, store.tender_results)
+    got = deal_stream.latest(spark, root, deal_stream.DEALS).select(*COLS)
+    want = ingest.deal_load(bad, store.tender_results, store.companies).deals.select(*COLS)
+    assert_same_rows(got.collect(), want.collect())
+    runs = spark.read.parquet(f"{root}/runs").collect()
+    assert [(r["run_id"], r["records_found"], r["records_inserted"]) for r in runs] == [("r9", 0, 0)]
