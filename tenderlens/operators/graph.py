@@ -5,9 +5,9 @@ Components are found with the alternating large-star / small-star scheme
 each round is two aggregations and two joins over the edge list, the number
 of rounds grows with the logarithm of the graph size, and every node's label
 converges to the smallest node id of its component. Lineage is cut with
-reliable checkpoints in the session's checkpoint folder after each round, so a
-round's edges are computed once and survive the loss of an executor.
-No component or neighbourhood is ever gathered into one task or the driver.
+reliable checkpoints in the session's checkpoint folder, so a round's edges are
+computed once and survive the loss of an executor. No component or
+neighbourhood is ever gathered into one task or the driver.
 """
 
 from __future__ import annotations
@@ -18,51 +18,52 @@ from pyspark.sql import functions as F
 from tenderlens.session import checkpoint_dir
 
 
+def _with_smallest(links: DataFrame) -> DataFrame:
+    """Add to every link the smallest ``dst`` of its ``src``, as ``m``.
+
+    The smallest are written and read back first: both sides of the join are
+    then plain shuffles, so adaptive execution can split a node that holds a
+    large share of all links over many tasks.
+    """
+    return links.join(links.groupBy("src").agg(F.min("dst").alias("m")).checkpoint(), "src")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
-    sym = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    mins = sym.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    return (sym.join(mins, "src").where(F.col("dst") > F.col("src"))
-            .select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct())
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return (_with_smallest(both).where(F.col("dst") > F.col("src"))
+            .select(F.col("dst").alias("src"), F.least("m", "src").alias("dst")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    # Orient every edge from the larger to the smaller id.
-    e = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).where(
-        F.col("src") != F.col("dst")).distinct()
-    mins = e.groupBy("src").agg(F.min("dst").alias("m"))
-    j = e.join(mins, "src")
-    moved = j.where(F.col("dst") != F.col("m")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    own = mins.select("src", F.col("m").alias("dst"))
-    return moved.unionByName(own).distinct()
+    linked = _with_smallest(edges)
+    moved = linked.where(F.col("dst") != F.col("m")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    return moved.unionByName(linked.select("src", F.col("m").alias("dst"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64, checkpoint_every: int = 1) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Label every node of an undirected graph with the smallest node id of
-    its component. ``edges`` has string columns ``src`` and ``dst``; the
-    result has ``node`` and ``component`` (isolated nodes need a self edge).
+    its component. ``edges`` has columns ``src`` and ``dst`` of one ordered
+    type; the result has ``node`` and ``component`` (isolated nodes need a self
+    edge). A pair may be listed more than once.
     """
     checkpoint_dir(edges.sparkSession)
-    nodes = (edges.select(F.col("src").alias("node"))
-             .unionByName(edges.select(F.col("dst").alias("node"))).distinct())
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    for rnd in range(1, max_rounds + 1):
-        e = _small_star(_large_star(e))
-        if rnd % checkpoint_every == 0:
-            e = e.checkpoint()
-        # Converged when every edge points at a node with no smaller neighbour
-        # and every node has a single target: the graph is a set of stars
-        # centred at each component's minimum.
-        targets = e.select(F.col("dst").alias("src")).distinct()
-        unsettled = (e.join(targets, "src", "left_semi").select("src")
-                     .unionByName(e.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
-                                  .where(F.col("n") > 1).select("src")))
-        if unsettled.limit(1).count() == 0:
+    edges = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
+    alone = edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    links = edges.where(F.col("src") != F.col("dst"))
+    for _ in range(max_rounds):
+        # Every link leads from a larger to a smaller id. When each node has one
+        # link and no target has a link itself, all links end at the smallest id.
+        per_node = links.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+        unsettled = (per_node.where(F.col("n") > 1).select("src")
+                     .unionByName(links.select(F.col("dst").alias("src")).join(per_node, "src", "left_semi")))
+        if unsettled.isEmpty():
             break
+        links = _small_star(_large_star(links).checkpoint()).checkpoint()
     else:
         raise RuntimeError("connected components did not converge")
-    labels = e.select(F.col("src").alias("node"), F.col("dst").alias("component"))
-    return (nodes.join(labels, "node", "left")
-            .select("node", F.coalesce(F.col("component"), F.col("node")).alias("component")))
+    inner = links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    roots = links.select(F.col("dst").alias("node"), F.col("dst").alias("component"))
+    return inner.unionByName(roots).unionByName(alone).groupBy("node").agg(F.min("component").alias("component"))
 
 
 def _project_through(links: DataFrame, member: str, via: str) -> DataFrame:
