@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.llm.linear import LinearModel, NgramFeatures, bounded_sample, train
-from tenderlens.llm.words import covered, text_bytes, window_hashes, word_hashes
+from tenderlens.llm.words import covered, distinct, text_bytes, window_hashes, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 10
@@ -35,8 +35,8 @@ def text_counts(text: bytes, words: list[bytes], hashes: np.ndarray) -> tuple[in
     windows = window_hashes(hashes, 5)
     repeated = 0
     if len(windows):
-        _, which, times = np.unique(windows, return_inverse=True, return_counts=True)
-        repeated = int(covered(times[which] > 1, 5, len(words)).sum())
+        _, which = distinct(windows)
+        repeated = int(covered(np.bincount(which)[which] > 1, 5, len(words)).sum())
     return len(words), chars, int(sum(of_byte[s] for s in SYMBOLS)), len(lines) - len(set(lines)), repeated
 
 

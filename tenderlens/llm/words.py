@@ -13,24 +13,10 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-REMEMBERED_WORDS = 300_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 
 
-class _WordHashes(dict):
-    """64-bit hash of each word, remembered for a bounded number of words."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
-_hash_of = _WordHashes()
-
-
 def text_bytes(texts: pa.Array) -> Iterator[bytes]:
     """Each text of an Arrow column as UTF-8, empty for NULL."""
     for text in texts.cast(pa.binary()):
@@ -38,7 +24,7 @@ def text_bytes(texts: pa.Array) -> Iterator[bytes]:
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(_hash_of.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -66,3 +52,14 @@ def covered(starts: np.ndarray, width: int, n_words: int) -> np.ndarray:
     edges[:len(starts)] += starts
     edges[width:width + len(starts)] -= starts
     return np.cumsum(edges[:-1]) > 0
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct values, and for each value its place among them."""
+    order = np.argsort(values)
+    ordered = values[order]
+    new = np.ones(len(values), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    place = np.empty(len(values), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return ordered[new], place
