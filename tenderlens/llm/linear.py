@@ -143,7 +143,7 @@ def train(rows: DataFrame, text: str, target: Column, features: NgramFeatures, *
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [features.sparse(t, word_hashes(t.split())) for t in text_bytes(batch.column(2))]
+            found = [features.sparse(t, word_hashes(t)) for t in text_bytes(batch.column(2))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([i.tobytes() for i, _ in found], pa.binary()),
                  pa.array([a.tobytes() for _, a in found], pa.binary())], ["label", "held", "ids", "amounts"])

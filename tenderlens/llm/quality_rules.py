@@ -56,7 +56,7 @@ def quality_measures(text: Column, model: LinearModel) -> Column:
         rows = []
         for t in text_bytes(texts):
             words = t.split()
-            hashes = word_hashes(words)
+            hashes = word_hashes(t)
             rows.append((*text_counts(t, words, hashes), model.probability(t, hashes)))
         columns = list(zip(*rows)) or [()] * 6
         return pa.StructArray.from_arrays(
