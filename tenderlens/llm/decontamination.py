@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderlens.llm.words import text_bytes, window_hashes, word_hashes
+from tenderlens.llm.words import plain_text, text_bytes, window_hashes, word_hashes
 from tenderlens.session import checkpoint_dir
 
 SEED_WORDS = 3
@@ -27,15 +27,9 @@ LEAST_SEEDS = 5
 MIN_SCORE = 0.5
 MISMATCH = GAP = 0.5
 
-_PLAIN = bytes(32 if b < 128 and not chr(b).isalnum() else ord(chr(b).lower()) if b < 128 else b for b in range(256))
 _SLOTS = 22
 
 
-def plain_text(text: bytes) -> bytes:
-    """Text with A-Z in lower case and ASCII punctuation as spaces."""
-    return text.translate(_PLAIN)
-
-
 class _HashFilter:
     """Tells which hashes may be in a set, from a table of fixed size."""
 

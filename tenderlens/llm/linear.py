@@ -8,16 +8,16 @@ driver. The model is a fixed number of weights, whatever the corpus size.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.llm.words import mixed, text_bytes, window_hashes, word_hashes
+from tenderlens.llm.words import plain_text, text_bytes, window_hashes, word_hashes
 
-_PACKED = "label int, held boolean, ids binary, amounts binary"
+_PACKED = "label double, truth double, held boolean, ids binary, amounts binary"
 
 
 @dataclass(frozen=True)
@@ -25,16 +25,27 @@ class NgramFeatures:
     """Which n-grams of a text count, hashed to ``2 ** bits`` numbers.
 
     ``presence`` counts an n-gram once per text, whatever its length; otherwise
-    each kind of n-gram contributes shares that add up to one.
+    each kind of n-gram contributes shares that add up to one. ``plain`` drops
+    case and punctuation first; ``starts`` adds the first bytes of each word.
     """
 
     words: tuple[int, ...] = (1, 2)
     chars: tuple[int, ...] = (4,)
     bits: int = 18
     presence: bool = False
+    plain: bool = False
+    starts: tuple[int, ...] = ()
 
-    def groups(self, text: bytes, hashes: np.ndarray) -> Iterator[np.ndarray]:
+    def groups(self, text: bytes, hashes: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        """Feature numbers of each kind of n-gram, repeats included. ``hashes``
+        are the text's word hashes, where the caller has them."""
         drop = np.uint64(64 - self.bits)
+        if self.plain:
+            text, hashes = plain_text(text), None
+        if hashes is None:
+            hashes = word_hashes(text)
+        for first in self.starts:
+            yield word_hashes(text, first) * np.uint64(0x9E3779B97F4A7C15) >> drop
         for n in self.words:
             yield (window_hashes(hashes, n) + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15) >> drop
         raw = np.frombuffer(text, np.uint8)
@@ -46,10 +57,10 @@ class NgramFeatures:
                     grams += raw[k:len(raw) - n + 1 + k]
                 yield grams * np.uint32(0x9E3779B1) >> np.uint32(32 - self.bits)
 
-    def sparse(self, text: bytes, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def sparse(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Distinct feature numbers of a text and their amounts."""
         found, amounts = [np.empty(0, np.int32)], [np.empty(0, np.float32)]
-        for group in self.groups(text, hashes):
+        for group in self.groups(text):
             ids, counts = np.unique(group, return_counts=True)
             found.append(ids.astype(np.int32))
             amounts.append((np.ones(len(ids)) if self.presence else counts / len(group)).astype(np.float32))
@@ -65,9 +76,8 @@ class LinearModel:
     bias: float = 0.0
     slope: float = 1.0
     offset: float = 0.0
-    kept: dict = field(default_factory=dict)
 
-    def margin(self, text: bytes, hashes: np.ndarray) -> float:
+    def margin(self, text: bytes, hashes: np.ndarray | None = None) -> float:
         total = self.bias
         for group in self.features.groups(text, hashes):
             if len(group):
@@ -75,7 +85,7 @@ class LinearModel:
                                else self.weights[group].mean())
         return total
 
-    def probability(self, text: bytes, hashes: np.ndarray) -> float:
+    def probability(self, text: bytes, hashes: np.ndarray | None = None) -> float:
         return squash(self.slope * self.margin(text, hashes) + self.offset)
 
 
@@ -133,26 +143,28 @@ def bounded_sample(rows: DataFrame, key: str, at_most: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) < int(1_000_000 * share))
 
 
-def train(rows: DataFrame, text: str, target: Column, features: NgramFeatures, **fitting) -> LinearModel:
-    """Fit a calibrated model on a bounded table of texts with 0/1 ``target``.
+def train(rows: DataFrame, text: str, target: Column, features: NgramFeatures, truth: Column | None = None,
+          **fitting) -> LinearModel:
+    """Fit a calibrated model on a bounded table of texts with a ``target``
+    from 0 to 1.
 
     A fifth of the rows, picked by a hash of the text, calibrates the
-    probabilities. Without rows of both labels the model answers 0.5.
+    probabilities, against ``truth`` where that differs from ``target``. Without rows of both labels the model answers 0.5.
     """
     held = F.pmod(F.xxhash64(F.lit("calibration"), F.col(text)), F.lit(5)) == 0
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [features.sparse(t, word_hashes(t)) for t in text_bytes(batch.column(2))]
+            found = [features.sparse(t) for t in text_bytes(batch.column(3))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([i.tobytes() for i, _ in found], pa.binary()),
-                 pa.array([a.tobytes() for _, a in found], pa.binary())], ["label", "held", "ids", "amounts"])
+                [*batch.columns[:3], pa.array([i.tobytes() for i, _ in found], pa.binary()),
+                 pa.array([a.tobytes() for _, a in found], pa.binary())], ["label", "truth", "held", "ids", "amounts"])
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        label, held_out, ids, amounts = ([x for b in all_batches for x in b.column(k).to_pylist()]
-                                         for all_batches in [list(batches)] for k in range(4))
-        order = sorted(range(len(label)), key=lambda r: (ids[r], amounts[r], label[r]))  # arrival order is chance
-        label, held_out = np.array(label, float)[order], np.array(held_out, bool)[order]
+        label, known, held_out, ids, amounts = ([x for b in all_batches for x in b.column(k).to_pylist()]
+                                         for all_batches in [list(batches)] for k in range(5))
+        order = sorted(range(len(label)), key=lambda r: (ids[r], amounts[r], label[r], known[r]))  # arrival order is chance
+        label, known, held_out = (np.array(x, t)[order] for x, t in ((label, float), (known, float), (held_out, bool)))
         lengths = np.array([len(ids[r]) // 4 for r in order], np.int64)
         weights, bias, slope, offset = np.zeros(1 << features.bits, np.float32), 0.0, 1.0, 0.0
         if 0 < label.sum() < len(label):
@@ -162,13 +174,14 @@ def train(rows: DataFrame, text: str, target: Column, features: NgramFeatures, *
             use = ~held_out if 0 < label[~held_out].sum() < (~held_out).sum() else np.ones(len(label), bool)
             weights, bias = fit_weights(every[use[owner]], amount[use[owner]], lengths[use], label[use],
                                         1 << features.bits, **fitting)
-            test = held_out if 0 < label[held_out].sum() < held_out.sum() else use
+            test = held_out if 0 < known[held_out].sum() < held_out.sum() else use
             margins = np.bincount(owner, amount * weights[every], len(label)) + bias
-            slope, offset = calibrate(margins[test], label[test])
+            slope, offset = calibrate(margins[test], known[test])
         yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary())] + [
             pa.array([float(v)]) for v in (bias, slope, offset)], ["weights", "bias", "slope", "offset"])
 
-    packed = rows.select(target.cast("int").alias("label"), F.coalesce(held, F.lit(False)).alias("held"), text)
+    packed = rows.select(target.cast("double").alias("label"), (target if truth is None else truth).cast("double").alias("truth"),
+                         F.coalesce(held, F.lit(False)).alias("held"), text)
     found = (packed.where("label is not null").mapInArrow(pack, _PACKED).repartition(1)
              .mapInArrow(fit, "weights binary, bias double, slope double, offset double").collect())
     row = found[0]

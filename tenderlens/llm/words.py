@@ -20,6 +20,7 @@ _STEP = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 _is_space = np.isin(np.arange(256), list(SPACES))
 _of_byte = np.array([0 if b in SPACES else xxhash.xxh64_intdigest(bytes([b])) for b in range(256)], np.uint64)
+_PLAIN = bytes(32 if b < 128 and not chr(b).isalnum() else ord(chr(b).lower()) if b < 128 else b for b in range(256))
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -37,13 +38,18 @@ def text_bytes(texts: pa.Array) -> Iterator[bytes]:
         yield text.as_py() or b""
 
 
+def plain_text(text: bytes) -> bytes:
+    """Text with A-Z in lower case and ASCII punctuation as spaces."""
+    return text.translate(_PLAIN)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits."""
     values = (values ^ (values >> np.uint64(33))) * _MIX
     return values ^ (values >> np.uint64(29))
 
 
-def _piece_hashes(text: bytes) -> np.ndarray:
+def _piece_hashes(text: bytes, first: int | None) -> np.ndarray:
     raw = np.frombuffer(text, np.uint8)
     up, down = (_up, _down) if len(raw) <= PIECE else (
         _powers(_STEP, len(raw)), _powers(pow(_STEP, -1, 1 << 64), len(raw)))
@@ -51,23 +57,25 @@ def _piece_hashes(text: bytes) -> np.ndarray:
     np.logical_not(_is_space[raw], out=in_word[1:-1])
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     starts, ends = edges[::2], edges[1::2]
+    if first:
+        ends = np.minimum(ends, starts + first)
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_of_byte[raw] * up[:len(raw)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
-def word_hashes(text: bytes) -> np.ndarray:
+def word_hashes(text: bytes, first: int | None = None) -> np.ndarray:
     """64-bit hash of each word of a text: a polynomial in its bytes, taken for
     all words at once from running sums. Long texts go piece by piece, cut
-    between words."""
+    between words. With ``first``, only so many bytes of each word count."""
     pieces, at = [], 0
     while len(text) - at > PIECE:
         end = max(text.rfind(space, at, at + PIECE) for space in SPACES)
         if end < 0:  # a word longer than a piece
             end = min((k for space in SPACES if (k := text.find(space, at + PIECE)) >= 0), default=len(text))
-        pieces.append(_piece_hashes(text[at:end + 1]))
+        pieces.append(_piece_hashes(text[at:end + 1], first))
         at = end + 1
-    pieces.append(_piece_hashes(text[at:]))
+    pieces.append(_piece_hashes(text[at:], first))
     return np.concatenate(pieces) if len(pieces) > 1 else pieces[0]
 
 
