@@ -109,7 +109,7 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = SEED) -> Da
     placed = rows.join(offsets, ["number", "part"]).withColumn("begin", F.col("within") + F.col("offset")).drop("within", "offset").checkpoint()
     first, last = F.floor(F.col("begin") / block_words), F.floor((F.col("begin") + F.col("size") - 1) / block_words)
     pieces = (placed.where("size > 0").select("number", "part", "row", "begin", "size", F.explode(F.sequence(first, last)).alias("block"))
-              .join(slots(targets, block_words, seed), ["number", "block"]))
+              .join(slots(targets, block_words, seed).hint("merge"), ["number", "block"]))  # too many slots to broadcast
     start = F.greatest(F.lit(0), F.col("block") * block_words - F.col("begin"))
     end = F.least(F.col("size"), F.col("block") * block_words + F.col("takes") - F.col("begin"))
     taken = (pieces.select("number", "part", "row", F.struct("shard", "slot", start.alias("start"), end.alias("end")).alias("span"))
