@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenderlens.session import checkpoint_dir
+
 DEFAULT_BUCKETS = 64
 
 
@@ -121,14 +123,14 @@ def ordered_positions(df: DataFrame, value_col: str, tie_col: str, out_col: str
     Rows are range-partitioned on the whole order (value and tie-break), so
     even a value shared by a large share of rows is split over tasks. Each
     partition numbers its rows; the counts and sums of earlier partitions
-    (one row per partition) are added from a broadcast offsets table. Both
-    branches read the one range shuffle (Spark reuses the exchange), and range
-    assignment depends only on the key, so recomputed partitions after an
-    executor loss hold the same rows.
+    (one row per partition) are added from a broadcast offsets table. The
+    partitioned rows are written first (a reliable checkpoint), so both branches
+    see the same ranges whatever columns they read.
     """
+    checkpoint_dir(df.sparkSession)
     n = partitions or 2 * df.sparkSession.sparkContext.defaultParallelism
     order = [F.col(value_col).desc() if descending else F.col(value_col).asc(), F.col(tie_col).asc()]
-    parts = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    parts = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     w = Window.partitionBy("_part").orderBy(*order)
     w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = parts.withColumn("_rn", F.row_number().over(w))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.operators.normalize import canonical_company_name
+from tenderlens.operators.normalize import canonical_company_name, strip_ws
 
 
 def resolve_missing_providers(deals: DataFrame, companies: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def resolve_missing_providers(deals: DataFrame, companies: DataFrame) -> DataFra
     shared by many deals is looked up a single time.
     """
     lost = deals.where(F.col("provider_stir").isNull()
-                       & (F.trim(F.coalesce(F.col("provider_name"), F.lit(""))) != ""))
+                       & (strip_ws(F.coalesce(F.col("provider_name"), F.lit(""))) != ""))
     names = lost.select("provider_name").distinct().withColumn(
         "_canon", canonical_company_name(F.col("provider_name")))
     by_canon = (companies.where(F.col("canonical_name").isNotNull() & (F.col("canonical_name") != ""))

@@ -37,15 +37,14 @@ def monthly_region_history(deals: DataFrame) -> DataFrame:
                     F.coalesce("volume", F.lit(0)).cast("decimal(28,2)").alias("volume")))
 
 
-def forecast_monthly_volume(deals: DataFrame, horizon: int = 3, window: int = 24) -> DataFrame:
+def forecast_monthly_volume(deals: DataFrame, horizon: int = 3) -> DataFrame:
     """Forecast tenders and volume per region for the ``horizon`` months after
-    the data ends, from a least-squares linear trend over each region's last
-    ``window`` months (zeros included); forecasts are floored at 0."""
+    the data ends, from a least-squares linear trend over each region's
+    whole history (months without tenders count as zeros); forecasts are floored at 0."""
     h = monthly_region_history(deals)
     t = F.months_between("month_start", F.lit("2000-01-01").cast("date")).cast("double")
     last = h.agg(F.max("month_start").alias("_last"))
     recent = (h.crossJoin(F.broadcast(last))
-              .where(F.col("month_start") > F.add_months("_last", -window))
               .withColumn("t", t)
               .withColumn("y1", F.col("tenders").cast("double"))
               .withColumn("y2", F.col("volume").cast("double")))
@@ -85,14 +84,13 @@ def bidder_band(col: str = "participants_count") -> F.Column:
             .when(p <= 4, F.lit("3-4")).otherwise(F.lit("5+")))
 
 
-def deal_cost_anomalies(deals: DataFrame, threshold: float = 3.5, min_group: int = 20,
-                        accuracy: int = 1_000) -> DataFrame:
+def deal_cost_anomalies(deals: DataFrame, threshold: float = 3.5, accuracy: int = 1_000) -> DataFrame:
     """Contracts whose cost (on a log scale) or discount is far from the usual
     for their kind of work, region and number of bidders.
 
     Per group the median and the median absolute deviation (MAD) are taken;
     the robust z-score is 0.6745 * (x - median) / MAD. A deal is flagged when
-    |z| exceeds ``threshold`` in a group of at least ``min_group`` deals.
+    |z| exceeds ``threshold``; ``group_size`` tells how many deals back it.
     """
     base = spread(deals).select(
         "deal_id", "deal_cost", "start_cost", "participants_count",
@@ -115,9 +113,8 @@ def deal_cost_anomalies(deals: DataFrame, threshold: float = 3.5, min_group: int
 
     scored = scored.withColumn("cost_z", z("x_cost", "m_cost", "d_cost")).withColumn(
         "discount_z", z("x_disc", "m_disc", "d_disc"))
-    big = F.col("n") >= min_group
-    cost_flag = big & F.coalesce(F.abs("cost_z") > threshold, F.lit(False))
-    disc_flag = big & F.coalesce(F.abs("discount_z") > threshold, F.lit(False))
+    cost_flag = F.coalesce(F.abs("cost_z") > threshold, F.lit(False))
+    disc_flag = F.coalesce(F.abs("discount_z") > threshold, F.lit(False))
     reason = F.concat_ws("+", F.when(cost_flag, F.lit("cost")), F.when(disc_flag, F.lit("discount")))
     return (scored.where(cost_flag | disc_flag)
             .select("deal_id", "work_kind", "region", "bidders", "participants_count", "deal_cost",

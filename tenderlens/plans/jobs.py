@@ -348,8 +348,8 @@ def _run_deal_stream(spark: SparkSession, folder: str) -> str:
     return the state folder."""
     s = Store(spark, folder)
     state = deal_stream.stream_state_folder(spark, "deal-stream")
-    q = deal_stream.start_deal_stream(spark, folder, f"{state}/state", f"{state}/checkpoint",
-                                      s.tender_results, glob="deal_pages.parquet")
+    q = deal_stream.start_deal_stream(spark, f"{folder}/deal_pages.parquet", f"{state}/state", f"{state}/checkpoint",
+                                      s.tender_results)
     q.awaitTermination()
     return f"{state}/state"
 
@@ -395,9 +395,10 @@ def flag_report_rows(spark: SparkSession, folder: str) -> DataFrame:
     s = Store(spark, folder)
     companies = s.companies
     focal = report_subjects(companies, 1)[0]
-    gaps = profile.benchmark_gap(s.company_ratings, s.rating_criteria, s.rating_categories, companies)
+    ratings = s.company_ratings, s.rating_criteria, s.rating_categories, companies
+    rows = profile.benchmark_gap(*ratings).unionByName(profile.indicator_gaps(*ratings[:3]), allowMissingColumns=True)
     info = companies.select(F.col("stir").alias("company_stir"), "rating_letter", "region")
-    return report.flag_report_rows(gaps.join(info, "company_stir", "left"), focal)
+    return report.flag_report_rows(rows.join(info, "company_stir", "left"), focal)
 
 
 # Models and trends ---------------------------------------------------------

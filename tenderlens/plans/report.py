@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,14 +89,12 @@ def write_report(tables: list[ReportTable], folder: str, fmt: str = "parquet") -
     for t in tables:
         path = f"{folder}/{t.section}/{t.table_name}"
         df = _flat_for_text(t.frame) if fmt == "csv" else t.frame
-        w = df.write.mode("errorifexists").format(fmt)
+        written = Observation()
+        w = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format(fmt)
         if fmt == "csv":
             w = w.option("header", True)
         w.save(path)
-        reader = spark.read.format(fmt)
-        if fmt == "csv":
-            reader = reader.option("header", True)
-        rows.append((t.section, t.table_name, t.position, reader.load(path).count()))
+        rows.append((t.section, t.table_name, t.position, written.get["rows"]))
     man = spark.createDataFrame(rows, "section string, table_name string, position int, row_count long")
     man.coalesce(1).write.mode("errorifexists").format(fmt).option("header", True).save(f"{folder}/_manifest")
     return man

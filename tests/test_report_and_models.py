@@ -91,15 +91,14 @@ def test_anomalies_match_numpy_median_and_mad(spark):
         groups.setdefault((r["w"], r["r"], r["b"]), []).append(r)
     want = {}
     for rows in groups.values():
-        if len(rows) < 20:
-            continue
         for key, val in (("cost", lambda r: np.log10(r["c"]) if r["c"] > 0 else None),
                          ("discount", lambda r: (r["s"] - r["c"]) / r["s"] * 100 if r["s"] > 0 else None)):
             xs = np.array([v for v in map(val, rows) if v is not None])
             if len(xs) == 0:
                 continue
-            med = np.median(xs)
-            mad = np.median(np.abs(xs - med))
+            middle = (len(xs) - 1) // 2  # the lower median, also of small groups
+            med = np.sort(xs)[middle]
+            mad = np.sort(np.abs(xs - med))[middle]
             if mad <= 0:
                 continue
             for r in rows:
