@@ -23,6 +23,7 @@ BLOCK_WORDS = 512
 SHARD_BLOCKS = 4096
 SEED = 7
 _ROWS_AT_ONCE = 2000
+_SLOTS_PER_TASK = 20_000
 _SHUFFLE_ROUNDS = 16
 
 
@@ -73,10 +74,12 @@ def slots(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = SEED)
     passes = F.floor(goal / F.col("source_size"))
     n_slots = passes * blocks + F.ceil((goal - passes * F.col("source_size")) / block_words)
     table = (targets.where("source_size > 0 and round(target) > 0")
-             .select("number", "source_size", blocks.alias("blocks"), goal.alias("goal"), n_slots.alias("n_slots"))
-             .withColumn("shards", F.ceil(F.sum("n_slots").over(Window.partitionBy()) / SHARD_BLOCKS))
+             .select("number", "source_size", blocks.alias("blocks"), goal.alias("goal"), n_slots.alias("n_slots")))
+    # A fixed number of tasks: the rows are few before they unfold, and Spark would put them all into one.
+    tasks = (table.agg(F.sum("n_slots")).first()[0] or 0) // _SLOTS_PER_TASK + 1
+    table = (table.withColumn("shards", F.ceil(F.sum("n_slots").over(Window.partitionBy()) / SHARD_BLOCKS))
              .withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_slots") - 1, F.lit(_ROWS_AT_ONCE).cast("long"))))
-             .repartition("number", "start")
+             .repartition(tasks, "number", "start")
              .withColumn("slot", F.explode(F.sequence("start", F.least(F.col("start") + _ROWS_AT_ONCE, F.col("n_slots")) - 1))))
     turn, place, full = F.floor(F.col("slot") / F.col("blocks")), F.col("slot") % F.col("blocks"), F.col("blocks") - 1
     block = F.when(place == full, full).otherwise(permuted(place, full, F.lit(seed), F.col("number"), turn))
