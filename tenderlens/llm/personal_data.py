@@ -36,7 +36,8 @@ _SYLLABLES = {"Latin": "ba be bo da de do ka ke ko la le lo ma me mo na", "Cyril
 def _anything() -> str:
     # The back-reference in the card pattern counts groups, and it has the first.
     order = ["card", *[k for k in PATTERNS if k != "card"]]
-    return "|".join(PATTERNS[k] for k in order)
+    # No kind starts inside a word or with another character than these: one look rules out most places.
+    return r"(?<![0-9A-Za-z])(?=[\w.+(Г-])(?:" + "|".join(PATTERNS[k] for k in order) + ")"
 
 
 def kind_of(entity: Column) -> Column:
