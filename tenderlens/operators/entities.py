@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.operators.normalize import canonical_company_name, strip_ws
@@ -34,3 +34,45 @@ def resolve_missing_providers(deals: DataFrame, companies: DataFrame) -> DataFra
                     F.coalesce(F.col("candidates"), F.lit(0).cast("long")).alias("candidates"),
                     F.when(F.col("candidates") == 1, F.col("_one")).alias("resolved_stir"))
             .orderBy("deal_id"))
+
+
+def buyer_key(name: Column) -> Column:
+    """What all spellings of a buyer's name share: no quotation marks or apostrophes,
+    single spaces, upper case; '' for NULL."""
+    bare = F.regexp_replace(F.coalesce(name, F.lit("")), "[«»\"“”„'‘’`ʻʼ]", "")
+    return F.upper(F.trim(F.regexp_replace(bare, r"(?U)\s+", " ")))
+
+
+def customer_directory(deals: DataFrame) -> DataFrame:
+    """One row per buyer over all spellings of its name, under the spelling on the most
+    deals (ties: the smallest), with its deals, volume, providers and dates."""
+    pairs = (deals.groupBy("customer_name", "provider_stir")
+             .agg(F.count(F.lit(1)).alias("tenders"), F.sum("deal_cost").alias("volume"),
+                  F.min("deal_date").alias("first"), F.max("deal_date").alias("last"))
+             .withColumn("buyer", buyer_key(F.col("customer_name"))))
+    spellings = (pairs.groupBy("buyer", "customer_name")
+                 .agg(F.sum("tenders").alias("tenders"), F.sum("volume").alias("volume"),
+                      F.min("first").alias("first"), F.max("last").alias("last")))
+    providers = pairs.groupBy("buyer").agg(F.count_distinct("provider_stir").alias("providers"))
+    return (spellings.groupBy("buyer")
+            .agg(F.min_by("customer_name", F.struct(-F.col("tenders"), "customer_name")).alias("customer_name"),
+                 F.array_sort(F.collect_set("customer_name")).alias("spellings"), F.sum("tenders").alias("tenders"),
+                 F.sum("volume").cast("decimal(28,2)").alias("volume"),
+                 F.min("first").alias("first_deal_date"), F.max("last").alias("last_deal_date"))
+            .join(providers, "buyer")
+            .select("customer_name", "spellings", "tenders", "volume", "providers", "first_deal_date", "last_deal_date"))
+
+
+# Reference SQL (DuckDB dialect).
+CUSTOMER_DIRECTORY_SQL = r"""
+WITH d AS (
+  SELECT *, upper(trim(regexp_replace(translate(coalesce(customer_name, ''), '«»"“”„''‘’`ʻʼ', ''),
+                                      '[\s\x{00A0}]+', ' ', 'g'))) AS buyer
+  FROM tender_results),
+s AS (SELECT buyer, customer_name, count(*) AS n FROM d GROUP BY 1, 2),
+best AS (SELECT buyer, customer_name FROM s QUALIFY row_number() OVER (PARTITION BY buyer ORDER BY n DESC, customer_name) = 1)
+SELECT best.customer_name, list_sort(list_distinct(list(d.customer_name))) AS spellings, count(*) AS tenders,
+       CAST(sum(deal_cost) AS DECIMAL(28,2)) AS volume, count(DISTINCT provider_stir) AS providers,
+       min(deal_date) AS first_deal_date, max(deal_date) AS last_deal_date
+FROM d JOIN best ON best.buyer = d.buyer GROUP BY d.buyer, best.customer_name
+"""

@@ -181,6 +181,40 @@ def indicator_gaps(ratings: DataFrame, criteria: DataFrame, categories: DataFram
     return d.orderBy("company_stir", "_rn").drop("_rn")
 
 
+def company_profiles(companies: DataFrame, deals: DataFrame, ratings: DataFrame, criteria: DataFrame,
+                     categories: DataFrame, as_of) -> DataFrame:
+    """One document per company: its card and the lists of its largest contracts, rating
+    per category, indicators, monthly activity and main buyers ([] without any)."""
+    known = companies.select("stir")
+
+    def listed(rows: DataFrame, key: str, name: str, order: Sequence[str | Column], fields: Sequence[str]) -> DataFrame:
+        item = F.struct(F.struct(*order).alias("at"), F.struct(*fields).alias("item"))
+        return (rows.withColumnRenamed(key, "stir").join(known, "stir", "left_semi").groupBy("stir")
+                .agg(F.transform(F.array_sort(F.collect_list(item)), lambda x: x["item"]).alias(name)))
+
+    rating_tables = ratings, criteria, categories
+    lists = [
+        listed(company_top_contracts(deals), "provider_stir", "top_contracts", ["position"],
+               ["deal_id", "deal_date", "customer_name", "deal_description", "start_cost", "deal_cost", "discount_pct",
+                "participants_count"]),
+        listed(rating_breakdown(*rating_tables), "company_stir", "rating_breakdown", ["display_order", "category_code"],
+               ["category_name", "earned_points", "max_points", "pct"]),
+        listed(joined_ratings(*rating_tables), "company_stir", "indicators",
+               ["display_order", "category_code", "criterion_code", "rating_date"],
+               ["criterion_code", "rating_date", "indicator_name", "raw_value", "earned_points", "max_points"]),
+        listed(company_monthly_activity(deals, as_of), "provider_stir", "monthly_activity", ["month"],
+               ["month", "tenders", "volume"]),
+        listed(company_top_customers(deals), "provider_stir", "top_customers", [-F.col("tenders"), "customer_name"],
+               ["customer_name", "tenders", "volume"]),
+    ]
+    card = company_card(companies)
+    out = card
+    for part in lists:
+        out = out.join(part, "stir", "left")
+    return out.select("stir", *[c for c in card.columns if c != "stir"],
+                      *[F.coalesce(part.columns[1], F.array()).alias(part.columns[1]) for part in lists])
+
+
 def compare_summary(companies: DataFrame, stirs: Sequence[str]) -> DataFrame:
     """Stored figures of the chosen companies, most wins first."""
     keys = _need_two(stirs)

@@ -7,8 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlens.operators import (approx, enrich, entities, graph, market, merge, models, profile, quality,
-                                  rankings, trends)
+from tenderlens.operators import (approx, bidding, enrich, entities, graph, market, merge, models, profile, quality,
+                                  rankings, registry, trends)
 from tenderlens.plans import ingest, pipeline, report
 from tenderlens.streaming import deal_stream
 from tenderlens.plans.params import AS_OF, SEARCH_TERM, report_subjects
@@ -229,6 +229,27 @@ def compare_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return profile.compare_monthly(s.tender_results, s.companies, report_subjects(s.companies), AS_OF)
 
 
+def company_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return profile.company_profiles(s.companies, s.tender_results, *_rating_tables(spark, folder), AS_OF)
+
+
+# Bids and buyers -----------------------------------------------------------
+
+def provider_win_rate(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return bidding.provider_win_rate(s.deal_bids, s.tender_results)
+
+
+def co_bidding_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return bidding.co_bidding_pairs(s.deal_bids, s.tender_results)
+
+
+def customer_directory(spark: SparkSession, folder: str) -> DataFrame:
+    return entities.customer_directory(Store(spark, folder).tender_results)
+
+
 # Feed loads ----------------------------------------------------------------
 
 def _deal_load(spark: SparkSession, folder: str):
@@ -269,6 +290,10 @@ def ingest_listing_feed(spark: SparkSession, folder: str) -> DataFrame:
         "stir", "canonical_name", "raw_names", "region", "rating_letter", "rating_score", "source")
 
 
+def registry_letter_history(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.registry_letter_history(Store(spark, folder).listing_pages)
+
+
 def _detail_load(spark: SparkSession, folder: str):
     s = Store(spark, folder)
     return ingest.detail_load(s.detail_docs, s.company_ratings, s.rating_criteria, s.companies)
@@ -386,6 +411,12 @@ def write_report(spark: SparkSession, folder: str) -> DataFrame:
     return report.write_report(_report_tables(spark, folder), out, "parquet")
 
 
+def comparison_report(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return report.comparison_report(s.tender_results, s.companies, *_rating_tables(spark, folder), report_subjects(s.companies),
+                                    AS_OF, deal_stream.stream_state_folder(spark, "comparison"))
+
+
 def run_all(spark: SparkSession, folder: str) -> DataFrame:
     target = deal_stream.stream_state_folder(spark, "run")
     return pipeline.run_all(spark, folder, target, AS_OF)
@@ -451,7 +482,9 @@ def reference_sql() -> dict[str, str]:
         REGION_COMPETITORS_SQL, SEARCH_COMPANIES_SQL, SELECT_DETAIL_BACKLOG_SQL, SUBJECTS_SQL,
         TOP_COMPANIES_SQL, TOP_NON_CONTRACTORS_SQL, UNCLASSIFIED_WINNERS_SQL)
 
+    from tenderlens.operators.bidding import CO_BIDDING_PAIRS_SQL, PROVIDER_WIN_RATE_SQL
     from tenderlens.operators.enrich import ENRICH_COMPANIES_SQL, ENRICH_TENDER_REGIONS_SQL
+    from tenderlens.operators.entities import CUSTOMER_DIRECTORY_SQL
 
     subjects = SUBJECTS_SQL.replace("{n}", "3")
     as_of = AS_OF.isoformat()
@@ -505,5 +538,8 @@ def reference_sql() -> dict[str, str]:
         "rating_changes": RATING_CHANGES_SQL,
         "enrich_tender_regions": ENRICH_TENDER_REGIONS_SQL,
         "enrich_companies": ENRICH_COMPANIES_SQL,
+        "co_bidding_pairs": CO_BIDDING_PAIRS_SQL,
+        "provider_win_rate": PROVIDER_WIN_RATE_SQL,
+        "customer_directory": CUSTOMER_DIRECTORY_SQL,
     }
     return {k: v.replace("{as_of}", as_of).replace("{subjects}", subjects) for k, v in sqls.items()}

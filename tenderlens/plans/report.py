@@ -8,11 +8,12 @@ until the tables are written. The manifest's row counts are one Spark job
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,26 +81,57 @@ def _flat_for_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def _write_table(df: DataFrame, path: str, fmt: str) -> int:
+    """Write one table to a new path and return its number of rows."""
+    written = Observation()
+    rows = (_flat_for_text(df) if fmt == "csv" else df).observe(written, F.count(F.lit(1)).alias("rows"))
+    rows.write.mode("errorifexists").format(fmt).options(**({"header": True} if fmt == "csv" else {})).save(path)
+    return written.get["rows"]
+
+
 def write_report(tables: list[ReportTable], folder: str, fmt: str = "parquet") -> DataFrame:
     """Write every table to ``folder/<section>/<table_name>`` and the manifest
     to ``folder/_manifest``; returns the manifest as written. Existing paths
     are never replaced."""
     spark = tables[0].frame.sparkSession
-    rows = []
-    for t in tables:
-        path = f"{folder}/{t.section}/{t.table_name}"
-        df = _flat_for_text(t.frame) if fmt == "csv" else t.frame
-        written = Observation()
-        w = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format(fmt)
-        if fmt == "csv":
-            w = w.option("header", True)
-        w.save(path)
-        rows.append((t.section, t.table_name, t.position, written.get["rows"]))
+    rows = [(t.section, t.table_name, t.position, _write_table(t.frame, f"{folder}/{t.section}/{t.table_name}", fmt))
+            for t in tables]
     man = spark.createDataFrame(rows, "section string, table_name string, position int, row_count long")
     man.coalesce(1).write.mode("errorifexists").format(fmt).option("header", True).save(f"{folder}/_manifest")
     return man
 
 
+@contextmanager
+def _exact_column_names(spark: SparkSession) -> Iterator[None]:
+    """Company names become column names, and may differ only in case."""
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
+
+
+def comparison_report(deals: DataFrame, companies: DataFrame, ratings: DataFrame, criteria: DataFrame,
+                      categories: DataFrame, stirs: Sequence[str], as_of: dt.date, folder: str,
+                      fmt: str = "parquet") -> DataFrame:
+    """Write the comparison of at least two companies to ``folder/<table_name>``: stored
+    figures, rating points with one column per company, common buyers and monthly deals.
+    Returns a manifest of the tables. Existing paths are never replaced."""
+    spark = companies.sparkSession
+    with _exact_column_names(spark):
+        tables = {
+            "summary": profile.compare_summary(companies, stirs),
+            "rating_comparison": profile.pivot_wide(
+                profile.compare_ratings_pivot(ratings, criteria, categories, companies, stirs)),
+            "common_customers": profile.common_customers(deals, stirs),
+            "monthly_comparison": profile.compare_monthly(deals, companies, stirs, as_of),
+        }
+        rows = [(position, name, _write_table(df, f"{folder}/{name}", fmt), df.columns)
+                for position, (name, df) in enumerate(tables.items(), 1)]
+    return spark.createDataFrame(rows, "position int, table_name string, row_count long, column_names array<string>")
+
+
 def flag_report_rows(df: DataFrame, focal: str | None = None,
                      patterns: Sequence[str] = vocab.CAPITAL_PATTERNS,
                      letters: Sequence[str] = vocab.RATING_LETTERS,

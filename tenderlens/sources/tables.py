@@ -119,6 +119,13 @@ DETAIL_DOCS = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
 ])
 
+DEAL_BIDS = T.StructType([
+    T.StructField("deal_id", T.LongType()),
+    T.StructField("bidder_stir", T.StringType()),
+    T.StructField("offered_cost", T.DecimalType(18, 2)),
+    T.StructField("submitted_at", T.TimestampType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "tender_results": TENDER_RESULTS,
     "companies": COMPANIES,
@@ -130,6 +137,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "deal_pages": DEAL_PAGES,
     "listing_pages": LISTING_PAGES,
     "detail_docs": DETAIL_DOCS,
+    "deal_bids": DEAL_BIDS,
 }
 
 

@@ -14,7 +14,7 @@ import pytest
 from tenderlens.session import build_session
 
 STORED = ("tender_results", "companies", "company_ratings", "rating_criteria", "rating_categories",
-          "scrape_logs", "deal_pages", "listing_pages", "detail_docs")
+          "scrape_logs", "deal_pages", "listing_pages", "detail_docs", "deal_bids")
 
 
 def data_dir(scale: str) -> str:
