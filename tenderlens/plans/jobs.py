@@ -7,12 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlens.operators import (approx, bidding, enrich, entities, graph, market, merge, models, profile, quality,
+from tenderlens.operators import (approx, bidding, enrich, entities, graph, market, merge, models, profile,
                                   rankings, registry, trends)
 from tenderlens.plans import ingest, pipeline, report
 from tenderlens.streaming import deal_stream
 from tenderlens.plans.params import AS_OF, SEARCH_TERM, report_subjects
-from tenderlens.sources.tables import Store
+from tenderlens.sources.tables import Store, save_table
 
 
 # Market aggregations -------------------------------------------------------
@@ -257,8 +257,15 @@ def _deal_load(spark: SparkSession, folder: str):
     return ingest.deal_load(s.deal_pages, s.tender_results, s.companies)
 
 
+def _store_deal_load(spark: SparkSession, folder: str) -> Store:
+    """A new store under the shared folder, with the landed deals loaded."""
+    s, loaded = Store(spark, folder), Store(spark, deal_stream.stream_state_folder(spark, "deal-load"))
+    ingest.store_deal_load(s.deal_pages, s.tender_results, s.companies, s.scrape_logs, loaded.folder)
+    return loaded
+
+
 def ingest_deal_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return _deal_load(spark, folder).deals.select(*ingest.DEAL_OUTPUT)
+    return _store_deal_load(spark, folder).tender_results.select(*ingest.DEAL_OUTPUT)
 
 
 def deal_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,9 +278,7 @@ def deal_feed_companies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_run_stats(spark: SparkSession, folder: str) -> DataFrame:
-    s = Store(spark, folder)
-    load = ingest.deal_load(s.deal_pages, s.tender_results, s.companies)
-    return ingest.deal_run_stats(s.deal_pages, load, s.tender_results)
+    return _store_deal_load(spark, folder).run_stats
 
 
 def discover_feeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,7 +291,8 @@ def deal_redelivery_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_listing_feed(spark: SparkSession, folder: str) -> DataFrame:
     s = Store(spark, folder)
-    return ingest.listing_load(s.listing_pages, s.companies).companies.select(
+    out = deal_stream.stream_state_folder(spark, "listing-load")
+    return ingest.store_listing_load(s.listing_pages, s.companies, s.scrape_logs, out).select(
         "stir", "canonical_name", "raw_names", "region", "rating_letter", "rating_score", "source")
 
 
@@ -300,7 +306,8 @@ def _detail_load(spark: SparkSession, folder: str):
 
 
 def ingest_detail_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return _detail_load(spark, folder).ratings.select(
+    s, out = Store(spark, folder), deal_stream.stream_state_folder(spark, "detail-load")
+    return ingest.store_detail_load(s.detail_docs, s.company_ratings, s.rating_criteria, s.companies, s.scrape_logs, out).select(
         "company_stir", "criterion_code", "rating_date", "raw_value", "earned_points", "max_points")
 
 
@@ -324,21 +331,25 @@ def seed_rating_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_companies(spark: SparkSession, folder: str) -> DataFrame:
     s = Store(spark, folder)
-    e = enrich.enrich(s.companies, s.tender_results, AS_OF)
-    return e.companies.select("stir", "company_type", "region", "total_wins", "total_contract_value",
+    out = deal_stream.stream_state_folder(spark, "enrichment")
+    e = pipeline.store_enrichment(s.companies, s.tender_results, AS_OF, out, f"{out}/staging")
+    return e.select("stir", "company_type", "region", "total_wins", "total_contract_value",
                               "avg_discount_pct", "first_tender_date", "last_tender_date",
                               "active_regions", "source")
 
 
 def enrich_tender_regions(spark: SparkSession, folder: str) -> DataFrame:
     s = Store(spark, folder)
-    return enrich.enrich_tender_regions(s.tender_results, s.companies).select("deal_id", "region")
+    out = deal_stream.stream_state_folder(spark, "regions")
+    filled = save_table(enrich.enrich_tender_regions(s.tender_results, s.companies).drop("region_step"), out, "tender_results")
+    save_table(market.region_coverage(filled), out, "region_coverage")
+    return filled.select("deal_id", "region")
 
 
 def conform_tables(spark: SparkSession, folder: str) -> DataFrame:
     s = Store(spark, folder)
     names = ("tender_results", "companies", "company_ratings", "rating_criteria", "rating_categories")
-    return quality.conform_tables({n: s.table(n) for n in names})
+    return pipeline.store_conformed({n: s.table(n) for n in names}, deal_stream.stream_state_folder(spark, "conformed"))
 
 
 def resolve_missing_providers(spark: SparkSession, folder: str) -> DataFrame:

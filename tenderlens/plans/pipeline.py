@@ -16,31 +16,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlens.operators import enrich as E
+from tenderlens.operators import quality
 from tenderlens.operators.merge import seed_rating_categories
 from tenderlens.plans import ingest, report
 from tenderlens.plans.params import report_subjects
-from tenderlens.sources.tables import Store, table_path
+from tenderlens.sources.tables import Store, save_table, table_path, with_declared_columns
 
 
-# Sort keys of stored tables. Deals are clustered by date so that Parquet
-# min/max statistics let the pushed-down recent-window filter skip whole files
-# and row groups; the other tables by their keys.
-CLUSTER_BY = {
-    "tender_results": ("deal_date", "deal_id"),
-    "companies": ("stir",),
-    "company_ratings": ("company_stir", "criterion_code", "rating_date"),
-}
+def store_enrichment(companies: DataFrame, deals: DataFrame, as_of: dt.date, folder: str, staging: str) -> DataFrame:
+    """Write the enriched companies, the deals with filled regions and the number of
+    rows each step changed to a new store folder; returns the companies as written."""
+    enriched = E.enrich(companies, deals, as_of, staging=staging)
+    save_table(enriched.deals, folder, "tender_results", cluster=True)
+    save_table(enriched.counts, folder, "enrichment_counts")
+    return save_table(enriched.companies, folder, "companies", cluster=True)
 
 
-def _save(df: DataFrame, folder: str, name: str, cluster: bool = False) -> DataFrame:
-    """Write a table to a new path and read it back (cutting the lineage);
-    the final store's tables are clustered by their sort keys."""
-    keys = CLUSTER_BY.get(name) if cluster else None
-    if keys:
-        n = 2 * df.sparkSession.sparkContext.defaultParallelism
-        df = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    df.write.mode("errorifexists").parquet(table_path(folder, name))
-    return df.sparkSession.read.parquet(table_path(folder, name))
+def store_conformed(tables: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Check tables against their declared rules and write the valid rows to
+    ``folder/valid``, the others with their reasons to ``folder/rejects``; returns the
+    broken rules as written. Declared columns that a table lacks get their defaults."""
+    tables = {name: with_declared_columns(df, name) for name, df in tables.items()}
+    broken = save_table(quality.conform_tables(tables), folder, "broken_rules")
+    for spec in quality.SPECS:
+        if spec.name in tables:
+            valid, rejects = quality.split_valid(tables[spec.name], spec, broken)
+            save_table(valid, f"{folder}/valid", spec.name)
+            save_table(rejects, f"{folder}/rejects", spec.name)
+    return broken
 
 
 def run_all(spark: SparkSession, source: str, target: str, as_of: dt.date,
@@ -51,51 +54,28 @@ def run_all(spark: SparkSession, source: str, target: str, as_of: dt.date,
 
     Returns one row per written table: stage, table_name and row_count.
     """
-    s = Store(spark, source)
-    stage1, stage2, final = f"{target}/stage_deals", f"{target}/stage_listings", f"{target}/store"
-
-    deals = ingest.deal_load(s.deal_pages, s.tender_results, s.companies)
-    deal_stats = ingest.deal_run_stats(s.deal_pages, deals, s.tender_results)
-    t1 = _save(deals.deals, stage1, "tender_results")
-    c1 = _save(deals.companies, stage1, "companies")
-    _save(ingest.deal_rejects(deals), stage1, "deal_rejects")
-
-    listings = ingest.listing_load(s.listing_pages, c1, loaded_at)
-    c2 = _save(listings.companies, stage2, "companies")
-    _save(listings.rejects, stage2, "listing_rejects")
-
-    categories = _save(seed_rating_categories(s.rating_categories), final, "rating_categories")
-    details = ingest.detail_load(s.detail_docs, s.company_ratings, s.rating_criteria, c2)
-    criteria = _save(details.criteria, final, "rating_criteria")
-    ratings = _save(details.ratings, final, "company_ratings", cluster=True)
-    _save(details.snapshots, final, "company_rating_snapshots")
-    c3 = _save(details.companies, stage2, "companies_headcount")
-
-    enriched = E.enrich(c3, t1, as_of)
-    companies = _save(enriched.companies, final, "companies", cluster=True)
-    deals_final = _save(enriched.deals, final, "tender_results", cluster=True)
-    _save(enriched.counts, final, "enrichment_counts")
-    # The loads are runs of their own: one log row per landed run loaded, keyed
-    # "<landed run>:load", with the true outcome counts.
-    loads = (ingest.run_log_rows(deal_stats, s.deal_pages, "etender")
-             .unionByName(ingest.registry_log_rows(
-                 ingest.listing_run_stats(s.listing_pages, listings, c1), s.listing_pages, "reyting_listing"))
-             .unionByName(ingest.registry_log_rows(
-                 ingest.detail_run_stats(s.detail_docs, details), s.detail_docs, "reyting_detail"))
-             .withColumn("run_id", F.concat("run_id", F.lit(":load"))))
-    _save(s.scrape_logs.unionByName(loads), final, "scrape_logs")
+    s, final = Store(spark, source), Store(spark, f"{target}/store")
+    listed, working = Store(spark, f"{target}/stage_listings"), Store(spark, f"{target}/stage_details")
+    fed = Store(spark, f"{target}/stage_deals")
+    ingest.store_deal_load(s.deal_pages, s.tender_results, s.companies, s.scrape_logs, fed.folder)
+    ingest.store_listing_load(s.listing_pages, fed.companies, fed.scrape_logs, listed.folder, loaded_at)
+    ingest.store_detail_load(s.detail_docs, s.company_ratings, s.rating_criteria, listed.companies, listed.scrape_logs,
+                             final.folder, working.folder)
+    categories = save_table(seed_rating_categories(s.rating_categories), final.folder, "rating_categories")
+    companies = store_enrichment(working.companies, fed.tender_results, as_of, final.folder, working.folder)
 
     subjects = report_subjects(companies)
     if focal is None:
         focal = subjects[0] if subjects else ""
     if peers is None:
         peers = [x for x in subjects if x != focal]
-    tables = report.build_report(deals_final, companies, ratings, criteria, categories, focal, peers, as_of)
+    tables = report.build_report(final.tender_results, companies, final.company_ratings, final.rating_criteria, categories,
+                                 focal, peers, as_of)
     man = report.write_report(tables, f"{target}/report", report_format)
 
     written = [("store", n) for n in ("tender_results", "companies", "company_ratings", "rating_criteria",
                                       "rating_categories", "company_rating_snapshots", "scrape_logs")]
-    parts = [spark.read.parquet(table_path(final, n)).agg(F.count(F.lit(1)).alias("row_count"))
+    parts = [spark.read.parquet(table_path(final.folder, n)).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(st).alias("stage"), F.lit(n).alias("table_name"), "row_count")
              for st, n in written]
     parts.append(man.select(F.lit("report").alias("stage"),

@@ -97,22 +97,23 @@ def scan_listing_feed(pages: DataFrame) -> DataFrame:
     )
 
 
+def _succeeded() -> Column:
+    """``success`` is true and ``data`` is a non-empty object."""
+    data = F.from_json(F.get_json_object("body", "$.data"), "map<string,string>")
+    return F.coalesce((F.get_json_object("body", "$.success") == "true") & (F.size(data) > 0), F.lit(False))
+
+
 def successful_details(docs: DataFrame) -> DataFrame:
     """Detail documents whose ``success`` is true and whose ``data`` is a
     non-empty object; adds ``data_json`` and ``ballar_json``."""
-    data = F.get_json_object("body", "$.data")
-    data_map = F.from_json(data, "map<string,string>")
-    ok = ((F.get_json_object("body", "$.success") == F.lit("true"))
-          & data_map.isNotNull() & (F.size(data_map) > 0))
-    return (spread(docs).where(F.coalesce(ok, F.lit(False)))
-            .withColumn("data_json", data)
+    return (spread(docs).where(_succeeded())
+            .withColumn("data_json", F.get_json_object("body", "$.data"))
             .withColumn("ballar_json", F.get_json_object("body", "$.data.ballar")))
 
 
 def failed_details(docs: DataFrame) -> DataFrame:
     """The complement of :func:`successful_details`: failed requests."""
-    ok = successful_details(docs).select("run_id", "stir", "fetched_at").distinct()
-    return docs.join(ok, ["run_id", "stir", "fetched_at"], "left_anti")
+    return docs.where(~_succeeded())
 
 
 def flatten_rating_indicators(docs: DataFrame,
@@ -124,7 +125,7 @@ def flatten_rating_indicators(docs: DataFrame,
     that are not objects are skipped. The name is the first non-empty of
     nomi_ru, nomi_uz, nomi (else the item is skipped); the code is ``key``,
     else the name lower-cased, trimmed, spaces to '_', cut to 100 characters.
-    Points that are not numbers become NULL.
+    Points that are not numbers become NULL; a number too large to store drops its item.
     """
     ok = successful_details(docs)
     agencies = ok.select(
@@ -149,7 +150,12 @@ def flatten_rating_indicators(docs: DataFrame,
     cat_map = F.create_map(*[F.lit(x) for pair in agency_categories for x in pair])
     category = F.coalesce(cat_map[F.col("agency")], F.lit(default_category))
     raw_value = F.when(_has(m, "qiymat"), _field(m, "qiymat")).otherwise(F.lit(""))
-    return (items.where(name.isNotNull())
+
+    def too_large(key: str) -> Column:
+        number = _field(m, key).try_cast("double")
+        return F.coalesce(~F.isnan(number) & _field(m, key).try_cast("decimal(6,2)").isNull(), F.lit(False)) & number.isNotNull()
+
+    return (items.where(name.isNotNull() & ~too_large("ball") & ~too_large("max_ball"))
             .select(
                 F.col("stir").alias("company_stir"), "run_id", "fetched_at",
                 F.to_date("fetched_at").alias("rating_date"),

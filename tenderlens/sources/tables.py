@@ -1,4 +1,4 @@
-"""Stored tables: declared schemas and loading from a folder of Parquet files.
+"""Stored tables: declared schemas, loading and writing in a folder of Parquet files.
 
 A store is a folder holding one ``<table>.parquet`` dataset per table. Reads go
 through ``spark.read.parquet`` so that filters and column selections reach the
@@ -8,6 +8,7 @@ scan (predicate pushdown and column pruning).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TENDER_RESULTS = T.StructType([
@@ -141,6 +142,31 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Values of columns that an older table may lack; others are NULL.
+DEFAULTS: dict[str, dict[str, object]] = {
+    "tender_results": {"provider_name": "", "customer_name": "", "start_cost": 0, "deal_cost": 0},
+    "companies": {"total_wins": 0, "total_contract_value": 0, "company_type": "unknown"},
+}
+
+# Sort keys of stored tables. Deals are clustered by date so that Parquet
+# min/max statistics let the pushed-down recent-window filter skip whole files
+# and row groups; the other tables by their keys.
+CLUSTER_BY = {
+    "tender_results": ("deal_date", "deal_id"),
+    "companies": ("stir",),
+    "company_ratings": ("company_stir", "criterion_code", "rating_date"),
+}
+
+
+def with_declared_columns(df: DataFrame, name: str) -> DataFrame:
+    """Add the declared columns that a table lacks, with their default or NULL
+    ([] for lists). Columns it has stay as they are."""
+    defaults = DEFAULTS.get(name, {})
+    return df.withColumns({
+        f.name: (F.array() if isinstance(f.dataType, T.ArrayType) else F.lit(defaults.get(f.name))).cast(f.dataType)
+        for f in SCHEMAS[name].fields if f.name not in df.columns})
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -150,6 +176,22 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def save_table(df: DataFrame, folder: str, name: str, cluster: bool = False) -> DataFrame:
+    """Write a table to a new path and read it back, which cuts the lineage.
+    With ``cluster`` its rows are sorted by the table's sort keys."""
+    if cluster:
+        keys = CLUSTER_BY[name]
+        df = df.repartitionByRange(2 * df.sparkSession.sparkContext.defaultParallelism, *keys).sortWithinPartitions(*keys)
+    df.write.mode("errorifexists").parquet(table_path(folder, name))
+    return load_table(df.sparkSession, folder, name)
+
+
+def staged(df: DataFrame, folder: str | None, name: str) -> DataFrame:
+    """The same rows, written once where a folder is given, so that several results
+    can use them without computing them again."""
+    return df if folder is None else save_table(df, folder, name)
+
+
 class Store:
     """Lazy accessor for the tables of one store folder."""
 

@@ -225,7 +225,7 @@ def apply_batch(spark: SparkSession, pages: DataFrame, batch_id: int, state: str
         base_month = spark.read.parquet(_state_before(spark, month_dir, batch_id))
     pages = pages.persist()
     scanned = feeds.scan_deal_feed(pages).persist()
-    parsed = parse_deals(scanned)
+    parsed = parse_deals(scanned.where("deal_id is not null"))
     construction = parsed.where(F.col("tier").isNotNull())
     accepted = construction.where(F.col("reason").isNull()).persist()
     load = ingest.DealLoad(records=scanned, parsed=parsed, rejects=construction.where(F.col("reason").isNotNull()),

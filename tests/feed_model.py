@@ -261,6 +261,8 @@ def detail_indicators(docs: list[dict]):
                 key = item.get("key")
                 code = _text(key) if key is not None and _text(key) != "" else \
                     name.lower().strip().replace(" ", "_")[:100]
+                if any(_num(item[k]) not in (None, "bad") and _dec62(item[k]) is None for k in ("ball", "max_ball") if item.get(k) is not None):
+                    continue  # a number too large to store rejects its item alone
                 out.append((d, dict(
                     company_stir=d["stir"], criterion_code=code, rating_date=d["fetched_at"].date(),
                     raw_value=(_text(item["qiymat"]) if "qiymat" in item else ""),
@@ -301,7 +303,7 @@ def detail_load(docs, ratings: dict, criteria: dict, companies: dict):
 def companies_from_deals(pages: list[dict], companies: dict[str, dict]) -> dict[str, dict]:
     """Provider upserts of construction deals with a usable STIR, rejected or
     not, applied one at a time."""
-    comps = {k: dict(v, raw_names=list(v["raw_names"] or []), _fed=False) for k, v in companies.items()}
+    comps = {k: dict(v, raw_names=list(v["raw_names"] or [])) for k, v in companies.items()}
     for _, _, rec in records(pages):
         if deal_id_of(rec) is None or tier(rec) is None:
             continue
@@ -312,11 +314,10 @@ def companies_from_deals(pages: list[dict], companies: dict[str, dict]) -> dict[
         c = comps.get(stir)
         if c is None:
             comps[stir] = dict(canonical_name=canonical(row["provider_name"]), raw_names=[row["provider_name"]],
-                               region=row["region"], source="etender", _fed=True)
+                               region=row["region"], source="etender")
             continue
         if row["provider_name"] not in c["raw_names"]:
             c["raw_names"].append(row["provider_name"])
-        if not c["_fed"] and c["region"] is None:
+        if c["region"] is None:
             c["region"] = row["region"]
-        c["_fed"] = True
     return comps

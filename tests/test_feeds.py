@@ -175,9 +175,9 @@ def test_snapshots_feed_profile_and_redeliveries_match_model(spark, name):
         r = runs[p["run_id"]]
         r["records"] += 1
         r["fields"].update(rec)
-        if r["first"] is None and feed_model._num(rec.get("total_count")) not in (None, "bad") \
-                and rec.get("total_count") is not None:
-            r["first"] = int(feed_model._num(rec["total_count"]))
+        if r["records"] == 1:  # the first record declares the size, or none does
+            size = rec.get("total_count")
+            r["first"] = 0 if size is None or feed_model._num(size) == "bad" else int(feed_model._num(size))
     want = [(run, r["first"] or 0, -(-(r["first"] or 0) // 20), len(r["pages"]), r["records"],
              tuple(sorted(r["fields"]))) for run, r in runs.items()]
     assert_same_rows(jobs.discover_feeds(spark, folder).collect(), want)
