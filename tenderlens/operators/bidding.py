@@ -6,11 +6,12 @@ usable STIR (blank, or longer than 9 characters) do not count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlens.functions import measures as M
 from tenderlens.operators.enrich import _sql_variant_case, canonical_region
+from tenderlens.session import checkpoint_dir
 from tenderlens.sources.feeds import strip_ws
 
 
@@ -32,10 +33,6 @@ def provider_win_rate(bids: DataFrame, deals: DataFrame) -> DataFrame:
             .withColumn("win_rate", F.col("wins") / F.col("bids")))
 
 
-def _pair(first: Column, second: Column) -> list[Column]:
-    return [F.least(first, second).alias("stir_a"), F.greatest(first, second).alias("stir_b")]
-
-
 def co_bidding_pairs(bids: DataFrame, deals: DataFrame, min_shared: int = 3) -> DataFrame:
     """Pairs of companies that both bid on at least ``min_shared`` deals, with the
     shared deals each of them won and the overlap of their deals.
@@ -45,28 +42,33 @@ def co_bidding_pairs(bids: DataFrame, deals: DataFrame, min_shared: int = 3) ->
     themselves; the deals set aside are then looked up for the pairs found. A deal
     that very many companies bid on so adds no pairs of occasional bidders.
     """
-    entries = bidders(bids)
+    checkpoint_dir(bids.sparkSession)
+    entries = bidders(bids).checkpoint()
+    winners = deals.select("deal_id", strip_ws(F.col("provider_stir")).alias("winner"))
+    counts = ("shared_deals", "wins_a", "wins_b")
+
+    def tally(shared: DataFrame) -> DataFrame:
+        return (shared.join(winners, "deal_id", "left").groupBy("stir_a", "stir_b")
+                .agg(F.count(F.lit(1)).alias("shared_deals"), F.count_if(F.col("winner") == F.col("stir_a")).alias("wins_a"),
+                     F.count_if(F.col("winner") == F.col("stir_b")).alias("wins_b")))
+
     crowd = entries.groupBy("deal_id").agg(F.count(F.lit(1)).alias("crowd"))
     most_crowded = Window.partitionBy("bidder_stir").orderBy(F.desc("crowd"), F.desc("deal_id"))
     aside = (entries.join(crowd, "deal_id").withColumn("n", F.row_number().over(most_crowded))
-             .where(F.col("n") < min_shared).select("deal_id", "bidder_stir"))
+             .where(F.col("n") < min_shared).select("deal_id", "bidder_stir")).checkpoint()
     others = entries.join(aside, ["deal_id", "bidder_stir"], "left_anti")
-    met = (others.join(others.withColumnRenamed("bidder_stir", "other"), "deal_id")
-           .where(F.col("bidder_stir") < F.col("other"))
-           .select("deal_id", F.col("bidder_stir").alias("stir_a"), F.col("other").alias("stir_b")))
+    met = tally(others.join(others.withColumnRenamed("bidder_stir", "other"), "deal_id").where(F.col("bidder_stir") < F.col("other"))
+                .select("deal_id", F.col("bidder_stir").alias("stir_a"), F.col("other").alias("stir_b"))).checkpoint()
 
-    pairs = met.select("stir_a", "stir_b").distinct()
+    pairs = met.select("stir_a", "stir_b")
     both_ways = pairs.toDF("bidder_stir", "other").unionByName(pairs.toDF("other", "bidder_stir"))
     looked_up = (both_ways.join(aside, "bidder_stir")
                  .join(entries.withColumnRenamed("bidder_stir", "other"), ["deal_id", "other"], "left_semi")
-                 .select("deal_id", *_pair(F.col("bidder_stir"), F.col("other"))).distinct())
+                 .select("deal_id", F.least("bidder_stir", "other").alias("stir_a"), F.greatest("bidder_stir", "other").alias("stir_b"))
+                 .distinct())
 
-    winners = deals.select("deal_id", strip_ws(F.col("provider_stir")).alias("winner"))
     per_company = entries.groupBy("bidder_stir").agg(F.count(F.lit(1)).alias("deals"))
-    return (met.unionByName(looked_up).join(winners, "deal_id", "left")
-            .groupBy("stir_a", "stir_b")
-            .agg(F.count(F.lit(1)).alias("shared_deals"), F.count_if(F.col("winner") == F.col("stir_a")).alias("wins_a"),
-                 F.count_if(F.col("winner") == F.col("stir_b")).alias("wins_b"))
+    return (met.unionByName(tally(looked_up)).groupBy("stir_a", "stir_b").agg(*[F.sum(c).alias(c) for c in counts])
             .where(F.col("shared_deals") >= min_shared)
             .join(per_company.toDF("stir_a", "deals_a"), "stir_a")
             .join(per_company.toDF("stir_b", "deals_b"), "stir_b")
