@@ -38,13 +38,13 @@ def mine_lexicons(labelled: DataFrame) -> np.ndarray:
     dealt to the lexicons in turn by strength.
     """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros((2, 1 << FEATURES.bits), np.int64)
         for batch in batches:
-            found = np.zeros((2, 1 << FEATURES.bits), np.int64)
             for toxic, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
                 found[int(toxic), np.unique(np.concatenate(list(FEATURES.groups(text))))] += 1
-            seen = np.flatnonzero(found.any(0))
-            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(found[1, seen]), pa.array(found[0, seen])],
-                                             ["term", "toxic", "other"])
+        seen = np.flatnonzero(found.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(found[1, seen]), pa.array(found[0, seen])],
+                                         ["term", "toxic", "other"])
 
     totals = labelled.groupBy("toxic").count().collect()
     n = {r["toxic"]: r["count"] for r in totals}
@@ -111,23 +111,22 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
     """Fit the scorer on ``doc_id`` and ``text`` of ``docs`` and the ``toxic``
     labels given.
 
-    The lexicons are mined from about ``training_rows`` labelled documents, the
-    label model sees the votes on all, and the classifier learns from about
+    The lexicons are mined from all labelled documents, the label model sees the
+    votes on all documents and every label, and the classifier learns from about
     ``training_rows`` documents, labelled or not; true labels only calibrate it.
     Without toxic labels, all texts score alike.
     """
     known = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
-    chosen = bounded_sample(known, "doc_id", training_rows)
-    labelled = docs.join(F.broadcast(chosen), "doc_id").select("toxic", "text").checkpoint()
-    lexicons = mine_lexicons(labelled)
+    lexicons = mine_lexicons(docs.join(known, "doc_id").select("toxic", "text"))
     fired = votes(F.col("text"), lexicons)
-    every = docs.groupBy(fired.alias("votes")).count().toPandas().sort_values("votes")  # 2 ** VOTERS rows at most
-    sure = labelled.groupBy(fired.alias("votes"), "toxic").count().toPandas()
+    counts = (docs.select("doc_id", fired.alias("votes")).join(known, "doc_id", "left")
+              .groupBy("votes", "toxic").count().toPandas())  # 3 * 2 ** VOTERS rows at most
+    every, sure = counts.groupby("votes")["count"].sum(), counts.dropna()
     by_label = np.zeros((1 << VOTERS, 2))
-    by_label[sure["votes"], sure["toxic"]] = sure["count"]
-    combinations = every["votes"].to_numpy(np.int64)
+    by_label[sure["votes"], sure["toxic"].astype(int)] = sure["count"]
+    combinations = every.index.to_numpy(np.int64)
     probable = np.zeros(1 << VOTERS)
-    probable[combinations] = label_model(combinations, every["count"].to_numpy(float), by_label[combinations])
+    probable[combinations] = label_model(combinations, every.to_numpy(float), by_label[combinations])
 
     @F.arrow_udf("double")
     def posterior(combination: pa.Array) -> pa.Array:

@@ -102,6 +102,18 @@ def test_toxicity_finds_terms(spark):
     assert len(wrong) <= 4 and all(0 <= r.score <= 1 for r in scored)
 
 
+def test_toxicity_lists_terms_too_rare_for_the_training_sample(spark, monkeypatch):
+    rng = random.Random(8)  # made-up texts; every eighth holds one of 20 pairs of invented insults
+    docs = spark.createDataFrame([(i, words(rng, 20) + (f" zq{i // 8 % 20:02}x vj{i // 8 % 20:02}x" if i % 8 == 0 else ""))
+                                  for i in range(1000)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 8 == 0).cast("int").alias("toxic"))
+    taught = []
+    monkeypatch.setattr(toxicity, "train", lambda rows, *_, **__: taught.extend(rows.collect()))
+    toxicity.learn_toxicity(docs, labels, training_rows=200)
+    assert 100 < len(taught) < 300 and sum(r.toxic for r in taught) > 5
+    assert all((r.posterior > 0.5) == (r.toxic == 1) for r in taught)
+
+
 def test_benchmark_copies_exact_and_edited(spark):
     rng = random.Random(11)
     items = [(k, words(rng, 40)) for k in range(5)] + [(None, "a b c"), (9, None), (8, "q1 q2")]
