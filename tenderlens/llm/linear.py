@@ -137,10 +137,14 @@ def calibrate(margins: np.ndarray, target: np.ndarray) -> tuple[float, float]:
     return float(max(at[0], 1e-3)), float(at[1])
 
 
+def _drawn(key: str, share: Column | float) -> Column:
+    """Whether a row is in a ``share`` of all, by a hash of its key."""
+    return F.xxhash64(F.lit("sample"), F.col(key)) / F.lit(2.0 ** 64) + 0.5 <= share
+
+
 def bounded_sample(rows: DataFrame, key: str, at_most: int) -> DataFrame:
     """About ``at_most`` rows chosen by a hash of their key; all when fewer."""
-    share = min(1.0, at_most / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) < int(1_000_000 * share))
+    return rows.where(_drawn(key, min(1.0, at_most / max(1, rows.count()))))
 
 
 def train(rows: DataFrame, text: str, target: Column, features: NgramFeatures, truth: Column | None = None,

@@ -7,8 +7,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tenderlens.llm import (chat, cotraining, decontamination, mixture, personal_data, quality_rules, repeats, simhash,
-                            toxicity, url_filter)
+from tenderlens.llm import (chat, cotraining, decontamination, linear, mixture, personal_data, quality_rules, repeats,
+                            simhash, toxicity, url_filter)
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, fingerprint string, size string"
 
@@ -91,6 +91,11 @@ def test_quality_learns_junk(spark):
     assert quality_rules.learn_quality(docs, labels.limit(0)).probability(b"x y") == 0.5
 
 
+def test_sample_of_a_tiny_share_is_not_empty(spark):
+    assert 0 < linear.bounded_sample(spark.range(10_000_000), "id", 8).count() < 30
+    assert linear.bounded_sample(spark.range(1000), "id", 1000).count() == 1000
+
+
 def test_toxicity_finds_terms(spark):
     rng = random.Random(7)  # "zzgrr" stands for an insult here
     rows = [(i, words(rng, 50) + (" zzgrr, zzgrrs" if i % 4 == 0 else "")) for i in range(400)]
