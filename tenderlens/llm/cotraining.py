@@ -1,9 +1,10 @@
 """Document quality from two views that teach each other.
 
 One classifier reads the text, the other only what is known about the page: its
-source, language and size. Starting from labelled rows, each round lets either
-classifier label the documents it is sure of for the other one. In the end both
-calibrated probabilities are combined.
+source, language and size. Starting from labelled rows, each round lets both
+classifiers judge all other documents, and either one learns from a sample of
+those that the other is sure of, spread over sources and languages. In the end
+both calibrated probabilities are combined.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.llm.linear import LinearModel, NgramFeatures, bounded_sample, squash, train
+from tenderlens.llm.linear import LinearModel, NgramFeatures, bounded_sample, spread_sample, squash, train
 from tenderlens.llm.words import text_bytes
 
 TEXT = NgramFeatures()
@@ -22,6 +23,7 @@ TRAINING_ROWS = 2500
 POOL_ROWS = 2500
 ROUNDS = 2
 SURE = 0.95
+_ORIGINS = 1 << 16
 
 
 def page_view(docs: DataFrame) -> Column:
@@ -44,25 +46,29 @@ def _probability(view: str, model: LinearModel) -> Column:
 def co_train(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> tuple[LinearModel, LinearModel, float]:
     """Text classifier, page classifier and the share of good documents.
 
-    Fitted on about ``TRAINING_ROWS`` labelled documents and, per round, on the
-    sure answers for about ``POOL_ROWS`` unlabelled ones.
+    Fitted on about ``TRAINING_ROWS`` labelled documents and, per round, on
+    about ``POOL_ROWS`` of all sure answers for unlabelled ones.
     """
-    views = docs.select("doc_id", "text", page_view(docs).alias("page"))
+    origin = F.xxhash64(*[c for c in ("source", "lang") if c in docs.columns], F.lit("origin"))
+    views = docs.select("doc_id", "text", page_view(docs).alias("page"), F.pmod(origin, F.lit(_ORIGINS)).alias("origin"))
     known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label"))
     labelled = views.join(F.broadcast(bounded_sample(known, "doc_id", TRAINING_ROWS)), "doc_id").checkpoint()
-    pool = bounded_sample(views.join(known, "doc_id", "left_anti"), "doc_id", POOL_ROWS).checkpoint()
+    others = views.join(known, "doc_id", "left_anti").withColumn("row", F.xxhash64("doc_id", "text", "page"))  # ids may repeat
     good = labelled.agg(F.avg("label")).first()[0]
     columns = ["text", "page", "label"]
     for_text = for_page = labelled.select(*columns)
     for step in range(rounds + 1):
         models = (train(for_text, "text", F.col("label"), TEXT), train(for_page, "page", F.col("label"), PAGE, lasso=1e-3))
         if step < rounds:
-            judged = pool.select("text", "page", _probability("text", models[0]).alias("by_text"),
-                                 _probability("page", models[1]).alias("by_page")).checkpoint()
-            sure = {by: judged.where((F.col(by) >= SURE) | (F.col(by) <= 1 - SURE))
-                    .select("text", "page", F.round(by).alias("label")) for by in ("by_text", "by_page")}
-            for_text = labelled.select(*columns).unionByName(sure["by_page"])
-            for_page = labelled.select(*columns).unionByName(sure["by_text"])
+            judged = others.select("row", "origin", _probability("text", models[0]).alias("by_text"),
+                                   _probability("page", models[1]).alias("by_page")).dropDuplicates(["row"]).checkpoint()
+            by_text, by_page = (
+                spread_sample(judged.where((F.col(by) >= SURE) | (F.col(by) <= 1 - SURE)), "row", "origin", POOL_ROWS)
+                .select("row", F.lit(by).alias("by"), F.round(by).alias("label")) for by in ("by_text", "by_page"))
+            sure = (others.join(F.broadcast(by_text.unionByName(by_page)), "row").select("row", "by", *columns)
+                    .dropDuplicates(["row", "by"]).checkpoint())
+            for_text = labelled.select(*columns).unionByName(sure.where("by = 'by_page'").select(*columns))
+            for_page = labelled.select(*columns).unionByName(sure.where("by = 'by_text'").select(*columns))
     return *models, 0.5 if good is None else min(max(good, 0.01), 0.99)
 
 

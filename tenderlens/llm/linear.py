@@ -147,6 +147,22 @@ def bounded_sample(rows: DataFrame, key: str, at_most: int) -> DataFrame:
     return rows.where(_drawn(key, min(1.0, at_most / max(1, rows.count()))))
 
 
+def spread_sample(rows: DataFrame, key: str, group: str, at_most: int) -> DataFrame:
+    """About ``at_most`` rows chosen by a hash of their key, equally many of each
+    group as far as its size allows; all when fewer. There can be as many groups
+    as fit a broadcast table."""
+    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("of_group")).checkpoint()
+    left, groups, each = at_most, sizes.count(), None
+    for size, n in sizes.groupBy("of_group").count().orderBy("of_group").collect():
+        if size * groups > left:
+            each = left / groups
+            break
+        left, groups = left - size * n, groups - n  # small groups leave their places to others
+    if each is None:
+        return rows
+    return rows.join(F.broadcast(sizes), group).where(_drawn(key, F.lit(each) / F.col("of_group"))).select(*rows.columns)
+
+
 def train(rows: DataFrame, text: str, target: Column, features: NgramFeatures, truth: Column | None = None,
           **fitting) -> LinearModel:
     """Fit a calibrated model on a bounded table of texts with a ``target``

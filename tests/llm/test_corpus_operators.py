@@ -91,6 +91,24 @@ def test_quality_learns_junk(spark):
     assert quality_rules.learn_quality(docs, labels.limit(0)).probability(b"x y") == 0.5
 
 
+def test_views_teach_each_other_about_small_sources(spark, monkeypatch):
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(i, words(rng, 20) + (" fine" if i % 2 else " junk") * 9, "ab"[i % 2], "rare" if i >= 1990 else "big",
+                                   rng.randrange(50, 5000)) for i in range(2000)], "doc_id long, text string, lang string, source string, n_chars long")
+    labels = docs.where("doc_id < 600").select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    pages, fit = [], cotraining.train
+
+    def spy(rows, text, *rest, **fitting):
+        pages.append([r.page for r in rows.select("page").collect()])
+        return fit(rows, text, *rest, **fitting)
+
+    monkeypatch.setattr(cotraining, "train", spy)
+    monkeypatch.setattr(cotraining, "POOL_ROWS", 60)
+    cotraining.co_train(docs, labels, rounds=1)
+    assert all(len(p) == 600 for p in pages[:2])
+    assert all(600 < len(p) < 700 and sum("source=rare" in x for x in p) >= 5 for p in pages[2:])
+
+
 def test_sample_of_a_tiny_share_is_not_empty(spark):
     assert 0 < linear.bounded_sample(spark.range(10_000_000), "id", 8).count() < 30
     assert linear.bounded_sample(spark.range(1000), "id", 1000).count() == 1000
