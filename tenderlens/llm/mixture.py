@@ -88,17 +88,17 @@ def slots(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = SEED)
                         block.alias("block"), F.least(F.lit(block_words), F.col("goal") - before).alias("takes"))
 
 
-def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
+def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = SEED, keep: tuple[str, ...] = ()) -> DataFrame:
     """For every row its ``doc_id``, ``size``, ``source_size``, ``target``,
     ``taken`` words (repeats counted) and ``spans``: which words go to which
     ``shard`` and ``slot``.
 
     NULL and empty texts have no words and nothing is taken from them; a NULL
-    source is a source of its own. Repeated rows count each. Other columns are
-    not read.
+    source is a source of its own. Repeated rows count each. Columns named in
+    ``keep`` are passed on; others are not read.
     """
     checkpoint_dir(docs.sparkSession)
-    sizes = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
+    sizes = docs.select("doc_id", *keep, "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
     targets = source_targets(sizes).checkpoint()
     parts = sizes.count() // _ROWS_AT_ONCE + 1
     # Positions in the source's stream: inside parts of a few documents first, then the parts' own offsets.
@@ -119,7 +119,7 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = SEED) -> Da
              .where("span.end > span.start").groupBy("number", "part", "row")
              .agg(F.sum(F.col("span.end") - F.col("span.start")).alias("taken"), F.sort_array(F.collect_list("span")).alias("spans")))
     return placed.join(taken, ["number", "part", "row"], "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"), "spans")
+        "doc_id", *keep, "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"), "spans")
 
 
 def source_mix(spark, folder: str) -> DataFrame:

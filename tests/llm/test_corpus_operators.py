@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import corpus_pipeline
 import pytest
 from pyspark.sql import functions as F
 
@@ -216,3 +217,20 @@ def test_chats_are_legal_and_split_alike(spark):
     assert {c: re.findall(r"t\d", t) for c, t in parts.items()} == {c: re.findall(r"t\d", t) for c, t in whole.items()}
     assert {c: cost(t) for c, t in parts.items()} == {c: cost(t) for c, t in whole.items()}
     assert {r.conv_id for r in chat.format_chats(turns).collect()} == set(range(12))
+
+
+def test_stages_treat_rows_without_id_or_with_equal_ids_as_documents(spark, tmp_path):
+    rng = random.Random(6)
+    a, b, c, d, item = (words(rng, 80) for _ in range(5))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def after(stage, *rows):
+        docs = frame(spark, rows, sources=("a",))
+        return sorted(((r.doc_id, r.text) for r in stage(spark, docs, str(tmp_path)).collect()), key=str)
+
+    rows = [(None, a), (None, b), (1, c), (1, d)]
+    for stage in (corpus_pipeline.one_of_each, corpus_pipeline.unseen_by_benchmarks, corpus_pipeline.without_personal_data,
+                  corpus_pipeline.weighted_mix):
+        assert after(stage, *rows) == sorted(rows, key=str)
+    assert after(corpus_pipeline.one_of_each, (None, a), (None, a), (2, b), (None, b), (2, b), (1, b)) == [(1, b), (None, a)]
+    assert after(corpus_pipeline.unseen_by_benchmarks, (None, item), (None, a), (1, item), (1, b)) == [(1, b), (None, a)]
