@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from tenderlens.session import checkpoint_dir
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
-SLICE_CHARS = 1 << 23
+SLICE_CHARS = 1 << 22
 CACHED_CHUNKS = 500_000
 _AT_ONCE = 4096
 _chunk_ends = re.compile(r"(?<=\S)(?= )")
@@ -75,6 +76,9 @@ class Aligner:
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(k) else p.replace("▁", " ").encode()
                         for k in range(self.b.get_piece_size()) for p in [self.b.id_to_piece(k)]]
         self.a_lengths, self.b_lengths = (np.array([*map(len, x)]) for x in (self.a_bytes, self.b_bytes))
+        self.ids = max(len(self.a_bytes), len(self.b_bytes))
+        self.written = [f"{k}{mark}" for mark in ",|;" for k in range(self.ids)]
+        self.written_lengths = np.array([*map(len, self.written)])
         self.clear()
 
     def clear(self) -> None:
@@ -85,7 +89,7 @@ class Aligner:
 
     def learn(self, chunks: Iterable[str]) -> None:
         """Align the chunks that are new."""
-        new = [c for c in dict.fromkeys(chunks) if c not in self.number]
+        new = set(chunks).difference(self.number)
         joinable = [c for c in new if not c[-1].isspace()]  # the next chunk's space would meet the one at the end
         sizes, pairs = [self.sizes], [self.pairs]
         for k in range(0, len(joinable), _AT_ONCE):
@@ -99,9 +103,9 @@ class Aligner:
         text = " x" + "".join(chunks)  # a known chunk first, so that all others follow a word
         raw = text.encode()
         found = self.a.encode(text, add_special_tokens=False)
-        a, spans = np.array(found.ids), np.array(found.offsets).reshape(-1, 2)
-        pieces = [(p.id, p.begin, p.end) for p in self.b.encode(text[1:], return_type="proto").pieces]
-        b, begins, ends = np.array(pieces).reshape(-1, 3).T
+        a, spans = np.array(found.ids), np.fromiter(chain.from_iterable(found.offsets), np.int64).reshape(-1, 2)
+        pieces = self.b.encode(text[1:], return_type="proto").pieces
+        b, begins, ends = np.array([[p.id for p in pieces], [p.begin for p in pieces], [p.end for p in pieces]])
         if (b"".join(map(self.a_bytes.__getitem__, a.tolist())) != raw
                 or b"".join(map(self.b_bytes.__getitem__, b.tolist())) != raw):
             if len(chunks) == 1:
@@ -117,11 +121,13 @@ class Aligner:
 
         cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
         a_cuts, b_cuts = np.searchsorted(a_ends, cuts) + 1, np.searchsorted(b_ends, cuts) + 1
-        a_text, b_text = [*map(str, a.tolist())], [*map(str, b.tolist())]
-        groups, i, k = [], 0, 0
-        for i_end, k_end in zip(a_cuts.tolist(), b_cuts.tolist()):
-            groups.append(f"{','.join(a_text[i:i_end])}|{','.join(b_text[k:k_end])}")
-            i, k = i_end, k_end
+        marked_a, marked_b = a.copy(), b.copy()  # numbers of an id followed by a comma, a bar or a semicolon
+        marked_a[a_cuts - 1] += self.ids
+        marked_b[b_cuts - 1] += 2 * self.ids
+        in_order = np.empty(len(a) + len(b), np.int64)
+        in_order[np.arange(len(a)) + np.append(0, b_cuts)[np.searchsorted(cuts, a_ends)]] = marked_a
+        in_order[np.arange(len(b)) + a_cuts[np.searchsorted(cuts, b_ends)]] = marked_b
+        written = "".join(map(self.written.__getitem__, in_order.tolist()))
 
         low = np.searchsorted(b_ends, a_ends - self.a_lengths[a], "right")
         partners = np.searchsorted(b_ends - self.b_lengths[b], a_ends) - low
@@ -132,7 +138,8 @@ class Aligner:
         edges = np.cumsum([2, *(len(c.encode()) for c in chunks)])
         i, k, g = (np.searchsorted(x, edges, "right") for x in (a_ends, b_ends, cuts))
         at_link = np.append(0, links)[i]
-        texts = [";".join(groups[s:e]) for s, e in zip(g[:-1].tolist(), g[1:].tolist())]
+        at_char = np.append(0, np.cumsum(self.written_lengths[in_order]))[i + k].tolist()
+        texts = [written[s:e - 1] for s, e in zip(at_char, at_char[1:])]
         pairs.append(linked[at_link[0]:])
         self._keep(chunks, texts, np.diff(np.stack([i, k, g, at_link], 1), axis=0), sizes)
 
@@ -163,14 +170,14 @@ def _aligned_slice(aligner: Aligner, number: int, ids: pa.Array, texts: list[str
     chunks = [_chunk_ends.split(" " + t) if t else [] for t in texts]
     if len(aligner.number) > CACHED_CHUNKS:
         aligner.clear()
-    aligner.learn(c for parts in chunks for c in parts)
+    aligner.learn(chain.from_iterable(chunks))
     numbers = [[*map(aligner.number.__getitem__, parts)] for parts in chunks]
     groups = [[aligner.groups[k] for k in parts] for parts in numbers]
     numbers = [[] if None in found else parts for parts, found in zip(numbers, groups)]
     texts = ["" if None in found else ";".join(found) for found in groups]
 
     owner = np.repeat(np.arange(len(numbers)), [*map(len, numbers)])
-    chunk = np.fromiter((k for parts in numbers for k in parts), np.int64, len(owner))
+    chunk = np.fromiter(chain.from_iterable(numbers), np.int64, len(owner))
     sizes = np.zeros((len(numbers), 4), np.int64)
     np.add.at(sizes, owner, aligner.sizes[chunk])
     n = aligner.sizes[chunk, 3]
