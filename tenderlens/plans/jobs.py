@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tenderlens.operators import (approx, bidding, enrich, entities, graph, market, merge, models, profile,
                                   rankings, registry, trends)
 from tenderlens.plans import ingest, pipeline, report
-from tenderlens.streaming import deal_stream
+from tenderlens.streaming import bid_stream, deal_stream
 from tenderlens.plans.params import AS_OF, SEARCH_TERM, report_subjects
-from tenderlens.sources.tables import Store, save_table
+from tenderlens.sources.tables import DEAL_BIDS, Store, save_table
 
 
 # Market aggregations -------------------------------------------------------
@@ -379,28 +379,41 @@ def approx_top_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streaming -----------------------------------------------------------------
 
-def _run_deal_stream(spark: SparkSession, folder: str) -> str:
-    """Stream the store's landed deal pages through the incremental load and
-    return the state folder."""
-    s = Store(spark, folder)
-    state = deal_stream.stream_state_folder(spark, "deal-stream")
-    q = deal_stream.start_deal_stream(spark, f"{folder}/deal_pages.parquet", f"{state}/state", f"{state}/checkpoint",
-                                      s.tender_results)
-    q.awaitTermination()
-    return f"{state}/state"
+def _streamed_deals(spark: SparkSession, folder: str) -> DataFrame:
+    """The deal table after streaming the store's landed deal pages."""
+    s, out = Store(spark, folder), deal_stream.stream_state_folder(spark, "deal-stream")
+    pages = f"{folder}/deal_pages[.]parquet"  # a pattern matches one file as well as a folder of them
+    deal_stream.start_deal_stream(spark, pages, f"{out}/state", f"{out}/checkpoint", s.tender_results).awaitTermination()
+    return deal_stream.current_deals(spark, f"{out}/state", s.tender_results)
 
 
 def incremental_deal_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    state = _run_deal_stream(spark, folder)
-    return deal_stream.latest(spark, state, deal_stream.DEALS).select(*ingest.DEAL_OUTPUT)
+    return _streamed_deals(spark, folder).select(*ingest.DEAL_OUTPUT)
 
 
 def streaming_provider_wins(spark: SparkSession, folder: str) -> DataFrame:
-    return deal_stream.latest(spark, _run_deal_stream(spark, folder), deal_stream.PROVIDERS)
+    return deal_stream.provider_wins(_streamed_deals(spark, folder))
 
 
 def streaming_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
-    return deal_stream.latest(spark, _run_deal_stream(spark, folder), deal_stream.MONTHS).orderBy("month")
+    return deal_stream.monthly_volume(_streamed_deals(spark, folder))
+
+
+def _streamed_bids(spark: SparkSession, folder: str) -> DataFrame:
+    """The store's published bids, landed by a stream."""
+    out = deal_stream.stream_state_folder(spark, "bid-stream")
+    bid_stream.start_bid_stream(spark, f"{folder}/deal_bids[.]parquet", f"{out}/bids", f"{out}/checkpoint").awaitTermination()
+    return spark.read.schema(DEAL_BIDS).parquet(f"{out}/bids")
+
+
+def bid_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts of bids that came at most 24 hours apart."""
+    return bid_stream.bid_bursts(_streamed_bids(spark, folder))
+
+
+def quiet_deals(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert for each deal that drew no bid for a week."""
+    return bid_stream.quiet_deals(_streamed_bids(spark, folder))
 
 
 # Report --------------------------------------------------------------------

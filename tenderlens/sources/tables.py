@@ -142,6 +142,8 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+LANDED = ("deal_pages", "listing_pages", "detail_docs", "deal_bids")
+
 # Values of columns that an older table may lack; others are NULL.
 DEFAULTS: dict[str, dict[str, object]] = {
     "tender_results": {"provider_name": "", "customer_name": "", "start_cost": 0, "deal_cost": 0},
@@ -172,8 +174,10 @@ def table_path(folder: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one stored table of a store folder."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read one table of a store folder. Landed feeds are read with their declared
+    schema, whatever columns a file adds or lacks."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in LANDED else spark.read
+    return reader.parquet(table_path(folder, name))
 
 
 def save_table(df: DataFrame, folder: str, name: str, cluster: bool = False) -> DataFrame:

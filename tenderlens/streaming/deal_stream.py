@@ -1,35 +1,19 @@
 """Incremental deal loading with Structured Streaming.
 
-Landed deal pages are read as a file stream; each micro-batch is applied in
-``foreachBatch`` with exactly the rules of the batch deal load. State lives
-under a state folder:
-
-* the deal table is merge-on-read: a batch writes only the new rows of the
-  deals it touched (``deals/delta/v<batch id>``); readers reduce the newest
-  base with the later deltas using the same first/last-delivery rules, and
-  every few batches a compaction writes a new base
-  (``deals/base/v<batch id>``) partitioned by a hash bucket of ``deal_id``,
-  so a batch reads only the buckets its deals fall in and never rewrites
-  the whole table;
-* the two aggregates (wins and volume per provider, tenders and volume per
-  month) are small and are written whole as versions ``v<batch id>``;
-* batch ``k`` builds its outputs from state older than ``k`` only, so a batch
-  replayed after a crash rewrites the same files from the same input and
-  changes nothing;
-* the stream's checkpoint records which files were consumed, so a restart
-  resumes without skipping or repeating a landed row;
-* every deal row keeps the arrival order of its first and last delivery, so
-  the result does not depend on how pages are split into batches, or in
-  which order their files land;
-* the aggregates are maintained from deltas: each touched deal retracts its
-  old contribution and adds its new one, so a re-delivery that changes a cost
-  replaces it instead of adding to it, and a late deal counts in its month.
+Landed deal pages are read as a file stream, and every micro-batch goes through
+the parsing and checks of the batch load. What it accepts, what it rejects and a run
+log row land as plain Parquet in folders named after the batch, so a batch replayed
+after a crash overwrites its own files and changes nothing. The stream's checkpoint
+records which files were consumed.
+
+Accepted deliveries keep their arrival order. The deal table is their reduction
+together with the stored deals, so neither the batch boundaries nor the order in which
+files land change it; wins per provider and volume per month are computed from it.
 """
 
 from __future__ import annotations
 
 import os
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,136 +28,40 @@ from tenderlens.sources import feeds
 from tenderlens.session import checkpoint_dir
 from tenderlens.sources.tables import DEAL_PAGES
 
-DEALS, PROVIDERS, MONTHS, REJECTS, RUNS = "deals", "provider_wins", "monthly_volume", "rejects", "runs"
-_VERSION = re.compile(r"^v(\d+)$")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    """Committed versions (those with a success marker) of a state table."""
-    fs, p = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        m = _VERSION.match(st.getPath().getName())
-        if m and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
-
-
-def _version_path(folder: str, v: int) -> str:
-    return f"{folder}/v{v:012d}"
-
-
-def _state_before(spark: SparkSession, folder: str, batch_id: int) -> str | None:
-    older = [v for v in _versions(spark, folder) if v < batch_id]
-    return _version_path(folder, older[-1]) if older else None
-
-
-def latest(spark: SparkSession, state: str, table: str) -> DataFrame:
-    """The newest committed version of a state table (the deal table is
-    reduced from its base and deltas)."""
-    if table == DEALS:
-        return deal_state(spark, state)
-    folder = f"{state}/{table}"
-    vs = _versions(spark, folder)
-    if not vs:
-        raise FileNotFoundError(f"no committed version under {folder}")
-    return spark.read.parquet(_version_path(folder, vs[-1]))
-
-
+ACCEPTED, REJECTS, RUNS = "accepted", "rejects", "runs"
 ARRIVAL_TYPE = "struct<fetched_at:timestamp,run_id:string,page:int,position:int>"
-STATE_BUCKETS = 64
-COMPACT_EVERY = 8
 
 
-def initial_state(stored_deals: DataFrame) -> DataFrame:
-    """Stored deals as stream state: stored rows come before any delivery."""
-    first = F.struct(F.lit(0).alias("o"), F.lit(None).cast(ARRIVAL_TYPE).alias("s"))
-    return (_stored_deals(stored_deals)
-            .withColumn("first_seq", first)
-            .withColumn("last_seq", F.col("first_seq")))
+def stored_rows(stored_deals: DataFrame) -> DataFrame:
+    """Stored deals as deliveries that came before any fed one."""
+    first = F.struct(F.lit(0).alias("fed"), F.lit(None).cast(ARRIVAL_TYPE).alias("seq"))
+    return _stored_deals(stored_deals).withColumn("arrival", first)
 
 
 def fed_rows(accepted: DataFrame) -> DataFrame:
-    """Accepted deliveries as state rows (each its own first and last delivery)."""
-    fed = accepted.select(
+    """Accepted deliveries with their arrival order."""
+    return accepted.select(
         "deal_id", "provider_stir", F.col("fetched_at").alias("scraped_at"),
         *[F.col(c) if c != "raw_data" else F.col("raw").alias("raw_data") for c in LAST_WINS],
-        F.struct(F.lit(1).alias("o"), F.col("seq").alias("s")).alias("first_seq"))
-    return fed.withColumn("last_seq", F.col("first_seq"))
-
+        F.struct(F.lit(1).alias("fed"), "seq").alias("arrival"))
 
-def reduce_state(rows: DataFrame) -> DataFrame:
-    """One row per deal from any number of state rows, order-independent: the
-    earliest delivery (stored rows first) keeps provider_stir and scraped_at,
-    the latest sets every other column."""
-    agg = rows.groupBy("deal_id").agg(
-        F.min_by(F.struct("provider_stir", "scraped_at"), "first_seq").alias("_f"),
-        F.max_by(F.struct(*LAST_WINS), "last_seq").alias("_l"),
-        F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq"))
-    cols = []
-    for c in DEAL_COLUMNS:
-        if c == "deal_id":
-            cols.append(F.col(c))
-        elif c in ("provider_stir", "scraped_at"):
-            cols.append(F.col(f"_f.{c}").alias(c))
-        else:
-            cols.append(F.col(f"_l.{c}").alias(c))
-    return agg.select(*cols, "first_seq", "last_seq")
 
+def reduce_deliveries(rows: DataFrame) -> DataFrame:
+    """One row per deal: the first delivery keeps ``provider_stir`` and
+    ``scraped_at``, the last one sets every other column."""
+    found = rows.groupBy("deal_id").agg(
+        F.min_by(F.struct("provider_stir", "scraped_at"), "arrival").alias("first"),
+        F.max_by(F.struct(*LAST_WINS), "arrival").alias("last"))
+    return found.select("deal_id", "first.*", "last.*").select(*DEAL_COLUMNS)
 
-def merge_state(state: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Merge accepted deliveries into state rows by deal_id."""
-    fed = fed_rows(accepted)
-    return reduce_state(state.select(*fed.columns).unionByName(fed))
 
-
-def _bucket(col: str = "deal_id") -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(STATE_BUCKETS)).cast("int")
-
-
-def _deal_layout(spark: SparkSession, state: str, before: int | None) -> tuple[str | None, list[str]]:
-    """Newest base older than ``before`` and the deltas after it."""
-    limit = (lambda v: v < before) if before is not None else (lambda v: True)
-    bases = [v for v in _versions(spark, f"{state}/{DEALS}/base") if limit(v)]
-    base = bases[-1] if bases else None
-    deltas = [v for v in _versions(spark, f"{state}/{DEALS}/delta")
-              if limit(v) and (base is None or v > base)]
-    return ((_version_path(f"{state}/{DEALS}/base", base) if base is not None else None),
-            [_version_path(f"{state}/{DEALS}/delta", v) for v in deltas])
-
-
-def _state_rows(spark: SparkSession, state: str, stored_deals: DataFrame, before: int | None,
-                buckets: list[int] | None = None) -> DataFrame:
-    """Unreduced state rows (base plus deltas), optionally only some buckets."""
-    base_path, deltas = _deal_layout(spark, state, before)
-    if base_path is None:
-        rows = initial_state(stored_deals)
-        if buckets is not None:
-            rows = rows.where(_bucket().isin(buckets))
-    else:
-        base = spark.read.parquet(base_path)
-        if buckets is not None:
-            base = base.where(F.col("_bucket").isin(buckets))
-        rows = base.drop("_bucket")
-    for d in deltas:
-        rows = rows.unionByName(spark.read.parquet(d))
-    return rows
-
-
-def deal_state(spark: SparkSession, state: str, stored_deals: DataFrame | None = None) -> DataFrame:
-    """The current deal table of a stream's state (base reduced with deltas)."""
-    base_path, _ = _deal_layout(spark, state, None)
-    if base_path is None and stored_deals is None:
-        raise FileNotFoundError(f"no committed deal state under {state}")
-    return reduce_state(_state_rows(spark, state, stored_deals, None)).drop("first_seq", "last_seq")
+def current_deals(spark: SparkSession, state: str, stored_deals: DataFrame) -> DataFrame:
+    """The deal table after all batches so far. Stored deals that no batch
+    touches pass through without a shuffle where few deals were fed."""
+    fed = spark.read.parquet(f"{state}/{ACCEPTED}").drop("batch")
+    stored, ids = stored_rows(stored_deals), fed.select("deal_id").distinct()
+    touched = stored.join(ids, "deal_id", "left_semi").unionByName(fed)
+    return stored.join(ids, "deal_id", "left_anti").select(*DEAL_COLUMNS).unionByName(reduce_deliveries(touched))
 
 
 def provider_wins(deals: DataFrame) -> DataFrame:
@@ -190,90 +78,43 @@ def monthly_volume(deals: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("tenders"), M.exact_volume().alias("volume")))
 
 
-def _apply_delta(current: DataFrame, old: DataFrame, new: DataFrame, key: str,
-                 count_col: str, key_expr, where) -> DataFrame:
-    """Retract the old contributions of touched deals, add the new ones."""
-    def contrib(df: DataFrame, sign: int) -> DataFrame:
-        return df.where(where).select(key_expr.alias(key), F.lit(sign).alias("_n"),
-                                      (F.col("deal_cost") * sign).alias("_v"))
-    delta = (contrib(new, 1).unionByName(contrib(old, -1))
-             .groupBy(key).agg(F.sum("_n").alias("_dn"), F.sum("_v").alias("_dv")))
-    j = current.join(delta, key, "full_outer")
-    out = j.select(key,
-                   (F.coalesce(F.col(count_col), F.lit(0)) + F.coalesce(F.col("_dn"), F.lit(0)))
-                   .cast("long").alias(count_col),
-                   (F.coalesce(F.col("volume"), F.lit(0)) + F.coalesce(F.col("_dv"), F.lit(0)))
-                   .cast("decimal(28,2)").alias("volume"))
-    return out.where(F.col(count_col) != 0)
-
-
-def _write_version(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(_version_path(folder, batch_id))
-
-
-def apply_batch(spark: SparkSession, pages: DataFrame, batch_id: int, state: str,
-                stored_deals: DataFrame, compact_every: int = COMPACT_EVERY) -> None:
-    """Apply one batch of landed pages: write the touched deals as delta
-    ``batch_id``, the updated aggregates, rejects and a run log row, and
-    compact the deal state when due."""
-    prov_dir, month_dir = f"{state}/{PROVIDERS}", f"{state}/{MONTHS}"
-    prov_path = _state_before(spark, prov_dir, batch_id)
-    if prov_path is None:
-        base_prov, base_month = provider_wins(stored_deals), monthly_volume(stored_deals)
-    else:
-        base_prov = spark.read.parquet(prov_path)
-        base_month = spark.read.parquet(_state_before(spark, month_dir, batch_id))
-    pages = pages.persist()
-    scanned = feeds.scan_deal_feed(pages).persist()
-    parsed = parse_deals(scanned.where("deal_id is not null"))
-    construction = parsed.where(F.col("tier").isNotNull())
-    accepted = construction.where(F.col("reason").isNull()).persist()
-    load = ingest.DealLoad(records=scanned, parsed=parsed, rejects=construction.where(F.col("reason").isNotNull()),
-                           accepted=accepted, deals=None, companies=None)
-    touched = accepted.select("deal_id").distinct().withColumn("_bucket", _bucket()).persist()
-    # Only the hash buckets of touched deals are read (at most STATE_BUCKETS ids).
-    buckets = sorted(r[0] for r in touched.select("_bucket").distinct().collect())
-    current = reduce_state(_state_rows(spark, state, stored_deals, batch_id, buckets)
-                           .join(touched.select("deal_id"), "deal_id", "left_semi"))
-    current = current.persist()
-    new = merge_state(current, accepted)
-    _write_version(new, f"{state}/{DEALS}/delta", batch_id)
-    new = spark.read.parquet(_version_path(f"{state}/{DEALS}/delta", batch_id))
-    prov = _apply_delta(base_prov, current, new, "provider_stir", "wins", F.col("provider_stir"),
-                        F.col("provider_stir").isNotNull())
-    months = _apply_delta(base_month, current, new, "month", "tenders", M.month(),
-                          F.col("deal_date").isNotNull())
-    _write_version(prov, prov_dir, batch_id)
-    _write_version(months, month_dir, batch_id)
-    (ingest.deal_rejects(load).withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").parquet(f"{state}/{REJECTS}/batch={batch_id}"))
-    stats = ingest.deal_run_stats(pages, load, current.drop("first_seq", "last_seq"))
-    (ingest.run_log_rows(stats, pages, "etender").withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").parquet(f"{state}/{RUNS}/batch={batch_id}"))
-    base_path, deltas = _deal_layout(spark, state, batch_id + 1)
-    if base_path is None or len(deltas) >= compact_every:
-        compacted = reduce_state(_state_rows(spark, state, stored_deals, batch_id + 1))
-        (compacted.withColumn("_bucket", _bucket()).repartition("_bucket")
-         .write.mode("overwrite").partitionBy("_bucket")
-         .parquet(_version_path(f"{state}/{DEALS}/base", batch_id)))
-    for df in (current, touched, accepted, scanned, pages):
-        df.unpersist()
-
-
-def start_deal_stream(spark: SparkSession, landing: str, state: str, checkpoint: str,
-                      stored_deals: DataFrame, glob: str = "*.parquet",
-                      max_files_per_trigger: int | None = None,
-                      available_now: bool = True) -> StreamingQuery:
-    """Start the incremental deal load over a landing folder of page files."""
-    reader = spark.readStream.schema(DEAL_PAGES).option("pathGlobFilter", glob)
+def apply_batch(spark: SparkSession, pages: DataFrame, batch_id: int, state: str, stored_deals: DataFrame) -> None:
+    """Write what one batch of landed pages brings: accepted deliveries, rejects
+    and a run log row per run."""
+    staging = stream_state_folder(spark, "parsed-batch")
+    parse_deals(feeds.scan_deal_feed(pages)).write.parquet(staging)
+    records = spark.read.parquet(staging)
+    parsed = records.where("deal_id is not null")
+    construction = parsed.where("tier is not null")
+    load = ingest.DealLoad(records=records, parsed=parsed, rejects=construction.where("reason is not null"),
+                           accepted=construction.where("reason is null"), deals=None, companies=None)
+
+    def write(rows: DataFrame, name: str) -> None:
+        rows.write.mode("overwrite").parquet(f"{state}/{name}/batch={batch_id}")
+
+    write(fed_rows(load.accepted), ACCEPTED)
+    write(ingest.deal_rejects(load), REJECTS)
+    earlier = spark.read.parquet(f"{state}/{ACCEPTED}").where(F.col("batch") < batch_id).select("deal_id")
+    stats = ingest.deal_run_stats(pages, load, stored_deals.select("deal_id").unionByName(earlier))
+    write(ingest.run_log_rows(stats, pages, "etender"), RUNS)
+
+
+def start_deal_stream(spark: SparkSession, landing: str, state: str, checkpoint: str, stored_deals: DataFrame,
+                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the incremental deal load over landed page files. ``landing`` is a
+    folder of them, or a pattern that matches folders or files."""
+    reader = spark.readStream.schema(DEAL_PAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    pages = reader.parquet(landing)
+    # Readable before the first batch, and when nothing has landed.
+    no_pages = spark.createDataFrame([], DEAL_PAGES)
+    nothing = fed_rows(parse_deals(feeds.scan_deal_feed(no_pages)))
+    nothing.write.mode("ignore").parquet(f"{state}/{ACCEPTED}/batch=-1")
 
     def run(batch: DataFrame, batch_id: int) -> None:
         apply_batch(batch.sparkSession, batch, batch_id, state, stored_deals)
 
-    writer = pages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    writer = reader.parquet(landing).writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

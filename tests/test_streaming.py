@@ -1,97 +1,91 @@
-"""The incremental deal stream equals the batch load, across stops, restarts,
-replays and out-of-order landing."""
+"""The streams equal batch computations, across stops, restarts, replays and
+out-of-order landing."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
-import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-
 from pyspark.sql import functions as F
 
 from tenderlens.plans import ingest
-from tenderlens.sources.tables import Store
-from tenderlens.streaming import deal_stream
+from tenderlens.sources.tables import DEAL_BIDS, DEAL_PAGES, Store
+from tenderlens.streaming import bid_stream, deal_stream
 from tests.conftest import assert_same_rows, data_dir
 
 COLS = list(ingest.DEAL_OUTPUT)
+PAGES = pa.schema([("run_id", pa.string()), ("page", pa.int32()), ("body", pa.string()), ("fetched_at", pa.timestamp("us"))])
+BIDS = pa.schema([("deal_id", pa.int64()), ("bidder_stir", pa.string()), ("offered_cost", pa.decimal128(18, 2)),
+                  ("submitted_at", pa.timestamp("us"))])
 
 
-def _land(pages, folder, name, cond):
-    """Land the selected pages as one Parquet file in the landing folder."""
-    os.makedirs(folder, exist_ok=True)
-    table = pa.Table.from_pylist([r.asDict() for r in pages.where(cond).collect()],
-                                 schema=pa.schema([("run_id", pa.string()), ("page", pa.int32()),
-                                                   ("body", pa.string()), ("fetched_at", pa.timestamp("us"))]))
-    pq.write_table(table, os.path.join(folder, f"{name}.parquet"))
-
-
-def _run(spark, landing, state, checkpoint, store):
-    q = deal_stream.start_deal_stream(spark, landing, state, checkpoint, store.tender_results,
-                                      glob="*.parquet")
-    q.awaitTermination()
+def _land(rows, path, schema=PAGES):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([r if isinstance(r, dict) else r.asDict() for r in rows], schema=schema), path)
 
 
-def test_stream_with_restart_equals_batch(spark):
+def test_stream_with_restart_equals_batch(spark, tmp_path):
     store = Store(spark, data_dir("sf0.001"))
     pages = store.deal_pages
     batch = ingest.deal_load(pages, store.tender_results, store.companies).deals.select(*COLS)
-    root = tempfile.mkdtemp(prefix="stream-")
-    landing, state, ck = f"{root}/landing", f"{root}/state", f"{root}/ck"
-    # Later pages land first; the rest arrive after the stream has stopped.
-    _land(pages, landing, "late", F.col("page") > 5)
-    _run(spark, landing, state, ck, store)
-    _land(pages, landing, "early", F.col("page") <= 5)
-    _run(spark, landing, state, ck, store)
-    got = deal_stream.latest(spark, state, deal_stream.DEALS).select(*COLS)
-    assert_same_rows(got.collect(), batch.collect())
-    wins = deal_stream.latest(spark, state, deal_stream.PROVIDERS)
-    assert_same_rows(wins.collect(), deal_stream.provider_wins(batch).collect())
-    months = deal_stream.latest(spark, state, deal_stream.MONTHS)
-    assert_same_rows(months.collect(), deal_stream.monthly_volume(batch).collect())
-
-
-def test_replayed_batch_changes_nothing(spark):
+
+    def run(landing):
+        deal_stream.start_deal_stream(spark, landing, f"{tmp_path}/state", f"{tmp_path}/ck", store.tender_results,
+                                      max_files_per_trigger=1).awaitTermination()
+        return deal_stream.current_deals(spark, f"{tmp_path}/state", store.tender_results)
+
+    # Nothing has landed, then later pages in two files, and the rest after the stream has stopped.
+    os.makedirs(f"{tmp_path}/pages.parquet")
+    assert run(f"{tmp_path}/pages[.]parquet").count() == store.tender_results.count()
+    _land(pages.where("page > 8").collect(), f"{tmp_path}/pages.parquet/a.parquet")
+    _land(pages.where("page between 6 and 8").collect(), f"{tmp_path}/pages.parquet/b.parquet")
+    run(f"{tmp_path}/pages[.]parquet")
+    _land(pages.where("page <= 5").collect(), f"{tmp_path}/pages.parquet/c.parquet")
+    got = run(f"{tmp_path}/pages[.]parquet")
+    assert_same_rows(got.select(*COLS).collect(), batch.collect())
+    assert_same_rows(deal_stream.provider_wins(got).collect(), deal_stream.provider_wins(batch).collect())
+    assert_same_rows(deal_stream.monthly_volume(got).collect(), deal_stream.monthly_volume(batch).collect())
+    logged = spark.read.parquet(f"{tmp_path}/state/runs").agg(F.sum("records_inserted")).first()[0]
+    assert logged == batch.count() - store.tender_results.count()
+
+
+def test_single_file_and_replayed_batch(spark, tmp_path):
     store = Store(spark, data_dir("sf0.001"))
-    root = tempfile.mkdtemp(prefix="replay-")
-    pages = store.deal_pages
-    first, second = pages.where(F.col("page") <= 3), pages.where(F.col("page") > 3)
-    deal_stream.apply_batch(spark, first, 0, root, store.tender_results)
-    deal_stream.apply_batch(spark, second, 1, root, store.tender_results)
-    once = deal_stream.latest(spark, root, deal_stream.DEALS).collect()
-    deal_stream.apply_batch(spark, second, 1, root, store.tender_results)
-    twice = deal_stream.latest(spark, root, deal_stream.DEALS).collect()
-    assert_same_rows(once, twice)
+    _land(store.deal_pages.where("page <= 3").collect(), f"{tmp_path}/pages.parquet")
+    state = f"{tmp_path}/state"
+    deal_stream.start_deal_stream(spark, f"{tmp_path}/pages[.]parquet", state, f"{tmp_path}/ck", store.tender_results).awaitTermination()
+    once = deal_stream.current_deals(spark, state, store.tender_results).collect()
+    deal_stream.apply_batch(spark, store.deal_pages.where("page <= 3"), 0, state, store.tender_results)
+    assert_same_rows(once, deal_stream.current_deals(spark, state, store.tender_results).collect())
 
 
-def test_compacted_state_equals_batch(spark):
-    store = Store(spark, data_dir("sf0.001"))
-    pages = store.deal_pages
-    batch = ingest.deal_load(pages, store.tender_results, store.companies).deals.select(*COLS)
-    root = tempfile.mkdtemp(prefix="compact-")
-    # Four batches, newest pages first, compacting after every second delta.
-    for k, (lo, hi) in enumerate([(8, 99), (5, 7), (3, 4), (0, 2)]):
-        part = pages.where(F.col("page").between(lo, hi))
-        deal_stream.apply_batch(spark, part, k, root, store.tender_results, compact_every=2)
-    assert_same_rows(deal_stream.latest(spark, root, deal_stream.DEALS).select(*COLS).collect(),
-                     batch.collect())
-    assert_same_rows(deal_stream.latest(spark, root, deal_stream.PROVIDERS).collect(),
-                     deal_stream.provider_wins(batch).collect())
-
-
-def test_batch_without_usable_deals_changes_nothing(spark):
-    import datetime as dt
-    from tenderlens.sources.tables import DEAL_PAGES
-    store = Store(spark, data_dir("sf0.001"))
-    root = tempfile.mkdtemp(prefix="empty-")
+def test_batch_without_usable_deals_changes_nothing(spark, tmp_path):
+    store, state = Store(spark, data_dir("sf0.001")), str(tmp_path)
     # Made-up landed pages holding only an error object and an empty body.
-    bad = spark.createDataFrame([("r9", 1, '{"error": 1}', dt.datetime(2026, 1, 1)),
-                                 ("r9", 2, "", dt.datetime(2026, 1, 1))], DEAL_PAGES)
-    deal_stream.apply_batch(spark, bad, 0, root, store.tender_results)
-    got = deal_stream.latest(spark, root, deal_stream.DEALS).select(*COLS)
+    bad = spark.createDataFrame([("r9", 1, '{"error": 1}', dt.datetime(2026, 1, 1)), ("r9", 2, "", dt.datetime(2026, 1, 1))], DEAL_PAGES)
+    deal_stream.apply_batch(spark, bad, 0, state, store.tender_results)
+    got = deal_stream.current_deals(spark, state, store.tender_results).select(*COLS)
     want = ingest.deal_load(bad, store.tender_results, store.companies).deals.select(*COLS)
     assert_same_rows(got.collect(), want.collect())
-    runs = spark.read.parquet(f"{root}/runs").collect()
+    runs = spark.read.parquet(f"{state}/runs").collect()
     assert [(r["run_id"], r["records_found"], r["records_inserted"]) for r in runs] == [("r9", 0, 0)]
+
+
+def test_bids_stream_in_late_and_split(spark, tmp_path):
+    day = dt.datetime(2026, 3, 1)
+    hours = [(1, " 11", 0), (1, "12", 24), (1, "11 ", 49), (1, None, 72), (1, "", 73), (2, "13", 0), (2, "13", 48), (2, "13", 24), (3, "9", 240), (4, "9", 72),
+             (1, "12", 24), (5, "8", None)]  # made-up bids, one landed twice
+    rows = [{"deal_id": d, "bidder_stir": s, "offered_cost": None, "submitted_at": None if h is None else day + dt.timedelta(hours=h)}
+            for d, s, h in hours]
+    for part in (rows[4:7], rows[7:], rows[:4]):
+        _land(part, f"{tmp_path}/bids/{len(os.listdir(tmp_path))}-{part[0]['deal_id']}-{len(part)}.parquet", BIDS)
+        bid_stream.start_bid_stream(spark, f"{tmp_path}/bids", f"{tmp_path}/out", f"{tmp_path}/ck").awaitTermination()
+    bids = spark.read.schema(DEAL_BIDS).parquet(f"{tmp_path}/out")
+    hour = lambda t: (t - day).total_seconds() / 3600
+    got = {(r.deal_id, hour(r.burst_start), hour(r.burst_end), r.bids, r.bidders) for r in bid_stream.bid_bursts(bids).collect()}
+    assert got == {(1, 0, 24, 2, 2), (1, 49, 73, 3, 1), (2, 0, 48, 3, 1), (3, 240, 240, 1, 1), (4, 72, 72, 1, 1)}
+    quiet = {(r.deal_id, hour(r.last_bid_at), hour(r.alert_at), r.bidders) for r in bid_stream.quiet_deals(bids).collect()}
+    assert quiet == {(2, 48, 216, 1), (4, 72, 240, 1)}
+    assert bid_stream.quiet_deals(bids.limit(0)).count() == 0 == bid_stream.bid_bursts(bids.limit(0)).count()
