@@ -7,8 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlens.operators import (approx, bidding, enrich, entities, graph, market, merge, models, profile,
-                                  rankings, registry, trends)
+from tenderlens.operators import (approx, bidding, comparables, cube, enrich, entities, graph, market, merge, models, profile,
+                                  rankings, registry, search, trends)
 from tenderlens.plans import ingest, pipeline, report
 from tenderlens.streaming import bid_stream, deal_stream
 from tenderlens.plans.params import AS_OF, SEARCH_TERM, report_subjects
@@ -377,6 +377,38 @@ def approx_top_customers(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_top_customers(Store(spark, folder).tender_results)
 
 
+# Searches, benchmarks and the cube -------------------------------------------
+
+def similar_company_search(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return search.similar_company_search(s.saved_searches, s.companies)
+
+
+def deal_text_search(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return search.deal_text_search(s.saved_searches, s.tender_results)
+
+
+def bidder_rating_at_bid(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return registry.bidder_rating_at_bid(s.deal_bids, s.registry_decisions)
+
+
+def comparable_contracts(spark: SparkSession, folder: str) -> DataFrame:
+    return comparables.comparable_contracts(Store(spark, folder).tender_results)
+
+
+def market_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum up all deals but those of the last day loaded, add that day, and build the
+    cube from what is stored."""
+    deals, out = Store(spark, folder).tender_results, deal_stream.stream_state_folder(spark, "market-cube")
+    last = F.lit(deals.agg(F.max(F.to_date("scraped_at"))).first()[0]).cast("date")
+    newest = F.coalesce(F.to_date("scraped_at") == last, F.lit(False))
+    cube.store_summaries(deals.where(~newest), out, "earlier")
+    cube.store_summaries(deals.where(newest), out, "last-day")
+    return cube.market_cube(spark.read.parquet(out))
+
+
 # Streaming -----------------------------------------------------------------
 
 def _streamed_deals(spark: SparkSession, folder: str) -> DataFrame:
@@ -509,6 +541,9 @@ def reference_sql() -> dict[str, str]:
     from tenderlens.operators.bidding import CO_BIDDING_PAIRS_SQL, PROVIDER_WIN_RATE_SQL
     from tenderlens.operators.enrich import ENRICH_COMPANIES_SQL, ENRICH_TENDER_REGIONS_SQL
     from tenderlens.operators.entities import CUSTOMER_DIRECTORY_SQL
+    from tenderlens.operators.comparables import COMPARABLE_CONTRACTS_SQL
+    from tenderlens.operators.registry import BIDDER_RATING_AT_BID_SQL
+    from tenderlens.operators.search import DEAL_TEXT_SEARCH_SQL
 
     subjects = SUBJECTS_SQL.replace("{n}", "3")
     as_of = AS_OF.isoformat()
@@ -565,5 +600,8 @@ def reference_sql() -> dict[str, str]:
         "co_bidding_pairs": CO_BIDDING_PAIRS_SQL,
         "provider_win_rate": PROVIDER_WIN_RATE_SQL,
         "customer_directory": CUSTOMER_DIRECTORY_SQL,
+        "bidder_rating_at_bid": BIDDER_RATING_AT_BID_SQL,
+        "comparable_contracts": COMPARABLE_CONTRACTS_SQL,
+        "deal_text_search": DEAL_TEXT_SEARCH_SQL,
     }
     return {k: v.replace("{as_of}", as_of).replace("{subjects}", subjects) for k, v in sqls.items()}

@@ -14,7 +14,8 @@ import pytest
 from tenderlens.session import build_session
 
 STORED = ("tender_results", "companies", "company_ratings", "rating_criteria", "rating_categories",
-          "scrape_logs", "deal_pages", "listing_pages", "detail_docs", "deal_bids")
+          "scrape_logs", "deal_pages", "listing_pages", "detail_docs", "deal_bids",
+          "deal_notices", "company_activities", "registry_decisions", "saved_searches")
 
 
 def data_dir(scale: str) -> str:
