@@ -53,19 +53,21 @@ def co_train(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> tuple[
     views = docs.select("doc_id", "text", page_view(docs).alias("page"), F.pmod(origin, F.lit(_ORIGINS)).alias("origin"))
     known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label"))
     labelled = views.join(F.broadcast(bounded_sample(known, "doc_id", TRAINING_ROWS)), "doc_id").checkpoint()
-    others = views.join(known, "doc_id", "left_anti").withColumn("row", F.xxhash64("doc_id", "text", "page"))  # ids may repeat
+    numbered = views.withColumn("row", F.xxhash64("doc_id", "text", "page"))  # ids may repeat
     good = labelled.agg(F.avg("label")).first()[0]
     columns = ["text", "page", "label"]
     for_text = for_page = labelled.select(*columns)
     for step in range(rounds + 1):
         models = (train(for_text, "text", F.col("label"), TEXT), train(for_page, "page", F.col("label"), PAGE, lasso=1e-3))
         if step < rounds:
-            judged = others.select("row", "origin", _probability("text", models[0]).alias("by_text"),
-                                   _probability("page", models[1]).alias("by_page")).dropDuplicates(["row"]).checkpoint()
+            # Texts are judged where they are read; only their scores meet the labels.
+            judged = (numbered.select("doc_id", "row", "origin", _probability("text", models[0]).alias("by_text"),
+                                      _probability("page", models[1]).alias("by_page"))
+                      .join(known, "doc_id", "left_anti").drop("doc_id").dropDuplicates(["row"]).checkpoint())
             by_text, by_page = (
                 spread_sample(judged.where((F.col(by) >= SURE) | (F.col(by) <= 1 - SURE)), "row", "origin", POOL_ROWS)
                 .select("row", F.lit(by).alias("by"), F.round(by).alias("label")) for by in ("by_text", "by_page"))
-            sure = (others.join(F.broadcast(by_text.unionByName(by_page)), "row").select("row", "by", *columns)
+            sure = (numbered.join(F.broadcast(by_text.unionByName(by_page)), "row").select("row", "by", *columns)
                     .dropDuplicates(["row", "by"]).checkpoint())
             for_text = labelled.select(*columns).unionByName(sure.where("by = 'by_page'").select(*columns))
             for_page = labelled.select(*columns).unionByName(sure.where("by = 'by_text'").select(*columns))

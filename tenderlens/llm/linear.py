@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.llm.words import plain_text, text_bytes, window_hashes, word_hashes
+from tenderlens.llm.words import plain_text, text_bytes, window_hashes, word_start_hashes
 
 _PACKED = "label double, truth double, held boolean, ids binary, amounts binary"
 
@@ -42,10 +42,10 @@ class NgramFeatures:
         drop = np.uint64(64 - self.bits)
         if self.plain:
             text, hashes = plain_text(text), None
-        if hashes is None:
-            hashes = word_hashes(text)
-        for first in self.starts:
-            yield word_hashes(text, first) * np.uint64(0x9E3779B97F4A7C15) >> drop
+        if hashes is None or self.starts:
+            hashes, *beginnings = word_start_hashes(text, (None, *self.starts))
+            for found in beginnings:
+                yield found * np.uint64(0x9E3779B97F4A7C15) >> drop
         for n in self.words:
             yield (window_hashes(hashes, n) + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15) >> drop
         raw = np.frombuffer(text, np.uint8)

@@ -20,18 +20,53 @@ from pyspark.sql import functions as F
 from tenderlens.llm.linear import LinearModel, NgramFeatures, bounded_sample, squash, train
 from tenderlens.llm.words import text_bytes
 
-FEATURES = NgramFeatures(words=(1,), chars=(), starts=(6,), presence=True, plain=True)
+FEATURES = NgramFeatures(words=(1,), chars=(), starts=(4, 5, 6), presence=True, plain=True)
 LEXICONS = 10
 VOTERS = LEXICONS + 2  # and two patterns; 2 ** VOTERS combinations of votes are possible
 LEAST_ODDS = 8.0
 LEAST_EVIDENCE = 18.0
-TRAINING_ROWS = 8000
+TRAINING_ROWS = 16000
 LASSO = 3e-4
 CHANCE_AGREEMENT = 0.2
 
 
+def _pack(terms: np.ndarray) -> bytes:
+    """Sorted distinct feature numbers of at most 18 bits in two bytes each, behind
+    the count of each pair of leading bits."""
+    return np.bincount(terms >> 16, minlength=4).astype("<u4").tobytes() + (terms & 0xFFFF).astype("<u2").tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    leading = np.repeat(np.arange(4) << 16, np.frombuffer(packed, "<u4", 4))
+    return np.frombuffer(packed, "<u2", offset=16) + leading
+
+
+def _patterns(text: bytes) -> int:
+    """Votes of the two patterns: shouting, and many exclamation marks."""
+    letters = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+    capitals, small = int(letters[65:91].sum()), int(letters[97:123].sum())
+    return (capitals > small) << LEXICONS | (20 * int(letters[33]) > capitals + small) << (LEXICONS + 1)
+
+
+def _terms(text: bytes) -> np.ndarray:
+    return np.unique(np.concatenate(list(FEATURES.groups(text)))).astype(np.int64)
+
+
+def packed_terms(text: Column) -> Column:
+    """All that voters look at: a text's distinct ``terms``, packed, and ``patterns``."""
+
+    @F.arrow_udf("struct<terms binary, patterns int>")
+    def pack(texts: pa.Array) -> pa.Array:
+        found = [(_pack(_terms(t)), _patterns(t)) for t in text_bytes(texts)]
+        return pa.StructArray.from_arrays([pa.array([t for t, _ in found], pa.binary()), pa.array([p for _, p in found], pa.int32())],
+                                          ["terms", "patterns"])
+
+    return pack(text)
+
+
 def mine_lexicons(labelled: DataFrame) -> np.ndarray:
-    """For each feature number, the lexicons that list it, as bits.
+    """For each feature number, the lexicons that list it, as bits, from rows with
+    ``toxic`` and packed ``terms``.
 
     A term is listed when labelled toxic texts hold it at ``LEAST_ODDS`` times
     the rate of others and a likelihood-ratio test rules out chance; terms are
@@ -40,15 +75,15 @@ def mine_lexicons(labelled: DataFrame) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros((2, 1 << FEATURES.bits), np.int64)
         for batch in batches:
-            for toxic, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
-                found[int(toxic), np.unique(np.concatenate(list(FEATURES.groups(text))))] += 1
+            for toxic, terms in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                found[int(toxic), _unpack(terms)] += 1
         seen = np.flatnonzero(found.any(0))
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(found[1, seen]), pa.array(found[0, seen])],
                                          ["term", "toxic", "other"])
 
     totals = labelled.groupBy("toxic").count().collect()
     n = {r["toxic"]: r["count"] for r in totals}
-    terms = (labelled.select("toxic", "text").mapInArrow(count, "term long, toxic long, other long")
+    terms = (labelled.select("toxic", "terms").mapInArrow(count, "term long, toxic long, other long")
              .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
              .where("toxic > 0").toPandas())  # at most one row per feature number
     share = max(1, n.get(1, 0)) / max(1, sum(n.values()))
@@ -63,21 +98,14 @@ def mine_lexicons(labelled: DataFrame) -> np.ndarray:
     return lexicons
 
 
-def votes(text: Column, lexicons: np.ndarray) -> Column:
+def votes(terms: Column, patterns: Column, lexicons: np.ndarray) -> Column:
     """Which voters fire on a text, as bits."""
 
     @F.arrow_udf("int")
-    def vote(texts: pa.Array) -> pa.Array:
-        found = []
-        for t in text_bytes(texts):
-            fired = int(np.bitwise_or.reduce(lexicons[np.concatenate(list(FEATURES.groups(t)))], initial=0))
-            letters = np.bincount(np.frombuffer(t, np.uint8), minlength=256)
-            capitals, small = int(letters[65:91].sum()), int(letters[97:123].sum())
-            fired |= (capitals > small) << LEXICONS | (20 * int(letters[33]) > capitals + small) << (LEXICONS + 1)
-            found.append(fired)
-        return pa.array(found, pa.int32())
+    def vote(packed: pa.Array, fired: pa.Array) -> pa.Array:
+        return pa.array([int(np.bitwise_or.reduce(lexicons[_unpack(t)], initial=f)) for t, f in zip(packed.to_pylist(), fired.to_pylist())], pa.int32())
 
-    return vote(text)
+    return vote(terms, patterns)
 
 
 def label_model(combinations: np.ndarray, counts: np.ndarray, known: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -117,9 +145,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
     Without toxic labels, all texts score alike.
     """
     known = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
-    lexicons = mine_lexicons(docs.join(known, "doc_id").select("toxic", "text"))
-    fired = votes(F.col("text"), lexicons)
-    counts = (docs.select("doc_id", fired.alias("votes")).join(known, "doc_id", "left")
+    # Terms meet the labels by a shuffle at any size; whole texts stay where they are.
+    looked_at = docs.select("doc_id", packed_terms(F.col("text")).alias("p")).select("doc_id", "p.*")
+    lexicons = mine_lexicons(looked_at.select("doc_id", "terms").join(known.hint("merge"), "doc_id"))
+    counts = (looked_at.select("doc_id", votes(F.col("terms"), F.col("patterns"), lexicons).alias("votes"))
+              .join(known.hint("merge"), "doc_id", "left")
               .groupBy("votes", "toxic").count().toPandas())  # 3 * 2 ** VOTERS rows at most
     every, sure = counts.groupby("votes")["count"].sum(), counts.dropna()
     by_label = np.zeros((1 << VOTERS, 2))
@@ -133,7 +163,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
         return pa.array(probable[combination.to_numpy()])
 
     rows = (bounded_sample(docs, "doc_id", training_rows).join(known, "doc_id", "left")
-            .select("text", "toxic", posterior(fired).alias("posterior")).checkpoint())
+            .withColumn("p", packed_terms(F.col("text")))
+            .select("text", "toxic", posterior(votes(F.col("p.terms"), F.col("p.patterns"), lexicons)).alias("posterior")).checkpoint())
     return train(rows, "text", F.col("posterior"), FEATURES, truth=F.coalesce("toxic", "posterior"), lasso=LASSO)
 
 

@@ -49,7 +49,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def _piece_hashes(text: bytes, first: int | None) -> np.ndarray:
+def _piece_hashes(text: bytes, firsts: tuple[int | None, ...]) -> np.ndarray:
     raw = np.frombuffer(text, np.uint8)
     up, down = (_up, _down) if len(raw) <= PIECE else (
         _powers(_STEP, len(raw)), _powers(pow(_STEP, -1, 1 << 64), len(raw)))
@@ -57,26 +57,30 @@ def _piece_hashes(text: bytes, first: int | None) -> np.ndarray:
     np.logical_not(_is_space[raw], out=in_word[1:-1])
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     starts, ends = edges[::2], edges[1::2]
-    if first:
-        ends = np.minimum(ends, starts + first)
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_of_byte[raw] * up[:len(raw)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * down[starts])
+    return np.stack([mixed((sums[np.minimum(ends, starts + first) if first else ends] - sums[starts]) * down[starts]) for first in firsts])
 
 
 def word_hashes(text: bytes, first: int | None = None) -> np.ndarray:
-    """64-bit hash of each word of a text: a polynomial in its bytes, taken for
-    all words at once from running sums. Long texts go piece by piece, cut
-    between words. With ``first``, only so many bytes of each word count."""
+    """64-bit hash of each word of a text. With ``first``, only so many bytes of
+    each word count."""
+    return word_start_hashes(text, (first,))[0]
+
+
+def word_start_hashes(text: bytes, firsts: tuple[int | None, ...]) -> np.ndarray:
+    """Hashes of the first bytes of each word, a row for each of several lengths
+    (None: whole words): a polynomial in the bytes, taken for all words at once from
+    running sums. Long texts go piece by piece, cut between words."""
     pieces, at = [], 0
     while len(text) - at > PIECE:
         end = max(text.rfind(space, at, at + PIECE) for space in SPACES)
         if end < 0:  # a word longer than a piece
             end = min((k for space in SPACES if (k := text.find(space, at + PIECE)) >= 0), default=len(text))
-        pieces.append(_piece_hashes(text[at:end + 1], first))
+        pieces.append(_piece_hashes(text[at:end + 1], firsts))
         at = end + 1
-    pieces.append(_piece_hashes(text[at:], first))
-    return np.concatenate(pieces) if len(pieces) > 1 else pieces[0]
+    pieces.append(_piece_hashes(text[at:], firsts))
+    return np.concatenate(pieces, axis=1) if len(pieces) > 1 else pieces[0]
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
