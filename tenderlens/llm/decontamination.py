@@ -25,6 +25,7 @@ SEED_WORDS = 3
 RARE = 1e-8
 LEAST_SEEDS = 5
 MIN_SCORE = 0.5
+LEAST_WORDS = 8  # a copy is worth so many matching words, or the whole of a shorter item
 MISMATCH = GAP = 0.5
 
 _SLOTS = 22
@@ -121,7 +122,9 @@ def align(passage: list, item: list) -> tuple[float, int]:
 def benchmark_copies(docs: DataFrame, items: DataFrame, seed_words: int = SEED_WORDS,
                      min_score: float = MIN_SCORE) -> DataFrame:
     """``doc_id``, ``item_id``, ``score`` and ``passage`` of every copy found,
-    one row per document and item; clean documents have no row.
+    one row per document and item; clean documents have no row. A copy scores at
+    least ``min_score`` and matches ``LEAST_WORDS`` words or all of a shorter item,
+    so a common phrase alone is none.
 
     Rows of ``docs`` with a NULL ``doc_id`` and of ``items`` with a NULL
     ``item_id`` are left out, as are texts without words. Repeated rows give one
@@ -157,11 +160,12 @@ def benchmark_copies(docs: DataFrame, items: DataFrame, seed_words: int = SEED_W
                  pa.array(columns[2], pa.binary()).cast(pa.string()), pa.array(columns[3], pa.list_(pa.int64()))],
                 ["doc_id", "start", "passage", "seeds"])
 
-    @F.arrow_udf("score double, ends int")
+    @F.arrow_udf("score double, enough boolean")
     def alignment(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-        found = [align(t.split(), plain_text(w).split()) for t, w in zip(text_bytes(texts), text_bytes(wanted))]
-        return pa.StructArray.from_arrays([pa.array([s for s, _ in found], pa.float64()),
-                                           pa.array([e for _, e in found], pa.int32())], ["score", "ends"])
+        items = [plain_text(w).split() for w in text_bytes(wanted)]
+        scores = [align(t.split(), item)[0] for t, item in zip(text_bytes(texts), items)]
+        enough = [s * len(i) >= min(len(i), LEAST_WORDS) - 1e-9 for s, i in zip(scores, items)]
+        return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(enough, pa.bool_())], ["score", "enough"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     near = docs.mapInArrow(passages, f"doc_id {id_type}, start long, passage string, seeds array<long>").checkpoint()
@@ -169,7 +173,7 @@ def benchmark_copies(docs: DataFrame, items: DataFrame, seed_words: int = SEED_W
              .join(seeds.select("item_id", "seed"), "seed").select("doc_id", "start", "of", "item_id").distinct())
     return (near.select("doc_id", "start", "passage", F.xxhash64("passage").alias("of"))
             .join(pairs, ["doc_id", "start", "of"]).join(items.withColumnRenamed("text", "wanted"), "item_id")
-            .withColumn("found", alignment.asNondeterministic()("passage", "wanted")).where(F.col("found.score") >= min_score)
+            .withColumn("found", alignment.asNondeterministic()("passage", "wanted")).where(F.col("found.enough") & (F.col("found.score") >= min_score))
             .groupBy("doc_id", "item_id").agg(F.max(F.struct("found.score", "passage")).alias("best"))
             .select("doc_id", "item_id", "best.score", "best.passage"))
 

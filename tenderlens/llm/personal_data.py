@@ -5,6 +5,10 @@ secret key: the same entity reads the same everywhere, two entities never share
 surrogate, and no surrogate is an entity of the corpus. A surrogate keeps its
 entity's form: digits keep their grouping, letters their case, names their
 gender and script.
+
+People are found by their titles. Given and family names have surrogates of their own,
+so "Mr. John Smith" and "Mr. Smith" stay one person, and other mentions of a name found
+in a document are replaced there too.
 """
 
 from __future__ import annotations
@@ -15,16 +19,19 @@ from pyspark.sql import functions as F
 from tenderlens.session import checkpoint_dir
 
 _TITLES = {"m": "Mr|Herr|Monsieur|Señor|Г-н", "f": "Mrs|Ms|Miss|Frau|Madame|Señora|Г-жа"}
+_WORD = r"\p{Lu}[\p{L}'’]+(?:-\p{L}[\p{L}'’]+)*"
+_INITIALS = r"(?:\p{Lu}\. ?)*"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: Kinds of personal data, in the order in which they claim a stretch of text.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}(?!\w)",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])",
-    "card": r"(?<![\w.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])",
+    "card": r"(?<![\w.-])\d{4}([ -]?)(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})(?![\w-])",
     "ip": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\w)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
-    "name": rf"(?<!\w)(?:{_TITLES['m']}|{_TITLES['f']})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "phone": r"(?<![\w+])(?:\+\d(?:[ .-]?\(?\d\)?){7,14}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\w)",
+    "name": rf"(?<!\w)(?:{_TITLES['m']}|{_TITLES['f']})\.? {_INITIALS}{_WORD}(?: {_INITIALS}{_WORD})?",
 }
+_NAMES = ("given m", "given f", "family")
 #: Given names and syllables of family names, by gender and script.
 _GIVEN = {"Latin m": "Adam Boris Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leo Marco Nils Oscar Paul",
           "Latin f": "Anna Berta Clara Diana Emma Flora Greta Helen Irma Julia Karin Laura Maria Nora Olga Paula",
@@ -50,7 +57,7 @@ def kind_of(entity: Column) -> Column:
 def _same(kind: Column, entity: Column) -> Column:
     """What all spellings of an entity have in common."""
     return (F.when(kind.isin("card", "phone"), F.regexp_replace(entity, r"\D", ""))
-            .when(kind == "name", entity).otherwise(F.lower(entity)))
+            .when(kind.isin(*_NAMES), entity).otherwise(F.lower(entity)))
 
 
 def _draw(key: str, attempt: Column, place: Column | int, choices: int) -> Column:
@@ -75,23 +82,34 @@ def _surrogate(key: str, attempt: Column) -> Column:
         listed = words.split()
         return F.element_at(F.array(*map(F.lit, listed)), (_draw(key, attempt, place, len(listed)) + 1).cast("int"))
 
-    def person(script: str, gender: str) -> Column:
-        # A further attempt adds a syllable, so distinct names never run out.
-        family = F.array_join(F.transform(F.sequence(F.lit(1), attempt.cast("int") + 4), lambda k: F.element_at(
+    def syllables(script: str, n: Column) -> Column:
+        return F.array_join(F.transform(F.sequence(F.lit(1), n), lambda k: F.element_at(
             F.array(*map(F.lit, _SYLLABLES[script].split())), (_draw(key, attempt, k, 16) + 1).cast("int"))), "")
-        return F.concat(F.regexp_extract("same", r"^(\S+ )", 1), F.when(
-            F.size(F.split("same", " ")) > 2, F.concat(word(_GIVEN[f"{script} {gender}"], 0), F.lit(" "))).otherwise(""), F.initcap(family))
 
-    female, cyrillic = F.col("same").rlike(f"^(?:{_TITLES['f']})\\b"), F.col("same").rlike(r" \p{IsCyrillic}")
+    def name(script: str) -> Column:
+        # A further attempt adds a syllable, so distinct names never run out.
+        given = F.when(F.col("kind") == "given f", word(_GIVEN[f"{script} f"], 0)).otherwise(word(_GIVEN[f"{script} m"], 0))
+        return (F.when(F.col("kind") == "family", F.initcap(syllables(script, attempt.cast("int") + 4)))
+                .when(attempt == 0, given).otherwise(F.concat(given, syllables(script, F.greatest(attempt, F.lit(1)).cast("int")))))
+
+    cyrillic = F.col("same").rlike(r"^\p{IsCyrillic}")
     octets = F.concat_ws(".", *[(_draw(key, attempt, k, 254) + 1).cast("string") for k in range(4)])
     # Longer local parts after collisions: short ones have few forms.
     local = F.concat(remake(F.substring_index("same", "@", 1), "abcdefghijklmnopqrstuvwxyz"),
                      F.when(attempt > 2, attempt.cast("string")).otherwise(""))
     return (F.when(F.col("kind") == "email", F.concat(local, F.lit("@mail.example.org")))
             .when(F.col("kind") == "ip", octets).when(F.col("kind") == "secret", remake(F.col("same"), "abcdef"))
-            .when(F.col("kind") != "name", remake(F.col("same"), ""))
-            .when(cyrillic & female, person("Cyrillic", "f")).when(cyrillic, person("Cyrillic", "m"))
-            .when(female, person("Latin", "f")).otherwise(person("Latin", "m")))
+            .when(F.col("kind").isin("card", "phone"), remake(F.col("same"), ""))
+            .when(cyrillic, name("Cyrillic")).otherwise(name("Latin")))
+
+
+def _name_parts(entity: Column) -> Column:
+    """A titled name as parts with a ``kind`` and ``said``, spaces included: title
+    and initials stay as they are, the last word is the family name."""
+    gender = F.when(entity.rlike(f"^(?:{_TITLES['f']})\\b"), "given f").otherwise("given m")
+    pieces = F.regexp_extract_all(entity, F.lit(r"^\S+ |\p{Lu}\. ?|[^ .]+| "), F.lit(0))
+    return F.transform(pieces, lambda p, k: F.struct(F.when(k == F.size(pieces) - 1, "family").when(
+        (k > 0) & (F.length(p) > 1) & ~F.contains(p, F.lit(".")), gender).otherwise("kept").alias("kind"), p.alias("said")))
 
 
 def draw_surrogates(entities: DataFrame, key: str, max_attempts: int = 50) -> DataFrame:
@@ -121,7 +139,7 @@ def _in_form_of(entity: Column, surrogate: Column) -> Column:
                                    (done["next"] + 1).alias("next"))).otherwise(
         F.struct(F.concat(done["text"], c).alias("text"), done["next"].alias("next"))))["text"]
     return (F.when(F.col("kind").isin("card", "phone"), spread)
-            .when((F.col("kind") != "name") & (F.upper(entity) == entity) & (F.lower(entity) != entity), F.upper(surrogate))
+            .when(~F.col("kind").isin(*_NAMES) & (F.upper(entity) == entity) & (F.lower(entity) != entity), F.upper(surrogate))
             .otherwise(surrogate))
 
 
@@ -137,14 +155,29 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     row = F.struct(*columns).alias("row")
     private = docs.where(found).select(row, F.monotonically_increasing_id().alias("at"), F.split("text", pattern, -1).alias("between"),
                                        F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("entities")).checkpoint()
-    mentions = private.select("at", F.posexplode("entities").alias("place", "entity")).withColumn("kind", kind_of(F.col("entity")))
-    mentions = mentions.withColumn("same", _same(F.col("kind"), F.col("entity"))).checkpoint()
-    surrogates = draw_surrogates(mentions.select("kind", "same").distinct(), key)
-    told = (mentions.join(surrogates, ["kind", "same"])
-            .select("at", F.struct("place", _in_form_of(F.col("entity"), F.col("surrogate")).alias("value")).alias("said"))
-            .groupBy("at").agg(F.sort_array(F.collect_list("said")).alias("said")))
+    entity, kind = F.col("entity"), kind_of(F.col("entity"))
+    parts = F.when(kind == "name", _name_parts(entity)).otherwise(F.array(F.struct(kind.alias("kind"), entity.alias("said"))))
+    mentions = (private.select("at", F.posexplode("entities").alias("place", "entity"))
+                .select("at", "place", F.posexplode(parts).alias("part", "p")).select("at", "place", "part", "p.*"))
+    mentions = mentions.withColumn("same", _same(F.col("kind"), F.col("said"))).checkpoint()
+    surrogates = draw_surrogates(mentions.where("kind != 'kept'").select("kind", "same").distinct(), key)
+    value = F.coalesce(_in_form_of(F.col("said"), F.col("surrogate")), "said")
+    told = (mentions.join(surrogates, ["kind", "same"], "left").withColumn("value", value)
+            .groupBy("at", "place").agg(
+                F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("part", "value"))), lambda p: p["value"]), "").alias("value"),
+                F.collect_set(F.when(F.col("kind").isin(*_NAMES), F.struct("said", "value"))).alias("names"))
+            .groupBy("at").agg(F.sort_array(F.collect_list(F.struct("place", "value"))).alias("said"),
+                               F.array_distinct(F.flatten(F.collect_list("names"))).alias("names")))
+    # Untitled mentions of the names found in the same document.
+    known = F.map_from_entries(F.filter("names", lambda n, k: F.array_position(F.col("names.said"), n["said"]) == k + 1))
+    any_name = F.concat(F.lit(r"(?<![\p{L}-])(?:"), F.array_join("names.said", "|"), F.lit(r")(?![\p{L}-])"))
+
+    def without_names(text: Column) -> Column:
+        others, found_names = F.split(text, any_name, -1), F.regexp_extract_all(text, any_name, F.lit(0))
+        return F.array_join(F.transform(others, lambda o, k: F.concat(o, F.coalesce(F.element_at(known, F.get(found_names, k)), F.lit("")))), "")
+
     text = F.array_join(F.transform("between", lambda part, k: F.concat(
-        part, F.coalesce(F.get("said.value", k), F.lit("")))), "")
+        F.when(F.size("names") > 0, without_names(part)).otherwise(part), F.coalesce(F.get("said.value", k), F.lit("")))), "")
     replaced = private.join(told, "at").select("row", text.alias("replaced"))
     return (docs.where(~F.coalesce(found, F.lit(False)))
             .unionByName(replaced.select(*[F.col("replaced").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns])))

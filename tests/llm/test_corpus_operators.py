@@ -189,6 +189,31 @@ def test_surrogates_are_distinct_and_consistent(spark):
     assert len(set(made)) == 20 and not set(made) & {r[1].split()[0] for r in rows[4:]}
 
 
+def test_people_stay_one_person_in_all_forms(spark):
+    # All personal data here is made up.
+    rows = [(1, "Mr. John Smith came. Mr. Smith left, then John Smith and Smith called. Smithson stayed."), (2, "Ms. McDonald, Ms. Smith-Jones and Mr. J. Smith"),
+            (3, "+44 20 7946 0958, +998 90 123-45-67, 3782 822463 10005, 378282246310005, +7 912 345-67-89"), (4, "Г-н Иван Петров и Петров. Г-жа Петрова"), (5, "")]
+    got = {r.doc_id: r.text for r in personal_data.replace_personal_data(frame(spark, rows + rows[1:2]), "k").collect()}
+    given, family = re.match(r"Mr\. (\w+) (\w+) came", got[1]).groups()
+    assert got[1] == f"Mr. {given} {family} came. Mr. {family} left, then {given} {family} and {family} called. Smithson stayed."
+    assert {given, family}.isdisjoint({"John", "Smith"})
+    assert re.fullmatch(r"Ms\. (\w+), Ms\. (\w+) and Mr\. J\. " + family, got[2]) and not re.search("Donald|Jones|Smith", got[2])
+    for old, new in zip(rows[2][1].split(", "), got[3].split(", ")):
+        assert old != new and re.sub(r"\d", "0", old) == re.sub(r"\d", "0", new)
+    assert re.fullmatch(r"Г-н (\w+) (\w+) и \2\. Г-жа (\w+)", got[4]) and "Петров" not in got[4] and got[5] == ""
+    assert personal_data.replace_personal_data(frame(spark, rows).limit(0), "k").count() == 0
+
+
+def test_common_phrases_are_no_benchmark_copies(spark):
+    rng = random.Random(12)
+    item = words(rng, 30).split()
+    items = spark.createDataFrame([(1, "what is the capital of France"), (2, " ".join(item))], "item_id int, text string")
+    docs = [(1, "we know that what is the point of this long text about cats"), (2, "Tell me: what is the capital of France?"),
+            (3, f"{words(rng, 2000)} {' '.join(item[:9] + ['new'] + item[10:])}"), (4, " ".join(item[:7]))]
+    assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_copies(frame(spark, docs), items).collect()} == {(2, 1), (3, 2)}
+    assert decontamination.benchmark_copies(frame(spark, docs).limit(0), items).count() == 0
+
+
 def test_url_rules(spark):
     urls = ["http://A.Net/x?y", "https://m.example.net/en/1", "https://example.com/de/1#a", "ftp://q.org/fr/", "no url", None,
             "http://x.net", "http://notnet/x", "http://example.com/q?a=http://b.net/"]
