@@ -55,7 +55,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         # link and no target has a link itself, all links end at the smallest id.
         per_node = links.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
         unsettled = (per_node.where(F.col("n") > 1).select("src")
-                     .unionByName(links.select(F.col("dst").alias("src")).join(per_node, "src", "left_semi")))
+                     .unionByName(links.select(F.col("dst").alias("src")).distinct().join(per_node, "src", "left_semi")))
         if unsettled.isEmpty():
             break
         links = _small_star(_large_star(links).checkpoint()).checkpoint()
