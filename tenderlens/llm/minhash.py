@@ -30,8 +30,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SLOTS = 200
 BAND_SLOTS = 5  # of 40 bands; texts of similarity 0.8 miss each other in all of them once in 7 million times
-SKETCH_BITS = 192
-SKETCH_SLACK = 7.0
+SKETCH_SLOTS = 192  # with four bits each
+SKETCH_SLACK = 4.5  # standard deviations
 MARKS = 1 << 25
 _PERMUTATIONS = 4096
 _SHINGLES_AT_ONCE = 1 << 18
@@ -70,15 +70,16 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _signed(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``n_shingles``, ``digest`` of the set, ``bands`` and ``sketch`` (a bit per slot) of every row."""
+    """``n_shingles``, ``digest`` of the set, ``bands`` and ``sketch`` (four bits a slot) of every row."""
     powers = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(BAND_SLOTS)], np.uint64)
     number = np.arange(SLOTS // BAND_SLOTS, dtype=np.uint64)
 
     def describe(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         found = signatures(sets)
         bands = mixed((found.reshape(len(sets), -1, BAND_SLOTS) * powers).sum(2, np.uint64) + number)
-        bits = np.packbits((mixed(found[:, :SKETCH_BITS]) & np.uint64(1)).astype(bool), axis=1)
-        return bands.view(np.int64), bits.view(np.int64)
+        some = (mixed(found[:, :SKETCH_SLOTS]) & np.uint64(15)).reshape(len(sets), -1, 16)
+        sketch = (some << np.arange(0, 64, 4, dtype=np.uint64)).sum(2, np.uint64)
+        return bands.view(np.int64), sketch.view(np.int64)
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,9 +191,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
 
     def close(a: str, b: str):
         """Whether sizes and sketches of two texts leave room for a link; sketches agree by
-        chance in half of the slots that differ."""
-        expected = SKETCH_BITS * (1 - similarity) / 2
-        differ = sum(F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(SKETCH_BITS // 64))
+        chance in one of 16 slots that differ."""
+        differ, expected = F.lit(0), SKETCH_SLOTS * (1 - similarity) * 15 / 16
+        for k in range(SKETCH_SLOTS // 16):
+            x = F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])
+            x = x.bitwiseOR(F.shiftright(x, 2))
+            differ += F.bit_count(x.bitwiseOR(F.shiftright(x, 1)).bitwiseAND(F.lit(0x1111111111111111)))
         sizes = [F.col(f"{x}.n_shingles") for x in (a, b)]
         return (differ <= expected + SKETCH_SLACK * expected ** 0.5) & (F.least(*sizes) >= (similarity - 1e-9) * F.greatest(*sizes))
 
