@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderlens import vocab
 from tenderlens.operators.normalize import canonical_company_name, strip_ws
 
 
@@ -76,3 +77,45 @@ SELECT best.customer_name, list_sort(list_distinct(list(d.customer_name))) AS sp
        min(deal_date) AS first_deal_date, max(deal_date) AS last_deal_date
 FROM d JOIN best ON best.buyer = d.buyer GROUP BY d.buyer, best.customer_name
 """
+
+
+def plain_name(name: Column) -> Column:
+    """A name in lower-case Latin letters and digits only."""
+    plain = F.lower(name)
+    for letter, latin in vocab.LATIN_LETTERS:
+        if len(latin) > 1:
+            plain = F.replace(plain, F.lit(letter), F.lit(latin))
+    single = [(c, latin) for c, latin in vocab.LATIN_LETTERS if len(latin) == 1]
+    return F.regexp_replace(F.translate(plain, "".join(c for c, _ in single), "".join(x for _, x in single)), "[^a-z0-9]", "")
+
+
+def match_notice_buyers(notices: DataFrame, deals: DataFrame, max_edits: int = 2) -> DataFrame:
+    """The known buyer that each buyer named in a notice stands for, over both
+    alphabets and up to ``max_edits`` typing errors; numbers in names have to agree.
+
+    Known names are cut into one part more than errors are allowed, so one part stays
+    whole in every match. It then lies at most that many places away in the other
+    name: names meet in a join on such parts, and only those are compared.
+    """
+    parts = max_edits + 1
+    start = lambda length, part: F.floor(length * part / parts).cast("int")
+    digits = F.regexp_replace("plain", "[^0-9]", "").alias("digits")
+    known = (deals.where("customer_name is not null").groupBy(plain_name(F.col("customer_name")).alias("plain"))
+             .agg(F.min("customer_name").alias("customer_name")))
+    named = notices.select("buyer_name").distinct().withColumn("plain", plain_name(F.col("buyer_name"))).where("plain != ''")
+    asked, length, part = named.select("plain").distinct(), F.col("length"), F.col("part")
+    which = F.explode(F.sequence(F.lit(0), F.lit(max_edits))).alias("part")
+    size = start(length, part + 1) - start(length, part)
+    cut = lambda at: F.substring("plain", at + 1, size).alias("piece")
+    index = (known.select("plain", "customer_name", digits, F.length("plain").alias("length"), which)
+             .select(F.col("plain").alias("known"), "customer_name", "digits", "length", "part", cut(start(length, part))))
+    near = F.sequence(F.lit(-max_edits), F.lit(max_edits))
+    probes = (asked.select("plain", digits, F.explode(F.transform(near, lambda d: F.length("plain") + d)).alias("length")).where("length >= 0")
+              .select("plain", "digits", "length", which).select("*", F.explode(near).alias("shift"))
+              .withColumn("at", start(length, part) + F.col("shift")).where((F.col("at") >= 0) & (F.col("at") + size <= F.length("plain")))
+              .select("plain", "digits", "length", "part", cut(F.col("at"))).distinct())
+    edits = F.levenshtein("plain", "known")
+    best = (probes.join(index, ["digits", "length", "part", "piece"]).select("plain", "known", "customer_name").distinct()
+            .withColumn("edits", edits).where(F.col("edits") <= max_edits)
+            .groupBy("plain").agg(F.min(F.struct("edits", "customer_name")).alias("best")))
+    return named.join(best, "plain", "left").select("buyer_name", "best.customer_name", "best.edits")

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlens.operators import (approx, bidding, comparables, cube, enrich, entities, graph, market, merge, models, profile,
+from tenderlens.operators import (approx, bidding, comparables, competition, cube, enrich, entities, graph, market, merge, models, profile,
                                   rankings, registry, search, trends)
 from tenderlens.plans import ingest, pipeline, report
 from tenderlens.streaming import bid_stream, deal_stream
@@ -398,6 +398,25 @@ def comparable_contracts(spark: SparkSession, folder: str) -> DataFrame:
     return comparables.comparable_contracts(Store(spark, folder).tender_results)
 
 
+def company_distance(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return competition.company_distance(s.deal_bids, report_subjects(s.companies, 1)[0])
+
+
+def match_notice_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return entities.match_notice_buyers(s.deal_notices, s.tender_results)
+
+
+def tender_risk_report(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return competition.tender_risk_report(s.tender_results, s.deal_bids)
+
+
+def discount_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return competition.discount_level_shifts(Store(spark, folder).tender_results)
+
+
 def market_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Sum up all deals but those of the last day loaded, add that day, and build the
     cube from what is stored."""

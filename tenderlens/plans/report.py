@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,10 +75,11 @@ def manifest(tables: list[ReportTable]) -> DataFrame:
 
 def _flat_for_text(df: DataFrame) -> DataFrame:
     """Complex columns as JSON text, for formats that hold only scalars."""
-    cols = [F.to_json(F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) else F.col(f.name)
-            for f in df.schema.fields]
-    return df.select(*cols)
+    def column(name: str) -> Column:
+        return F.col(f"`{name.replace('`', '``')}`")  # a company's name may hold a dot
+
+    return df.select(*[F.to_json(column(f.name)).alias(f.name)
+                       if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) else column(f.name) for f in df.schema.fields])
 
 
 def _write_table(df: DataFrame, path: str, fmt: str) -> int:
@@ -136,7 +137,7 @@ def flag_report_rows(df: DataFrame, focal: str | None = None,
                      patterns: Sequence[str] = vocab.CAPITAL_PATTERNS,
                      letters: Sequence[str] = vocab.RATING_LETTERS,
                      ahead_above: float = 0.0, behind_below: float = -5.0,
-                     potential_above: float = 1.0) -> DataFrame:
+                     potential_above: float = 1.0, levels: Sequence[float] = (1.0, 2.0)) -> DataFrame:
     """Add highlight flags for the columns a report table has:
 
     * ``letter_ordinal``: 1-based place of ``rating_letter`` among the letters,
@@ -145,7 +146,8 @@ def flag_report_rows(df: DataFrame, focal: str | None = None,
     * ``in_capital``: the row's region is a capital-region spelling;
     * ``ahead`` / ``behind``: the benchmark difference ``diff`` is above
       ``ahead_above`` / below ``behind_below``;
-    * ``high_potential``: ``potential`` is above ``potential_above``.
+    * ``high_potential``: ``potential`` is above ``potential_above``;
+    * ``recommendation_level``: how many of the ``levels`` ``potential`` reaches.
     """
     cols = set(df.columns)
     out = df
@@ -162,4 +164,6 @@ def flag_report_rows(df: DataFrame, focal: str | None = None,
                .withColumn("behind", F.coalesce(F.col("diff") < behind_below, F.lit(False))))
     if "potential" in cols:
         out = out.withColumn("high_potential", F.coalesce(F.col("potential") > potential_above, F.lit(False)))
+        reached = [F.when(F.col("potential") >= level, 1).otherwise(0) for level in levels]
+        out = out.withColumn("recommendation_level", sum(reached, F.lit(0)))
     return out

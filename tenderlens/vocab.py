@@ -196,3 +196,10 @@ def text_region_patterns() -> tuple[tuple[str, str], ...]:
     for pattern, canonical in REGION_VARIANTS + DISTRICTS:
         out[pattern] = canonical
     return tuple(out.items())
+
+# Latin spelling of Cyrillic letters in names, in alphabetical order.
+LATIN_LETTERS: tuple[tuple[str, str], ...] = (
+    ("а", "a"), ("б", "b"), ("в", "v"), ("г", "g"), ("д", "d"), ("е", "e"), ("ё", "yo"), ("ж", "j"), ("з", "z"), ("и", "i"), ("й", "y"),
+    ("к", "k"), ("л", "l"), ("м", "m"), ("н", "n"), ("о", "o"), ("п", "p"), ("р", "r"), ("с", "s"), ("т", "t"), ("у", "u"), ("ф", "f"),
+    ("х", "x"), ("ц", "ts"), ("ч", "ch"), ("ш", "sh"), ("щ", "sh"), ("ы", "i"), ("э", "e"), ("ю", "yu"), ("я", "ya"),
+    ("ў", "o"), ("қ", "q"), ("ғ", "g"), ("ҳ", "h"))
