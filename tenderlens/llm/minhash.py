@@ -8,8 +8,10 @@ filled at some rank, later ranks can't win and are never computed.
 
 Bands of slots lead to candidates. Instead of all pairs of a band, each text first
 meets one hub of it, the text that shares most bands with others; only texts that
-are still in different groups afterwards are paired. Every link is confirmed on the
-whole shingle sets.
+are still in different groups afterwards are paired. Each text also has a parity
+sketch (Mitzenmacher, Pagh and Pham, 2014): one bit for whether an odd number of its
+shingles falls on a place. Two texts differ in at least as many shingles as bits, which
+rules out most pairs without loss. Every link is confirmed on the whole shingle sets.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ SLOTS = 200
 BAND_SLOTS = 5  # of 40 bands; texts of similarity 0.8 miss each other in all of them once in 7 million times
 SKETCH_SLOTS = 192  # with four bits each
 SKETCH_SLACK = 4.5  # standard deviations
+PARITY_BITS = 1024
 MARKS = 1 << 25
 _PERMUTATIONS = 4096
 _SHINGLES_AT_ONCE = 1 << 18
@@ -69,8 +72,13 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return best
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Parity sketch of a set of shingles, as bytes."""
+    return np.packbits(np.bincount((mixed(shingles) % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1)
+
+
 def _signed(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``n_shingles``, ``digest`` of the set, ``bands`` and ``sketch`` (four bits a slot) of every row."""
+    """``n_shingles``, ``digest`` of the set, ``bands``, ``sketch`` (four bits a slot) and ``parity`` of every row."""
     powers = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(BAND_SLOTS)], np.uint64)
     number = np.arange(SLOTS // BAND_SLOTS, dtype=np.uint64)
 
@@ -84,10 +92,11 @@ def _signed(docs: DataFrame, shingle_words: int) -> DataFrame:
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets, described, size, done = [], [], 0, 0
-            digests = []
+            digests, parity = [], []
             for text in text_bytes(batch.column(1)):
                 sets.append(shingle_set(text, shingle_words))
                 digests.append(xxhash.xxh3_128_digest(sets[-1]))
+                parity.append(parities(sets[-1]))
                 size += len(sets[-1])
                 if size > _SHINGLES_AT_ONCE:
                     described.append(describe(sets[done:]))
@@ -96,15 +105,15 @@ def _signed(docs: DataFrame, shingle_words: int) -> DataFrame:
             if done < len(sets):
                 described.append(describe(sets[done:]))
                 sets[done:] = [len(s) for s in sets[done:]]
-            bands, bits = (np.concatenate(x) for x in zip(*described))
+            lists = (*(np.concatenate(x) for x in zip(*described)), np.stack(parity).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sets, pa.int64()), pa.array(digests, pa.binary()),
-                 *(pa.ListArray.from_arrays(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32), x.reshape(-1)) for x in (bands, bits))],
-                ["doc_id", "n_shingles", "digest", "bands", "sketch"])
+                 *(pa.ListArray.from_arrays(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32), x.reshape(-1)) for x in lists)],
+                ["doc_id", "n_shingles", "digest", "bands", "sketch", "parity"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         (lambda batches: sign(b for b in batches if b.num_rows)),
-        "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>")
+        "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>, parity array<long>")
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
@@ -174,7 +183,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     checkpoint_dir(docs.sparkSession)
     rows = _signed(docs, shingle_words).checkpoint()
     texts = (rows.where("doc_id is not null and n_shingles > 0").groupBy("digest")
-             .agg(F.min_by(F.struct("doc_id", "n_shingles", "bands", "sketch"), "doc_id").alias("t")).select("digest", "t.*")
+             .agg(F.min_by(F.struct("doc_id", "n_shingles", "bands", "sketch", "parity"), "doc_id").alias("t")).select("digest", "t.*")
              .withColumnRenamed("doc_id", "key").checkpoint())
 
     posts = texts.select("key", F.explode("bands").alias("band"))
@@ -185,22 +194,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
             .agg(F.max_by("key", F.struct("weight", -F.col("key"))).alias("hub")))
     stars = members.join(hubs, "band").where("key != hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct()
 
-    about = texts.join(weights, "key", "left_semi").select("key", "digest", "n_shingles", "sketch").checkpoint()
+    about = texts.join(weights, "key", "left_semi").select("key", "digest", "n_shingles", "sketch", "parity").checkpoint()
     wanted = about.select(F.col("key").alias("doc_id"), "digest")
     sets = _sets_of(docs, wanted, shingle_words).checkpoint()
 
     def close(a: str, b: str):
-        """Whether sizes and sketches of two texts leave room for a link; sketches agree by
-        chance in one of 16 slots that differ."""
+        """Whether sizes, parities and sketches of two texts leave room for a link; sketches
+        agree by chance in one of 16 slots that differ."""
         differ, expected = F.lit(0), SKETCH_SLOTS * (1 - similarity) * 15 / 16
         for k in range(SKETCH_SLOTS // 16):
             x = F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])
             x = x.bitwiseOR(F.shiftright(x, 2))
             differ += F.bit_count(x.bitwiseOR(F.shiftright(x, 1)).bitwiseAND(F.lit(0x1111111111111111)))
         sizes = [F.col(f"{x}.n_shingles") for x in (a, b)]
-        return (differ <= expected + SKETCH_SLACK * expected ** 0.5) & (F.least(*sizes) >= (similarity - 1e-9) * F.greatest(*sizes))
+        odd = sum((F.bit_count(F.col(f"{a}.parity")[k].bitwiseXOR(F.col(f"{b}.parity")[k])) for k in range(PARITY_BITS // 64)), F.lit(0))
+        return ((F.least(*sizes) >= (similarity - 1e-9) * F.greatest(*sizes))
+                & (odd <= ((1 - similarity) / (1 + similarity) + 1e-9) * (sizes[0] + sizes[1]))
+                & (differ <= expected + SKETCH_SLACK * expected ** 0.5))
 
-    fact = F.struct("n_shingles", "sketch")
+    fact = F.struct("n_shingles", "sketch", "parity")
     a, b = (about.select(F.col("key").alias(side), fact.alias(f"of_{side}")) for side in "ab")
     links = _confirmed(stars.join(a, "a").join(b, "b").where(close("of_a", "of_b")).select("a", "b"), sets, similarity).checkpoint()
     groups = _components(links).checkpoint()
