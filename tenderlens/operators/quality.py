@@ -1,15 +1,15 @@
 """Validation of stored tables against their declared rules.
 
-Each table has a spec of NOT NULL, length, precision and foreign-key rules.
-Violations come out as long rows ``(table_name, row_key, rule, column_name)``
-built with one projection per table (an array of optional structs, exploded)
-plus one anti-join per foreign key, so a bad row never stops a load: valid
-rows and rejects are simply two filters of the same plan.
+Each table has a spec of NOT NULL, length, precision and foreign-key rules. One
+pass over a table marks every row with the rules it breaks, with one look-up per
+foreign key. A bad row never stops a load: valid rows, rejects and the list of
+broken rules are all taken from the marked rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,56 +62,37 @@ def _violation(rule: str, column: str, cond: Column) -> Column:
     return F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
 
 
-def row_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """NOT NULL, length and precision violations of one table."""
-    checks = []
+def checked(df: DataFrame, spec: TableSpec, tables: dict[str, DataFrame]) -> DataFrame:
+    """All rows of one table with ``broken``, the rules that each of them breaks."""
+    columns, checks = df.columns, []
     for c in spec.not_null:
         checks.append(_violation("not_null", c, F.col(c).isNull()))
     for c, n in spec.max_length.items():
-        checks.append(_violation("length", c, F.coalesce(F.length(F.col(c)) > n, F.lit(False))))
+        checks.append(_violation("length", c, F.length(F.col(c)) > n))
     for c, (p, s) in spec.decimals.items():
-        bad = F.col(c).isNotNull() & F.col(c).try_cast(f"decimal({p},{s})").isNull()
-        checks.append(_violation("precision", c, bad))
-    if not checks:
-        return df.sparkSession.createDataFrame([], "table_name string, row_key string, rule string, "
-                                                   "column_name string")
-    arr = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    return (df.select(row_key(spec.key).alias("row_key"), F.explode(arr).alias("v"))
+        checks.append(_violation("precision", c, F.col(c).isNotNull() & F.col(c).try_cast(f"decimal({p},{s})").isNull()))
+    for n, fk in enumerate(spec.foreign_keys):
+        found = f"_found{n}"
+        known = tables[fk.table].select(F.col(fk.ref_column).alias(found)).where(F.col(found).isNotNull()).distinct()
+        df = df.join(known, F.col(fk.column) == F.col(found), "left")
+        checks.append(_violation("foreign_key", fk.column, F.col(fk.column).isNotNull() & F.col(found).isNull()))
+    return df.select(*columns, F.filter(F.array(*checks), lambda x: x.isNotNull()).alias("broken"))
+
+
+def broken_rules(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per checked row, broken rule and column."""
+    return (rows.select(row_key(spec.key).alias("row_key"), F.explode("broken").alias("v"))
             .select(F.lit(spec.name).alias("table_name"), "row_key", "v.rule", "v.column_name"))
 
 
-def fk_violations(df: DataFrame, spec: TableSpec, tables: dict[str, DataFrame]) -> list[DataFrame]:
-    out = []
-    for fk in spec.foreign_keys:
-        ref = tables[fk.table].select(F.col(fk.ref_column).alias("_ref")).distinct()
-        miss = (df.where(F.col(fk.column).isNotNull())
-                .join(ref, F.col(fk.column) == F.col("_ref"), "left_anti"))
-        out.append(miss.select(F.lit(spec.name).alias("table_name"), row_key(spec.key).alias("row_key"),
-                               F.lit("foreign_key").alias("rule"), F.lit(fk.column).alias("column_name")))
-    return out
-
-
 def conform_tables(tables: dict[str, DataFrame], specs=SPECS) -> DataFrame:
     """Every broken rule of every table, one row per row, rule and column."""
-    parts = []
-    for spec in specs:
-        if spec.name not in tables:
-            continue
-        df = tables[spec.name]
-        parts.append(row_violations(df, spec))
-        parts.extend(fk_violations(df, spec, tables))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def split_valid(df: DataFrame, spec: TableSpec, violations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, rejected rows with an array of reasons) of one table."""
-    v = (violations.where(F.col("table_name") == spec.name)
-         .groupBy("row_key")
-         .agg(F.array_sort(F.collect_set(F.concat_ws(":", "rule", "column_name"))).alias("reasons")))
-    keyed = df.withColumn("_row_key", row_key(spec.key))
-    valid = keyed.join(v, keyed["_row_key"] == v["row_key"], "left_anti").drop("_row_key")
-    rejects = keyed.join(v, keyed["_row_key"] == v["row_key"], "inner").drop("_row_key", "row_key")
-    return valid, rejects
+    return reduce(DataFrame.unionByName, [broken_rules(checked(tables[spec.name], spec, tables), spec)
+                                          for spec in specs if spec.name in tables])
+
+
+def split_valid(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid rows, rejected rows with an array of reasons) of a checked table."""
+    reasons = F.array_sort(F.transform("broken", lambda v: F.concat_ws(":", v["rule"], v["column_name"])))
+    good = F.size("broken") == 0
+    return rows.where(good).drop("broken"), rows.where(~good).withColumn("reasons", reasons).drop("broken")

@@ -15,6 +15,7 @@ from tenderlens import vocab
 from tenderlens.functions import measures as M
 from tenderlens.functions.partitioning import spread
 from tenderlens.operators.enrich import loose_region
+from tenderlens.session import checkpoint_dir
 
 
 def _region_label() -> F.Column:
@@ -91,12 +92,15 @@ def deal_cost_anomalies(deals: DataFrame, threshold: float = 3.5, accuracy: int
     Per group the median and the median absolute deviation (MAD) are taken;
     the robust z-score is 0.6745 * (x - median) / MAD. A deal is flagged when
     |z| exceeds ``threshold``; ``group_size`` tells how many deals back it.
+    Texts are matched once and the measures written; medians go back to the deals by
+    broadcast, as the vocabulary bounds kinds of work, regions and bands of bidders.
     """
+    checkpoint_dir(deals.sparkSession)
     base = spread(deals).select(
         "deal_id", "deal_cost", "start_cost", "participants_count",
         work_kind().alias("work_kind"), _region_label().alias("region"), bidder_band().alias("bidders"),
         F.when(F.col("deal_cost") > 0, F.log10(F.col("deal_cost").cast("double"))).alias("x_cost"),
-        M.discount().cast("double").alias("x_disc"))
+        M.discount().cast("double").alias("x_disc")).checkpoint()
     keys = ["work_kind", "region", "bidders"]
     med = base.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),

@@ -37,13 +37,15 @@ def store_conformed(tables: dict[str, DataFrame], folder: str) -> DataFrame:
     ``folder/valid``, the others with their reasons to ``folder/rejects``; returns the
     broken rules as written. Declared columns that a table lacks get their defaults."""
     tables = {name: with_declared_columns(df, name) for name, df in tables.items()}
-    broken = save_table(quality.conform_tables(tables), folder, "broken_rules")
+    broken = []
     for spec in quality.SPECS:
         if spec.name in tables:
-            valid, rejects = quality.split_valid(tables[spec.name], spec, broken)
+            rows = save_table(quality.checked(tables[spec.name], spec, tables), f"{folder}/checked", spec.name)
+            valid, rejects = quality.split_valid(rows)
             save_table(valid, f"{folder}/valid", spec.name)
             save_table(rejects, f"{folder}/rejects", spec.name)
-    return broken
+            broken.append(quality.broken_rules(rows, spec))
+    return save_table(reduce(DataFrame.unionByName, broken), folder, "broken_rules")
 
 
 def run_all(spark: SparkSession, source: str, target: str, as_of: dt.date,

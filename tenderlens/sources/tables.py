@@ -182,10 +182,11 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def save_table(df: DataFrame, folder: str, name: str, cluster: bool = False) -> DataFrame:
     """Write a table to a new path and read it back, which cuts the lineage.
-    With ``cluster`` its rows are sorted by the table's sort keys."""
+    With ``cluster`` its rows are sorted by the table's sort keys; adaptive execution
+    joins small ranges, so the number of files follows from the table's size."""
     if cluster:
         keys = CLUSTER_BY[name]
-        df = df.repartitionByRange(2 * df.sparkSession.sparkContext.defaultParallelism, *keys).sortWithinPartitions(*keys)
+        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     df.write.mode("errorifexists").parquet(table_path(folder, name))
     return load_table(df.sparkSession, folder, name)
 

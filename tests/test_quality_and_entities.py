@@ -53,7 +53,7 @@ def test_conform_lists_every_broken_rule(spark):
         ("company_ratings", "300000009|k9|2025-01-02", "foreign_key", "criterion_code"),
     }
     spec = next(s for s in quality.SPECS if s.name == "companies")
-    valid, rejects = quality.split_valid(companies, spec, quality.conform_tables({"companies": companies}))
+    valid, rejects = quality.split_valid(quality.checked(companies, spec, {"companies": companies}))
     assert [r["stir"] for r in valid.collect()] == ["300000001"]
     assert [r["stir"] for r in rejects.collect()] == ["3000000012"]
 
