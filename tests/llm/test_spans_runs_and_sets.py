@@ -107,6 +107,15 @@ def test_signatures_estimate_similarity():
         assert (found[0] == found[2]).all() and abs((found[0] == found[1]).mean() - 0.6) < 0.15
 
 
+def test_parities_never_overstate_a_difference():
+    rng = np.random.default_rng(3)
+    for n, changed in ((1, 1), (50, 0), (50, 9), (300, 40), (5000, 3000)):
+        a = rng.integers(0, 1 << 63, n, np.uint64)
+        b = np.concatenate([a[changed:], rng.integers(0, 1 << 63, changed, np.uint64)])
+        bits = int(np.unpackbits(minhash.parities(a) ^ minhash.parities(b)).sum())
+        assert bits <= 2 * changed and (changed > 50 or bits >= 1.5 * changed)
+
+
 def test_similar_groups_match_brute_force(spark):
     rng = random.Random(4)
     base = words(rng, 120).split()
