@@ -5,11 +5,16 @@ linked when at most ``max_bits`` bits differ. To find those pairs by equality,
 a fingerprint is cut into just so many segments that in every linked pair one
 segment differs by at most one bit; each segment is indexed once per bit with
 that bit deleted, equal variants meet in a join, and the join checks the whole
-distance. Groups are the connected components of the links.
+distance. Where many fingerprints share a segment, the other bits are cut as well,
+into one part more than bits may differ, and one such part has to be equal too: so
+chance meetings stay few however large the corpus, and no link is lost. Groups are
+the connected components of the links.
 """
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -22,6 +27,7 @@ from tenderlens.session import checkpoint_dir
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
+CROWDED = 64  # fingerprints with an equal segment
 SEED = 42
 _AT_ONCE = 1 << 16
 
@@ -68,24 +74,56 @@ def _mask(bits: range | list[int]) -> Column:
     return F.lit(value - (1 << 64) if value >> 63 else value)
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def _variants(value: Column, segment: range) -> list[Column]:
+    """The segment's bits in ``value``, once per bit with that bit deleted."""
+    return [F.struct(F.lit(bit).alias("deleted"), value.bitwiseAND(_mask([b for b in segment if b != bit])).alias("rest"))
+            for bit in segment]
+
+
+def _parts(segment: range, max_bits: int) -> list[list[int]]:
+    """The bits outside ``segment`` in ``max_bits + 1`` parts: one is equal in every linked pair."""
+    others, n = [b for b in range(64) if b not in segment], max_bits + 1
+    return [others[len(others) * k // n:len(others) * (k + 1) // n] for k in range(n)]
+
+
+def _crowded_variants(prints: DataFrame, max_bits: int, crowded: int) -> DataFrame:
+    """Variants of segments that more than ``crowded`` fingerprints share, written
+    and read back, so that Spark knows how few or many there are."""
+    segments, value = _segments(max_bits), F.col("value")
+    whole = F.array(*[F.struct(F.lit(k).alias("segment"), F.col("fingerprint").bitwiseAND(_mask(s)).alias("value"))
+                      for k, s in enumerate(segments)])
+    shared = prints.select(F.inline(whole)).groupBy("segment", "value").count().where(F.col("count") > crowded)
+    variants = F.lit(None)
+    for k, segment in enumerate(segments):
+        variants = F.when(F.col("segment") == k, F.array(*_variants(value, segment))).otherwise(variants)
+    path = f"{checkpoint_dir(prints.sparkSession)}/crowded-{uuid.uuid4().hex}"
+    shared.select(F.inline(variants)).distinct().withColumn("crowded", F.lit(True)).write.parquet(path)
+    return prints.sparkSession.read.parquet(path)
+
+
+def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, crowded: int = CROWDED) -> DataFrame:
     """Pairs ``a``, ``b`` of the keys of linked fingerprints, from a table of
     distinct fingerprints with columns ``fingerprint`` and ``key``."""
-    variants = F.array(*[
-        F.struct(F.lit(bit).alias("deleted"),
-                 F.col("fingerprint").bitwiseAND(_mask([b for b in segment if b != bit])).alias("rest"))
-        for segment in _segments(max_bits) for bit in segment])
-    rows = prints.select("key", "fingerprint", F.explode(variants).alias("v")).select(
-        "key", "fingerprint", "v.deleted", "v.rest")
-    a, b = rows.alias("a"), rows.alias("b")
+    segments, fingerprint = _segments(max_bits), F.col("fingerprint")
     differ = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
-    once = F.lit(False)  # a pair whose segment is equal shares all its variants; one of them is enough
-    for segment in _segments(max_bits):
-        within = differ.bitwiseAND(_mask(segment))
-        once = F.when(F.col("a.deleted").between(segment[0], segment[-1]),
-                      (within != 0) | (F.col("a.deleted") == segment[0])).otherwise(once)
-    return (a.join(b, (F.col("a.deleted") == F.col("b.deleted")) & (F.col("a.rest") == F.col("b.rest"))
-                   & (F.col("a.key") < F.col("b.key")) & (F.bit_count(differ) <= max_bits) & once)
+    parts, once = F.lit(None), F.lit(False)
+    for segment in segments:
+        # A pair whose segment is equal shares all its variants, and a crowded pair may
+        # share several parts; the first of each is enough.
+        here, others = (segment[0], segment[-1]), _parts(segment, max_bits)
+        parts = F.when(F.col("deleted").between(*here), F.array(*[
+            F.struct(F.lit(k).alias("part"), fingerprint.bitwiseAND(_mask(bits)).alias("bits")) for k, bits in enumerate(others)
+        ])).otherwise(parts)
+        first = (differ.bitwiseAND(_mask(segment)) != 0) | (F.col("a.deleted") == segment[0])
+        for k, bits in enumerate(others):
+            first &= (F.col("a.part") <= k) | (differ.bitwiseAND(_mask(bits)) != 0)
+        once = F.when(F.col("a.deleted").between(*here), first).otherwise(once)
+    uncut = F.array(F.struct(F.lit(-1).alias("part"), F.lit(0).cast("long").alias("bits")))
+    rows = (prints.select("key", "fingerprint", F.inline(F.array(*[v for s in segments for v in _variants(fingerprint, s)])))
+            .join(_crowded_variants(prints, max_bits, crowded), ["deleted", "rest"], "left")
+            .select("key", "fingerprint", "deleted", "rest", F.inline(F.when(F.col("crowded"), parts).otherwise(uncut))))
+    equal = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("deleted", "rest", "part", "bits")]
+    return (rows.alias("a").join(rows.alias("b"), [*equal, F.col("a.key") < F.col("b.key"), F.bit_count(differ) <= max_bits, once])
             .select(F.col("a.key").alias("a"), F.col("b.key").alias("b")))
 
 

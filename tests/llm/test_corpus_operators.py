@@ -1,6 +1,8 @@
 """Corpus operators against brute force, on small rows made up for the tests."""
 
 import hashlib
+import itertools
+import math
 import random
 import re
 
@@ -71,6 +73,20 @@ def test_near_duplicates_match_brute_force(spark, texts):
     assert simhash.near_duplicates(frame(spark, near).limit(0)).count() == 0
 
 
+def test_links_in_crowded_segments_match_brute_force(spark):
+    rng = random.Random(13)
+    prints = {rng.getrandbits(20) | rng.choice([5, 7]) << 60 for _ in range(300)}  # all share a segment, or differ there by a bit
+    for p in list(prints)[:60]:
+        prints.add(p ^ sum(1 << b for b in rng.sample(range(63), 4)))
+        prints.add(p ^ sum(1 << b for b in rng.sample(range(63), 5)))
+    prints = sorted(prints)
+    rows = spark.createDataFrame(list(enumerate(prints)), "key long, fingerprint long")
+    want = [(a, b) for b in range(len(prints)) for a in range(b) if (prints[a] ^ prints[b]).bit_count() <= 4]
+    for crowded in (0, 20, 10**6):
+        got = {tuple(r) for r in simhash.fingerprint_links(rows, crowded=crowded).collect()}
+        assert sorted(got) == sorted(want)
+
+
 def test_text_counts():
     text = b"one two three four five six\n\none two three four five six\n# | x"
     assert quality_rules.text_counts(text, text.split(), quality_rules.word_hashes(text)) == (15, 47, 2, 1, 12)
@@ -244,6 +260,63 @@ def test_chats_are_legal_and_split_alike(spark):
     assert {r.conv_id for r in chat.format_chats(turns).collect()} == set(range(12))
 
 
+def test_repairs_cost_the_least(spark):
+    rng = random.Random(9)  # made-up turns with odd roles
+    chats = {c: [rng.choice(["user", "assistant", "system", "tool"]) for _ in range(rng.randrange(1, 5))] for c in range(40)}
+
+    def legal(roles):
+        turns = roles[roles[:1] == ["system"]:]
+        return all(r == ("user", "assistant")[k % 2] for k, r in enumerate(turns))
+
+    def least(roles):
+        """Every choice of a role, of joining the turn before and of an empty turn in front."""
+        best = math.inf
+        for new in itertools.product(["system", "user", "assistant"], repeat=len(roles)):
+            for how in itertools.product(["plain", "join", "system", "user", "assistant"], repeat=len(roles)):
+                chat_roles, cost = [], 0.0
+                for old, role, way in zip(roles, new, how):
+                    cost += chat.RELABEL * (old != role) + chat.MERGE * (way == "join") + chat.INSERT * (way not in ("plain", "join"))
+                    if way == "join":
+                        if chat_roles[-1:] != [role]:
+                            cost = math.inf
+                        continue
+                    chat_roles += [role] if way == "plain" else [way, role]
+                if cost < best and legal(chat_roles):
+                    best = cost
+        return best
+
+    turns = spark.createDataFrame([(c, k, r, f"t{k}") for c, roles in chats.items() for k, r in enumerate(roles)],
+                                  "conv_id int, turn int, role string, text string")
+    for segment in (2, 512):
+        paid = dict.fromkeys(chats, 0.0)
+        for r in chat.format_chats(turns, segment).collect():
+            paid[r.conv_id] += chat.MERGE * r.joined + chat.RELABEL * r.relabelled + chat.INSERT * r.inserted
+        assert paid == {c: least(roles) for c, roles in chats.items()}
+
+
+def test_chats_of_odd_rows(spark):
+    rows = [(1, 1, "user", None), (1, 2, "assistant", "y" * 300_000), (2, 1, "user", "a"), (2, 1, "user", "a")]  # made-up turns
+    turns = spark.createDataFrame([(*r, "x") for r in rows], "conv_id int, turn int, role string, text string, part string")
+    got = {r.conv_id: r.text for r in chat.format_chats(turns).collect()}
+    assert got == {1: "<|user|>\n<|end|>\n<|assistant|>\n" + "y" * 300_000 + "<|end|>\n", 2: "<|user|>\na<|end|>\n"}
+    assert chat.format_chats(turns.limit(0)).count() == 0
+
+
+def test_whole_pipeline(spark, tmp_path):
+    rng = random.Random(14)
+    item = words(rng, 40)
+    good = [(i, words(rng, 80)) for i in range(60)]
+    odd = [(100, good[0][1]), (101, f"{words(rng, 60)} {item}"), (102, None), (103, ""), (104, good[1][1].split()[0] + " " + "spam " * 90)]
+    frame(spark, good + odd, sources=("a",)).write.parquet(f"{tmp_path}/some/documents.parquet")
+    frame(spark, []).write.parquet(f"{tmp_path}/none/documents.parquet")
+    for folder in ("some", "none"):
+        spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/{folder}/benchmark.parquet")
+        spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/{folder}/labels.parquet")
+    mixed = corpus_pipeline.run(spark, f"{tmp_path}/some").collect()
+    assert sorted((r.doc_id, r.text) for r in mixed) == good and all(r.n_chars == len(r.text) and r.taken for r in mixed)
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_stages_treat_rows_without_id_or_with_equal_ids_as_documents(spark, tmp_path):
     rng = random.Random(6)
     a, b, c, d, item = (words(rng, 80) for _ in range(5))
