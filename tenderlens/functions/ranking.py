@@ -88,15 +88,16 @@ def rank_lookup(df: DataFrame, value_col: str, out_col: str, descending: bool =
 
 
 def gapped_ranks(df: DataFrame, specs: Sequence[tuple[str, str, bool]],
-                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add one gapped rank column per ``(value_col, out_col, descending)``.
+                 buckets: int = DEFAULT_BUCKETS, rows: DataFrame | None = None) -> DataFrame:
+    """Add one gapped rank column per ``(value_col, out_col, descending)`` to
+    ``rows``, a part of ``df`` (default: all of it).
 
     A rank is 1 + the number of rows with a strictly better value; NULL values
     rank after every non-NULL value, tied among themselves (5, 5, 3 rank
     1, 1, 3). Every lookup is built from ``df`` itself, so adding a rank does
     not recompute the earlier ones.
     """
-    out = df
+    out = df if rows is None else rows
     all_bounds = many_value_bounds(df, [v for v, _, _ in specs], buckets)
     for value_col, out_col, descending in specs:
         ranks, null_rank = rank_lookup(df, value_col, out_col, descending, buckets, all_bounds[value_col])

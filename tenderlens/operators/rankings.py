@@ -53,9 +53,15 @@ def company_position(companies: DataFrame, stir: str, top: int = 10,
                            & M.is_contractor("company_type", excluded)).select(
         "stir", "canonical_name", "region", "rating_letter", "rating_score", "total_wins",
         "total_contract_value")
+    # Leaders have at least the wins of the last of the first ``top``; where that one
+    # has none on record, or there are fewer companies, all may be leaders.
+    last = (pool.select("total_wins").orderBy(F.col("total_wins").desc_nulls_last()).limit(top)
+            .agg(F.when(F.count("total_wins") == top, F.min("total_wins")).alias("_least")))
+    shown = (pool.crossJoin(F.broadcast(last))
+             .where(F.col("_least").isNull() | (F.col("total_wins") >= F.col("_least")) | (F.col("stir") == F.lit(stir))).drop("_least"))
     ranked = gapped_ranks(pool, [("total_wins", "rank_wins", True),
                                  ("total_contract_value", "rank_volume", True),
-                                 ("rating_score", "rank_rating", True)])
+                                 ("rating_score", "rank_rating", True)], rows=shown)
     size = pool.agg(F.count(F.lit(1)).alias("total_companies"))
     return (ranked.where((F.col("rank_wins") <= top) | (F.col("stir") == F.lit(stir)))
             .crossJoin(F.broadcast(size))

@@ -252,9 +252,9 @@ def customer_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 # Feed loads ----------------------------------------------------------------
 
-def _deal_load(spark: SparkSession, folder: str):
+def _deal_load(spark: SparkSession, folder: str, staging: str | None = None):
     s = Store(spark, folder)
-    return ingest.deal_load(s.deal_pages, s.tender_results, s.companies)
+    return ingest.deal_load(s.deal_pages, s.tender_results, s.companies, staging=staging)
 
 
 def _store_deal_load(spark: SparkSession, folder: str) -> Store:
@@ -273,7 +273,7 @@ def deal_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deal_feed_companies(spark: SparkSession, folder: str) -> DataFrame:
-    return _deal_load(spark, folder).companies.select(
+    return _deal_load(spark, folder, deal_stream.stream_state_folder(spark, "deal-companies")).companies.select(
         "stir", "canonical_name", "raw_names", "region", "source")
 
 
