@@ -122,8 +122,10 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, crowded: int
     rows = (prints.select("key", "fingerprint", F.inline(F.array(*[v for s in segments for v in _variants(fingerprint, s)])))
             .join(_crowded_variants(prints, max_bits, crowded), ["deleted", "rest"], "left")
             .select("key", "fingerprint", "deleted", "rest", F.inline(F.when(F.col("crowded"), parts).otherwise(uncut))))
+    # Spark's size estimate leaves out that every fingerprint has become many rows, so without
+    # the hint it may broadcast them all through the driver.
     equal = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("deleted", "rest", "part", "bits")]
-    return (rows.alias("a").join(rows.alias("b"), [*equal, F.col("a.key") < F.col("b.key"), F.bit_count(differ) <= max_bits, once])
+    return (rows.alias("a").join(rows.alias("b").hint("merge"), [*equal, F.col("a.key") < F.col("b.key"), F.bit_count(differ) <= max_bits, once])
             .select(F.col("a.key").alias("a"), F.col("b.key").alias("b")))
 
 

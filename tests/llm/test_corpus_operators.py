@@ -87,6 +87,12 @@ def test_links_in_crowded_segments_match_brute_force(spark):
         assert sorted(got) == sorted(want)
 
 
+def test_fingerprints_in_many_rows_are_not_broadcast(spark):
+    prints = spark.range(300).select(F.col("id").alias("key"), F.xxhash64("id").alias("fingerprint"))
+    plan = simhash.fingerprint_links(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+
+
 def test_text_counts():
     text = b"one two three four five six\n\none two three four five six\n# | x"
     assert quality_rules.text_counts(text, text.split(), quality_rules.word_hashes(text)) == (15, 47, 2, 1, 12)
