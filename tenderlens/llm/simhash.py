@@ -29,6 +29,7 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 CROWDED = 64  # fingerprints with an equal segment
 SEED = 42
+FEW_VARIANTS = 200_000  # crowded variants that every executor can hold
 _AT_ONCE = 1 << 16
 
 
@@ -87,8 +88,8 @@ def _parts(segment: range, max_bits: int) -> list[list[int]]:
 
 
 def _crowded_variants(prints: DataFrame, max_bits: int, crowded: int) -> DataFrame:
-    """Variants of segments that more than ``crowded`` fingerprints share, written
-    and read back, so that Spark knows how few or many there are."""
+    """Variants of segments that more than ``crowded`` fingerprints share. They are written
+    and read back, so that it is known how few or many there are: only few are broadcast."""
     segments, value = _segments(max_bits), F.col("value")
     whole = F.array(*[F.struct(F.lit(k).alias("segment"), F.col("fingerprint").bitwiseAND(_mask(s)).alias("value"))
                       for k, s in enumerate(segments)])
@@ -98,7 +99,8 @@ def _crowded_variants(prints: DataFrame, max_bits: int, crowded: int) -> DataFra
         variants = F.when(F.col("segment") == k, F.array(*_variants(value, segment))).otherwise(variants)
     path = f"{checkpoint_dir(prints.sparkSession)}/crowded-{uuid.uuid4().hex}"
     shared.select(F.inline(variants)).distinct().withColumn("crowded", F.lit(True)).write.parquet(path)
-    return prints.sparkSession.read.parquet(path)
+    found = prints.sparkSession.read.parquet(path)
+    return found.hint("broadcast" if found.count() <= FEW_VARIANTS else "merge")
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, crowded: int = CROWDED) -> DataFrame:

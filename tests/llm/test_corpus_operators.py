@@ -93,6 +93,13 @@ def test_fingerprints_in_many_rows_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan
 
 
+def test_only_few_crowded_variants_are_broadcast(spark, monkeypatch):
+    prints = spark.range(300).select(F.col("id").alias("key"), F.xxhash64("id").alias("fingerprint"))
+    monkeypatch.setattr(simhash, "FEW_VARIANTS", 100)
+    plan = simhash.fingerprint_links(prints, crowded=0)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" not in plan
+
+
 def test_text_counts():
     text = b"one two three four five six\n\none two three four five six\n# | x"
     assert quality_rules.text_counts(text, text.split(), quality_rules.word_hashes(text)) == (15, 47, 2, 1, 12)
