@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenderlens.session import checkpoint_dir
+
 
 def text_words(text: Column) -> Column:
     """The words of a text in lower case, repeats included; none for NULL."""
@@ -70,26 +72,67 @@ def similar_company_search(searches: DataFrame, companies: DataFrame, threshold:
             .select("search_id", "position", "stir", "matched_name", "similarity"))
 
 
-def deal_text_search(searches: DataFrame, deals: DataFrame, k: float = 1.2, b: float = 0.75, limit: int = 10) -> DataFrame:
-    """The most relevant deals (BM25) for each search text.
+def deals_in_reach(wanted: DataFrame, deals: DataFrame, k: float, b: float, limit: int) -> DataFrame:
+    """``search_text``, ``score`` and ``deal_ids`` of all deals that can be among the best
+    ``limit`` for each distinct text of ``wanted``; ``first`` is the smallest of these ids.
 
-    Only words that somebody searches for leave the scan of the descriptions. A
-    deal's words stay together, so scores are added up and all but the best deals
-    of a partition dropped before anything is shuffled per search.
+    Only words that somebody searches for leave the scan of the descriptions. Deals of
+    one length that hold the same of these words equally often score alike in every
+    search, so they are scored together, and the first ``limit`` of them stand for all.
+
+    A word's ``limit``-th best deal bounds what a search has to beat. Words too common to
+    get there, even together and at their best, add to a score but bring no deal into it;
+    the others lead to the deals that are scored, each in whole.
     """
-    wanted = searches.where("target = 'deal'").select("search_id", "search_text")
-    terms = wanted.select("search_text").distinct().select("search_text", F.explode(F.array_distinct(text_words(F.col("search_text")))).alias("word"))
+    checkpoint_dir(deals.sparkSession)
+    terms = wanted.select("search_text", F.explode(F.array_distinct(text_words(F.col("search_text")))).alias("word"))
     texts = deals.select("deal_id", text_words(F.col("deal_description")).alias("words"))
     whole = texts.agg(F.count(F.lit(1)).alias("deals"), F.avg(F.size("words")).alias("mean_words"))  # one row
-    postings = (texts.select("deal_id", F.size("words").alias("n_words"), F.explode("words").alias("word"))
-                .join(terms.select("word").distinct(), "word", "left_semi").repartition("deal_id")
-                .groupBy("deal_id", "n_words", "word").agg(F.count(F.lit(1)).alias("times")))
-    held = postings.groupBy("word").agg(F.count(F.lit(1)).alias("holders")).crossJoin(F.broadcast(whole))
+    held = (texts.select("deal_id", F.size("words").alias("n_words"), F.explode("words").alias("word"))
+            .join(terms.select("word").distinct(), "word", "left_semi").repartition("deal_id")
+            .groupBy("deal_id", "n_words", "word").agg(F.count(F.lit(1)).alias("times"))
+            .groupBy("deal_id", "n_words").agg(F.array_sort(F.collect_list(F.struct("word", "times"))).alias("held")))
+    alike = Window.partitionBy("n_words", "held").orderBy("deal_id")
+    kinds = (held.withColumn("place", F.row_number().over(alike)).where(F.col("place") <= limit)
+             .groupBy("n_words", "held").agg(F.collect_list("deal_id").alias("deal_ids"), F.min("deal_id").alias("first"))
+             .crossJoin(F.broadcast(whole.select("mean_words")))
+             .withColumn("length", k * (1 - b + b * F.col("n_words") / F.col("mean_words"))).drop("n_words", "mean_words").checkpoint())
+    holders = held.select(F.explode("held.word").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("holders"))
     rarity = F.log(1 + (F.col("deals") - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
-    weight = rarity * F.col("times") * (k + 1) / (F.col("times") + k * (1 - b + b * F.col("n_words") / F.col("mean_words")))
-    scored = (postings.join(terms.join(held, "word"), "word").groupBy("deal_id", "search_text")
-              .agg(F.round(F.sum(weight), 6).alias("score")))
-    return _top(scored, wanted, "score", "deal_id", limit).select("search_id", "position", "deal_id", "score")
+    rarities = holders.crossJoin(F.broadcast(whole)).select("word", rarity.alias("rarity")).checkpoint()
+
+    def weight(rarity: Column, times: Column) -> Column:
+        return rarity * times * (k + 1) / (times + F.col("length"))
+
+    # Of each word: its best weight, and the one that ``limit`` deals reach.
+    best = Window.partitionBy("word").orderBy(F.desc("part"), F.desc("n"))
+    parts = kinds.select("length", F.size("deal_ids").alias("n"), F.inline("held")).select("word", "n", weight(F.lit(1.0), F.col("times")).alias("part"))
+    tops = (parts.withColumn("place", F.row_number().over(best)).where(F.col("place") <= limit)
+            .withColumn("reached", F.sum("n").over(best.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("word").agg(F.max("part").alias("most"), F.max(F.when(F.col("reached") >= limit, F.col("part"))).alias("enough")))
+    of_text = Window.partitionBy("search_text")
+    bar = F.coalesce(F.max(F.col("rarity") * F.col("enough")).over(of_text), F.lit(0.0)) - 2e-6  # scores are rounded
+    together = F.sum(F.col("rarity") * F.col("most")).over(of_text.orderBy(F.col("rarity") * F.col("most"), "word").rowsBetween(Window.unboundedPreceding, 0))
+    queries = (terms.join(rarities, "word").join(tops, "word").select("search_text", "word", "rarity", bar.alias("bar"), together.alias("together"))
+               .groupBy("search_text", "bar").agg(F.array_sort(F.collect_list(F.struct("word", "rarity"))).alias("terms"),
+                                                  F.array_sort(F.collect_list(F.when(F.col("together") >= F.col("bar"), F.col("word")))).alias("leading")))
+    leads = queries.select("*", F.explode("leading").alias("word"))
+    times = F.map_from_entries("held")
+    score = F.round(F.aggregate("terms", F.lit(0.0), lambda total, t: total + weight(t["rarity"], F.coalesce(F.col("times")[t["word"]], F.lit(0)))), 6)
+    return (kinds.select("deal_ids", "first", "length", times.alias("times"), F.explode("held.word").alias("word")).join(leads, "word")
+            # A deal with several leading words is scored at the first.
+            .where(F.col("word") == F.get(F.filter("leading", lambda w: F.col("times")[w].isNotNull()), 0))
+            .select("search_text", "deal_ids", "first", "bar", score.alias("score")).where("score >= bar"))
+
+
+def deal_text_search(searches: DataFrame, deals: DataFrame, k: float = 1.2, b: float = 0.75, limit: int = 10) -> DataFrame:
+    """The most relevant deals (BM25) for each search text."""
+    wanted = searches.where("target = 'deal'").select("search_id", "search_text")
+    scored = deals_in_reach(wanted.select("search_text").distinct(), deals, k, b, limit)
+    order = Window.partitionBy("search_text").orderBy(F.desc("score"), "first")
+    found = (scored.withColumn("place", F.row_number().over(order)).where(F.col("place") <= limit)
+             .select("search_text", "score", F.explode("deal_ids").alias("deal_id")))
+    return _top(found, wanted, "score", "deal_id", limit).select("search_id", "position", "deal_id", "score")
 
 
 DEAL_TEXT_SEARCH_SQL = """

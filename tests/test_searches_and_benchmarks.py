@@ -1,6 +1,8 @@
 """Searches, ratings at bid time, comparable contracts and the market cube against brute force."""
 
 import datetime as dt
+import math
+import random
 import re
 from collections import defaultdict
 from decimal import Decimal
@@ -57,6 +59,38 @@ def test_equals_reference_sql_on_odd_rows(spark, odd, name):
     assert_same_rows(got.collect(), con.execute(f"select {', '.join(got.columns)} from ({jobs.reference_sql()[name]})").fetchall(), tol=2e-6)
 
 
+def best_deals(searches, deals, limit):
+    held = [(i, re.findall(r"[^\W_]+", text.lower())) for i, text in deals]
+    mean = sum(len(w) for _, w in held) / len(held)
+    for search_id, text in searches:
+        scores = defaultdict(float)
+        for word in set(text.split()):
+            n = sum(word in w for _, w in held)
+            for i, w in held:
+                if f := w.count(word):
+                    scores[i] += math.log(1 + (len(held) - n + 0.5) / (n + 0.5)) * f * 2.2 / (f + 1.2 * (0.25 + 0.75 * len(w) / mean))
+        ranked = sorted((-round(s, 6), i) for i, s in scores.items())[:limit]
+        yield from ((search_id, k, i, -s) for k, (s, i) in enumerate(ranked, 1))
+
+
+def test_deal_search_equals_scoring_all(spark):
+    rng = random.Random(4)
+    some = lambda most: " ".join(rng.choices("abcdefghijkl", [2 ** -k for k in range(12)], k=rng.randint(1, most)))
+    deals = [(i, some(9)) for i in range(400)]
+    texts = [(i, some(5)) for i in range(80)]
+    searches = spark.createDataFrame([(*t, "deal") for t in texts], "search_id long, search_text string, target string")
+    frame = spark.createDataFrame(deals, "deal_id long, deal_description string")
+    for limit in (1, 3, 10):
+        assert_same_rows(search.deal_text_search(searches, frame, limit=limit).collect(), list(best_deals(texts, deals, limit)), tol=2e-6)
+
+
+def test_common_words_bring_no_deals_into_a_search(spark):
+    deals = spark.range(2000).selectExpr("id as deal_id", "concat(if(id % 100 = 0, 'school ', ''), 'repair of ', id) as deal_description")
+    wanted = spark.createDataFrame([("repair of school",), ("repair",)], "search_text string")
+    scored = search.deals_in_reach(wanted, deals, 1.2, 0.75, 10).collect()
+    assert sum(len(r.deal_ids) for r in scored) <= 40
+
+
 def test_peers_at_the_limits(spark):
     day, rows = dt.date(1970, 1, 20), []
     for k, (shift, cost) in enumerate([(0, "100.00"), (90, "120.00"), (-90, "80.00"), (91, "100.00"), (1, "120.01"), (0, "79.99"), (0, "100.00"), (-33, "100")]):
