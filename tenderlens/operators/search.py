@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.session import checkpoint_dir
 
+CLOSE = (0.7, 0.5, 0.4)  # similarities at which a search for names looks whether it has enough
 
 def text_words(text: Column) -> Column:
     """The words of a text in lower case, repeats included; none for NULL."""
@@ -33,43 +34,63 @@ def _top(found: DataFrame, searches: DataFrame, score: str, key: str, limit: int
     return searches.join(best, "search_text")
 
 
+def alike_names(texts: DataFrame, names: DataFrame, threshold: float) -> DataFrame:
+    """``search_text``, ``name`` and ``similarity`` of the pairs that share at least
+    ``threshold`` of their trigrams. Both tables hold ``grams``, rarest first.
+
+    Such a pair shares one of the trigrams that are left in each set after setting aside
+    as many of the most frequent ones as ``threshold`` of the set, less one. The first
+    that it shares also leaves enough trigrams behind it in both. Only pairs that meet
+    so are compared as whole sets: a trigram that most names hold pairs nothing by itself.
+    """
+    def rare(sets: DataFrame, key: str, n: str, place: str) -> DataFrame:
+        size = F.size("grams")
+        return (sets.select(key, size.alias(n), F.posexplode("grams").alias(place, "gram"))
+                .where(F.col(place) <= F.col(n) - F.ceil(F.col(n) * F.lit(threshold) - 1e-9)))
+
+    behind = F.least(F.col("n") - F.col("place"), F.col("of_name") - F.col("name_place"))
+    enough = behind >= (F.col("n") + F.col("of_name")) * (threshold / (1 + threshold)) - 1e-6
+    sizes = F.least("n", "of_name") >= F.greatest("n", "of_name") * (threshold - 1e-9)
+    pairs = (rare(texts, "search_text", "n", "place").join(rare(names, "name", "of_name", "name_place"), "gram")
+             .where(sizes & enough).select("search_text", "name").distinct())
+    shared = F.size(F.array_intersect("grams", "name_grams"))
+    return (pairs.join(texts, "search_text").join(names.withColumnRenamed("grams", "name_grams"), "name")
+            .withColumn("similarity", shared / (F.size("grams") + F.size("name_grams") - shared))
+            .where(F.col("similarity") >= threshold).select("search_text", "name", "similarity"))
+
+
 def similar_company_search(searches: DataFrame, companies: DataFrame, threshold: float = 0.3, limit: int = 10) -> DataFrame:
     """Companies whose name or an alias shares enough trigrams with each search text.
 
-    Names and texts that are similar enough share one of their rarer trigrams: only
-    those that are left after setting aside as many of the most frequent ones as
-    ``threshold`` of the set, less one. These are indexed and joined, and the pairs
-    found are compared as whole sets, so a trigram that most names hold pairs
-    nothing by itself. Equal names and equal texts are compared once.
+    Close names are looked for first: a text with ``limit`` companies closer than some
+    similarity needs no others, and close names are found by far fewer trigrams. The
+    remaining texts go on to the next lower similarity, down to ``threshold``. Equal
+    names and equal texts are compared once.
     """
+    checkpoint_dir(companies.sparkSession)
     wanted = searches.where("target = 'company'").select("search_id", "search_text")
     aliases = F.explode(F.array_append(F.coalesce("raw_names", F.array().cast("array<string>")), F.col("canonical_name")))
     named = companies.select("stir", aliases.alias("name")).where("name is not null").distinct()
-    names = named.select("name").distinct().withColumn("grams", trigrams(F.col("name"))).where(F.size("grams") > 0)
-    texts = wanted.select("search_text").distinct().withColumn("grams", trigrams(F.col("search_text"))).where(F.size("grams") > 0)
-    frequency = names.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("names"))
-
-    def rare(sets: DataFrame, key: str) -> DataFrame:
-        n = F.size("grams")
-        aside = F.ceil(n * F.lit(threshold) - 1e-9).cast("int") - 1
-        ranked = (sets.select(key, n.alias("n"), aside.alias("aside"), F.explode("grams").alias("gram")).join(frequency, "gram", "left")
-                  .groupBy(key, "n", "aside")
-                  .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("names", F.lit(0)).alias("names"), "gram"))).alias("by_rarity")))
-        kept = F.slice("by_rarity", F.lit(1), F.col("n") - F.col("aside"))
-        return ranked.select(key, "n", F.explode(kept).alias("g")).select(key, "n", "g.gram")
-
-    a, b = rare(texts, "search_text"), rare(names, "name").withColumnRenamed("n", "of_name")
-    sizes = F.least("n", "of_name") >= F.greatest("n", "of_name") * (threshold - 1e-9)
-    pairs = a.join(b, "gram").where(sizes).select("search_text", "name").distinct()
-    shared = F.size(F.array_intersect("grams", "name_grams"))
-    alike = (pairs.join(texts, "search_text").join(names.withColumnRenamed("grams", "name_grams"), "name")
-             .withColumn("similarity", shared / (F.size("grams") + F.size("name_grams") - shared))
-             .where(F.col("similarity") >= threshold).select("search_text", "name", "similarity"))
-    per_company = (alike.join(named, "name").groupBy("search_text", "stir")
-                   .agg(F.min(F.struct((-F.col("similarity")).alias("distance"), "name")).alias("best"))
-                   .select("search_text", "stir", F.col("best.name").alias("matched_name"), (-F.col("best.distance")).alias("similarity")))
-    return (_top(per_company, wanted, "similarity", "stir", limit)
-            .select("search_id", "position", "stir", "matched_name", "similarity"))
+    names = named.select("name").distinct().withColumn("gram", F.explode(trigrams(F.col("name"))))
+    texts = wanted.select("search_text").distinct().withColumn("gram", F.explode(trigrams(F.col("search_text"))))
+    frequency = names.groupBy("gram").agg(F.count(F.lit(1)).alias("names"))
+
+    def by_rarity(sets: DataFrame, key: str) -> DataFrame:
+        order = F.array_sort(F.collect_list(F.struct(F.coalesce("names", F.lit(0)).alias("names"), "gram")))
+        return sets.join(frequency, "gram", "left").groupBy(key).agg(order["gram"].alias("grams")).checkpoint()
+
+    names, texts = by_rarity(names, "name"), by_rarity(texts, "search_text")
+    order, best = Window.partitionBy("search_text").orderBy(F.desc("similarity"), "stir"), None
+    for least in [s for s in CLOSE if s > threshold] + [threshold]:
+        per_company = (alike_names(texts, names, least).join(named, "name").groupBy("search_text", "stir")
+                       .agg(F.min(F.struct((-F.col("similarity")).alias("distance"), "name")).alias("best"))
+                       .select("search_text", "stir", F.col("best.name").alias("matched_name"), (-F.col("best.distance")).alias("similarity")))
+        found = per_company.withColumn("position", F.row_number().over(order)).where(F.col("position") <= limit).checkpoint()
+        full = found.where(F.col("position") == limit).select("search_text")
+        done = found if least == threshold else found.join(full, "search_text", "left_semi")
+        best = done if best is None else best.unionByName(done)
+        texts = texts.join(full, "search_text", "left_anti")
+    return wanted.join(best, "search_text").select("search_id", "position", "stir", "matched_name", "similarity")
 
 
 def deals_in_reach(wanted: DataFrame, deals: DataFrame, k: float, b: float, limit: int) -> DataFrame:

@@ -52,6 +52,19 @@ def test_similar_names_at_the_threshold(spark):
     assert_same_rows(search.similar_company_search(searches, frame, limit=2).collect(), want)
 
 
+def test_searches_with_enough_close_names_equal_comparing_all(spark, monkeypatch):
+    rng, compared = random.Random(6), []
+    name = lambda: " ".join("".join(rng.choices("abco", k=rng.randint(1, 6))) for _ in range(rng.randint(1, 3)))
+    companies = [(str(i), name(), [name()]) for i in range(150)]
+    texts = [(i, name()) for i in range(40)]
+    searches = spark.createDataFrame([(*t, "company") for t in texts], "search_id long, search_text string, target string")
+    frame = spark.createDataFrame(companies, "stir string, canonical_name string, raw_names array<string>")
+    alike = search.alike_names
+    monkeypatch.setattr(search, "alike_names", lambda texts, *rest: compared.append(texts.count()) or alike(texts, *rest))
+    assert_same_rows(search.similar_company_search(searches, frame, limit=3).collect(), list(best_companies(texts, companies, 3)))
+    assert compared[0] > compared[-1]  # few texts need all names that are a little alike
+
+
 @pytest.mark.parametrize("name", ["deal_text_search", "bidder_rating_at_bid", "comparable_contracts"])
 def test_equals_reference_sql_on_odd_rows(spark, odd, name):
     got = getattr(jobs, name)(spark, odd)
