@@ -100,3 +100,8 @@ def test_learned_company_type(spark):
     assert len(got) == 40
     assert all(r["predicted_type"] == ("contractor" if int(r["stir"]) % 2 else "consultant") and r["confidence"] > 0.8 for r in got)
     assert models.predict_company_type(companies.where("company_type = 'unknown'"), none).count() == 0
+
+
+def test_patterns_run_once_over_the_texts(spark, sf001):
+    plan = jobs.predict_deal_region(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "predicted_region" in plan and "regexp_replace" not in plan
