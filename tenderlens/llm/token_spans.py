@@ -1,10 +1,10 @@
 """Aligns the tokens that two tokenizers make of the same texts.
 
 One tokenizer works on bytes, the other on sentence pieces with byte fallback.
-Both report where a token lies in the text. Those spans are the coarse cuts;
-where several tokens share one character, the bytes that the tokens stand for
-say where each ends. Positions at which tokens of both end cut a text into
-groups, and tokens whose bytes overlap are linked.
+The bytes that its tokens stand for, one after another, have to spell the text; so
+their lengths say where each token ends, also where several share one character.
+Positions at which tokens of both end cut a text into groups, and tokens whose
+bytes overlap are linked.
 
 No token of either kind crosses from a word into the space after it, so a text
 is cut there first and every distinct chunk is aligned once per Python worker.
@@ -45,15 +45,6 @@ def _raw_bytes() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-def _ends(begins: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Byte at which each token ends. A span counts where it isn't empty and the
-    next token starts behind it; from there on, lengths in bytes lead further."""
-    clean = (ends > begins) & np.append(ends[:-1] <= begins[1:], True)
-    last = np.maximum.accumulate(np.where(clean, np.arange(len(ends)), -1))
-    reached = np.cumsum(lengths)
-    return reached + np.where(last < 0, 0, ends[last] - reached[last])
-
-
 class Aligner:
     """Aligned chunks of text, kept while they fit.
 
@@ -103,9 +94,8 @@ class Aligner:
         text = " x" + "".join(chunks)  # a known chunk first, so that all others follow a word
         raw = text.encode()
         found = self.a.encode(text, add_special_tokens=False)
-        a, spans = np.array(found.ids), np.fromiter(chain.from_iterable(found.offsets), np.int64).reshape(-1, 2)
-        pieces = self.b.encode(text[1:], return_type="proto").pieces
-        b, begins, ends = np.array([[p.id for p in pieces], [p.begin for p in pieces], [p.end for p in pieces]])
+        a = np.array(found.ids)
+        b = np.array(self.b.encode(text[1:]))
         if (b"".join(map(self.a_bytes.__getitem__, a.tolist())) != raw
                 or b"".join(map(self.b_bytes.__getitem__, b.tolist())) != raw):
             if len(chunks) == 1:
@@ -114,10 +104,7 @@ class Aligner:
                 self._align(chunks[:len(chunks) // 2], sizes, pairs)
                 self._align(chunks[len(chunks) // 2:], sizes, pairs)
             return
-        first_bytes = np.flatnonzero((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)
-        at = np.append(first_bytes, len(raw))  # characters to bytes
-        a_ends = _ends(at[spans[:, 0]], at[spans[:, 1]], self.a_lengths[a])
-        b_ends = _ends(begins + 1, ends + 1, self.b_lengths[b])  # its spans leave out the first space
+        a_ends, b_ends = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b])
 
         cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
         a_cuts, b_cuts = np.searchsorted(a_ends, cuts) + 1, np.searchsorted(b_ends, cuts) + 1
